@@ -1,0 +1,62 @@
+"""Connected components of a conflict graph given as an edge list.
+
+Min-label propagation with pointer jumping: every node starts with its own
+id; each round a node takes the smallest label among itself and its
+neighbours, then jumps to its label's label. Labels only ever name a node of
+the same component and never grow, so at the fixed point every node carries
+the smallest id of its component. Pointer jumping halves label chains, so the
+round count grows with the log of the component diameter rather than with
+the diameter itself.
+
+Each round is a join plus a grouped min (combined map-side, so a node with
+many neighbours does not gather them in one task). State is checkpointed to
+the session's checkpoint folder every round to cut lineage and survive lost
+executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetwise.session import work_dir
+
+MAX_ROUNDS = 200
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node that has at least one edge.
+
+    component is the smallest node id in the node's component.
+    """
+    spark = edges.sparkSession
+    work_dir(spark)
+    both = (
+        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+        .distinct()
+        .checkpoint()
+    )
+    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
+    labels = labels.checkpoint()
+    for _ in range(MAX_ROUNDS):
+        # neighbours' labels
+        via = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("nl"))
+        stepped = labels.join(via.withColumnRenamed("a", "node"), "node", "left").select(
+            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        )
+        # pointer jumping: take the label of the label
+        jump = stepped.alias("s").join(
+            stepped.select(F.col("node").alias("lnode"), F.col("label").alias("ll")),
+            F.col("s.label") == F.col("lnode"),
+            "left",
+        )
+        new = jump.select("node", F.least(F.col("label"), F.coalesce("ll", "label")).alias("label")).checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
+        labels = new
+        if changed.isEmpty():
+            break
+    else:
+        raise RuntimeError("connected components did not converge")
+    return labels.withColumnRenamed("label", "component")
