@@ -158,3 +158,32 @@ def admit_handovers(root: str) -> list[tuple]:
             accepted.add(bid)
         out.append((seq, bid, eid, reason is None, reason))
     return out
+
+
+def pending(root: str) -> list[dict]:
+    cb = current_bookings(root)
+    assigned = set(int(x) for x in read(root, "assigns")["bid"].dropna())
+    return [b for bid, b in sorted(cb.items()) if b["sdate"] is not None and bid not in assigned]
+
+
+def auto_assign(root: str) -> list[tuple]:
+    cb = current_bookings(root)
+    cars = _records(read(root, "car_details"))
+    occupied: dict[str, list] = {}
+    for r in _records(read(root, "assigns")):
+        if r["bid"] is None or r["plate"] is None:
+            continue
+        per = _period(cb.get(int(r["bid"])))
+        if per is not None and per[0] <= per[1]:
+            occupied.setdefault(r["plate"], []).append(per)
+    out = []
+    for b in pending(root):
+        per = _period(b)
+        plates = sorted({c["plate"] for c in cars if c["plate"] is not None and (c["brand"], c["model"], c["zip"]) == (b["brand"], b["model"], b["zip"])})
+        for p in plates:
+            if per is None or per[0] > per[1] or all(not (s <= per[1] and per[0] <= e) for s, e in occupied.get(p, [])):
+                if per is not None and per[0] <= per[1]:
+                    occupied.setdefault(p, []).append(per)
+                out.append((int(b["bid"]), p))
+                break
+    return out

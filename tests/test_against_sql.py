@@ -12,7 +12,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["fleetwise.plans.revenue", "fleetwise.plans.audits", "fleetwise.plans.reports", "fleetwise.plans.ingest"]
+MODULES = ["fleetwise.plans.revenue", "fleetwise.plans.audits", "fleetwise.plans.reports", "fleetwise.plans.ingest", "fleetwise.plans.allocation"]
 
 
 def _cases():
