@@ -260,3 +260,58 @@ def admit_hires(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> Da
     admitted = greedy_admit(rows.select("seq", "bid", "eligible"), edges, "bid").checkpoint()
     out = _label(rows, admitted, edges, "bid", before, "driver_double_booking", after, "primary_key", fk)
     return out.select("seq", "bid", "eid", "fromdate", "todate", "accepted", "reason")
+
+
+def greedy_admit_keyed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Seqs admitted by replaying ``rows`` in seq order when rows clash through shared keys.
+
+    rows: seq, eligible. keys: seq, key (any number of keys per row). A row is
+    admitted when it is eligible and no admitted row with a smaller seq holds
+    one of its keys. Clashes are found with per-key minimums, so a key held by
+    many rows is never expanded into pairs.
+    """
+    spark = rows.sparkSession
+    work_dir(spark)
+    elig = rows.where(F.col("eligible")).select("seq")
+    k = keys.join(elig, "seq", "left_semi").select("seq", "key").distinct()
+    shared = k.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("key")
+    contested = k.join(shared, "key", "left_semi").select("seq").distinct()
+    free = elig.join(contested, "seq", "left_anti")
+    ck = k.join(contested, "seq", "left_semi").checkpoint()
+    state = contested.withColumn("status", F.lit("u")).checkpoint()
+    for _ in range(MAX_ROUNDS):
+        if state.where(F.col("status") == "u").isEmpty():
+            break
+        live = ck.join(state.where(F.col("status") != "r").select("seq"), "seq", "left_semi")
+        first_live = live.groupBy("key").agg(F.min("seq").alias("_first"))
+        heads = (
+            ck.join(first_live, "key")
+            .groupBy("seq")
+            .agg(F.min((F.col("_first") == F.col("seq")).cast("int")).alias("_head"))
+            .where(F.col("_head") == 1)
+            .select("seq", F.lit(True).alias("_admit"))
+        )
+        state = state.join(heads, "seq", "left").select(
+            "seq",
+            F.when((F.col("status") == "u") & F.col("_admit"), F.lit("a")).otherwise(F.col("status")).alias("status"),
+        )
+        first_admitted = (
+            ck.join(state.where(F.col("status") == "a").select("seq"), "seq", "left_semi")
+            .groupBy("key")
+            .agg(F.min("seq").alias("_first"))
+        )
+        reject = (
+            ck.join(first_admitted, "key").where(F.col("seq") > F.col("_first")).select("seq").distinct()
+            .select("seq", F.lit(True).alias("_reject"))
+        )
+        state = (
+            state.join(reject, "seq", "left")
+            .select(
+                "seq",
+                F.when((F.col("status") == "u") & F.col("_reject"), F.lit("r")).otherwise(F.col("status")).alias("status"),
+            )
+            .checkpoint()
+        )
+    else:
+        raise RuntimeError("admission did not settle")
+    return free.unionByName(state.where(F.col("status") == "a").select("seq"))

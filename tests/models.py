@@ -187,3 +187,113 @@ def auto_assign(root: str) -> list[tuple]:
                 out.append((int(b["bid"]), p))
                 break
     return out
+
+
+def _calls(root: str, proc: str) -> list[dict]:
+    c = read(root, "admin_calls")
+    c = c[c["proc"] == proc].drop_duplicates(subset=["call_id"])
+    return _sorted(c, ["called_at", "call_id"])
+
+
+def _arr(v):
+    return [] if v is None else [_none(x) for x in list(v)]
+
+
+def _at(a, i):
+    return a[i] if i < len(a) else None
+
+
+def onboard_staff(root: str) -> list[tuple]:
+    zips = set(read(root, "locations")["zip"].dropna().astype(int))
+    eids = set(read(root, "employees")["eid"].dropna().astype(int))
+    pdvls = set(read(root, "drivers")["pdvl"].dropna())
+    out = []
+    for call in _calls(root, "add_employees"):
+        s = call["staff"] or {}
+        e, n, p, z, d = (_arr(s.get(k)) for k in ("eids", "enames", "ephones", "zips", "pdvls"))
+        rows = [(_at(e, i), _at(n, i), _at(p, i), _at(z, i), _at(d, i)) for i in range(len(e))]
+        new_e, new_p, ok = set(), set(), True
+        for eid, ename, ephone, zp, pdvl in rows:
+            if eid is None or ename is None or zp is None or zp not in zips:
+                ok = False
+            elif ephone is not None and not (80000000 <= ephone <= 99999999):
+                ok = False
+            elif eid in eids or eid in new_e:
+                ok = False
+            elif pdvl is not None and (pdvl in pdvls or pdvl in new_p):
+                ok = False
+            if not ok:
+                break
+            new_e.add(eid)
+            if pdvl is not None:
+                new_p.add(pdvl)
+        if ok:
+            eids |= new_e
+            pdvls |= new_p
+            out += [(call["call_id"], int(r[0]), r[1], r[2], r[3], r[4]) for r in rows]
+    return out
+
+
+def onboard_fleet(root: str) -> list[tuple]:
+    zips = set(read(root, "locations")["zip"].dropna().astype(int))
+    cm = read(root, "car_models")
+    models = {(b, m) for b, m in zip(cm["brand"], cm["model"]) if _none(b) is not None and _none(m) is not None}
+    plates = set(read(root, "car_details")["plate"].dropna())
+    out = []
+    for call in _calls(root, "add_car"):
+        f = call["fleet"] or {}
+        b, m, cap, dep, day = (_none(f.get(k)) for k in ("brand", "model", "capacity", "deposit", "daily"))
+        ok = None not in (b, m, cap, dep, day) and cap > 0 and dep > 0 and day > 0 and (b, m) not in models
+        pl, co, py, zp = (_arr(f.get(k)) for k in ("plates", "colors", "pyears", "zips"))
+        cars = [(_at(pl, i), _at(co, i), _at(py, i), _at(zp, i)) for i in range(len(pl))]
+        seen = set()
+        for p, c, y, z in cars:
+            if not ok:
+                break
+            if p is None or c is None or z is None or z not in zips or (y is not None and y <= 1900):
+                ok = False
+            elif p in plates or p in seen:
+                ok = False
+            seen.add(p)
+        if ok:
+            models.add((b, m))
+            plates |= seen
+            if cars:
+                out += [(call["call_id"], b, m, cap, dep, day, p, c, y, z) for p, c, y, z in cars]
+            else:
+                out.append((call["call_id"], b, m, cap, dep, day, None, None, None, None))
+    return out
+
+
+def settle_returns(root: str) -> list[tuple]:
+    from decimal import ROUND_HALF_UP, Decimal
+
+    cb = current_bookings(root)
+    cm = read(root, "car_models")
+    prices = {}
+    for r in _records(cm):
+        prices.setdefault((r["brand"], r["model"]), set()).add((r["deposit"], r["daily"]))
+    handed = set(read(root, "handover")["bid"].dropna().astype(int))
+    staff = set(read(root, "employees")["eid"].dropna().astype(int))
+    returned = set(read(root, "car_returns")["bid"].dropna().astype(int))
+    out = []
+    for call in _calls(root, "return_car"):
+        r = call["ret"] or {}
+        bid, eid = _none(r.get("bid")), _none(r.get("eid"))
+        if bid is None or eid is None or bid not in handed or eid not in staff or bid in returned:
+            continue
+        bk = cb.get(int(bid))
+        if bk is None or bk["days"] is None:
+            continue
+        costs = set()
+        for dep, day in prices.get((bk["brand"], bk["model"]), set()):
+            if dep is not None and day is not None:
+                costs.add((day * int(bk["days"]) - dep).quantize(Decimal("1"), rounding=ROUND_HALF_UP))
+        if len(costs) != 1:
+            continue
+        cost = costs.pop()
+        if cost > 0 and bk["ccnum"] is None:
+            continue
+        returned.add(bid)
+        out.append((call["call_id"], int(bid), int(eid), bk["ccnum"], cost))
+    return out
