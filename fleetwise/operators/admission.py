@@ -105,6 +105,26 @@ def greedy_admit(rows: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     return free.unionByName(state.where(F.col("status") == "a").select("seq"))
 
 
+def _arrivals(new: DataFrame, order: list[str], prior: DataFrame | None, offset: int, links: list[str]) -> DataFrame:
+    """New rows numbered offset + 1.. in arrival order, plus the earlier admitted rows near them.
+
+    ``prior`` holds rows admitted earlier, with their seq (all below offset).
+    Admitted rows never clash with each other, so they stay admitted; only
+    those sharing a ``links`` value with a new row can affect the new rows,
+    and only those are kept. ``_new`` marks the rows to report.
+    """
+    a = arrival_sequence(new, order)
+    a = a.withColumn("seq", F.col("seq") + F.lit(offset)).withColumn("_new", F.lit(True))
+    if prior is None:
+        return a
+    near = None
+    for c in links:
+        part = prior.join(a.select(c).where(F.col(c).isNotNull()).distinct(), c, "left_semi")
+        near = part if near is None else near.unionByName(part)
+    near = near.distinct().withColumn("_new", F.lit(False))
+    return a.unionByName(near.select(*a.columns))
+
+
 def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     """The name of the first check that is true, else null."""
     out = F.lit(None).cast("string")
@@ -148,14 +168,16 @@ def _known(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: st
     return df.join(keys.withColumn(flag, F.lit(True)), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def admit_assignments(tables: dict[str, DataFrame]) -> DataFrame:
+def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = None, offset: int = 0) -> DataFrame:
     """Assignments replayed in arrival order (logged_at, bid, plate).
 
     Reason order: car_double_booking, assigned_location, assigned_model,
     not_null, primary_key, foreign_key.
     Columns: seq, bid, plate, logged_at, accepted, reason.
     """
-    a = arrival_sequence(tables["assigns"].select("bid", "plate", "logged_at"), ["logged_at", "bid", "plate"])
+    a = _arrivals(
+        tables["assigns"].select("bid", "plate", "logged_at"), ["logged_at", "bid", "plate"], prior, offset, ["plate", "bid"]
+    )
     cb = current_bookings(tables["bookings"]).select(
         "bid", "sdate", "days", F.col("zip").alias("b_zip"), F.col("brand").alias("b_brand"), F.col("model").alias("b_model")
     )
@@ -190,10 +212,10 @@ def admit_assignments(tables: dict[str, DataFrame]) -> DataFrame:
     edges = clash_edges(rows.where(F.col("sdate").isNotNull()), "plate", "sdate", "edate", "share_day").checkpoint()
     admitted = greedy_admit(rows.select("seq", "bid", "eligible"), edges, "bid").checkpoint()
     out = _label(rows, admitted, edges, "bid", [], "car_double_booking", stateless, "primary_key", fk)
-    return out.select("seq", "bid", "plate", "logged_at", "accepted", "reason")
+    return out.where("_new").select("seq", "bid", "plate", "logged_at", "accepted", "reason")
 
 
-def admit_handovers(tables: dict[str, DataFrame]) -> DataFrame:
+def admit_handovers(tables: dict[str, DataFrame], prior: DataFrame | None = None, offset: int = 0) -> DataFrame:
     """Handovers replayed in arrival order (logged_at, bid, eid).
 
     Reason order: handover_location, not_null, primary_key, foreign_key. The
@@ -201,7 +223,7 @@ def admit_handovers(tables: dict[str, DataFrame]) -> DataFrame:
     row of a bid is its first row passing the other rules.
     Columns: seq, bid, eid, logged_at, accepted, reason.
     """
-    h = arrival_sequence(tables["handover"].select("bid", "eid", "logged_at"), ["logged_at", "bid", "eid"])
+    h = _arrivals(tables["handover"].select("bid", "eid", "logged_at"), ["logged_at", "bid", "eid"], prior, offset, ["bid"])
     cb = current_bookings(tables["bookings"]).select("bid", F.col("zip").alias("b_zip"))
     emp = tables["employees"].select("eid", F.col("zip").alias("e_zip")).distinct()
     rows = h.join(cb, "bid", "left")
@@ -225,19 +247,21 @@ def admit_handovers(tables: dict[str, DataFrame]) -> DataFrame:
     admitted = rows.where("eligible").groupBy("bid").agg(F.min("seq").alias("seq")).select("seq")
     no_edges = rows.sparkSession.createDataFrame([], "lo bigint, hi bigint")
     out = _label(rows, admitted, no_edges, "bid", before, None, [], "primary_key", fk)
-    return out.select("seq", "bid", "eid", "logged_at", "accepted", "reason")
+    return out.where("_new").select("seq", "bid", "eid", "logged_at", "accepted", "reason")
 
 
-def admit_hires(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> DataFrame:
+def admit_hires(
+    tables: dict[str, DataFrame], prior: DataFrame | None = None, offset: int = 0, slack: int = END_SLACK_DAYS
+) -> DataFrame:
     """Driver hires replayed in arrival order (logged_at, bid, eid, fromdate).
 
     Reason order: hire_within_booking, driver_double_booking, not_null,
     check, primary_key, foreign_key.
-    Columns: seq, bid, eid, fromdate, todate, accepted, reason.
+    Columns: seq, bid, eid, fromdate, todate, ccnum, logged_at, accepted, reason.
     """
-    h = arrival_sequence(
+    h = _arrivals(
         tables["hires"].select("bid", "eid", "fromdate", "todate", "ccnum", "logged_at"),
-        ["logged_at", "bid", "eid", "fromdate"],
+        ["logged_at", "bid", "eid", "fromdate"], prior, offset, ["eid", "bid"],
     )
     cb = current_bookings(tables["bookings"]).select("bid", "sdate", "days")
     rows = h.join(cb, "bid", "left")
@@ -259,7 +283,7 @@ def admit_hires(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> Da
     edges = clash_edges(rows, "eid", "fromdate", "todate", "touch").checkpoint()
     admitted = greedy_admit(rows.select("seq", "bid", "eligible"), edges, "bid").checkpoint()
     out = _label(rows, admitted, edges, "bid", before, "driver_double_booking", after, "primary_key", fk)
-    return out.select("seq", "bid", "eid", "fromdate", "todate", "accepted", "reason")
+    return out.where("_new").select("seq", "bid", "eid", "fromdate", "todate", "ccnum", "logged_at", "accepted", "reason")
 
 
 def greedy_admit_keyed(rows: DataFrame, keys: DataFrame) -> DataFrame:

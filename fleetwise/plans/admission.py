@@ -16,7 +16,11 @@ from fleetwise.sources.tables import load_tables
 
 
 def write_decisions(decisions: DataFrame, columns: list[str], out: str) -> DataFrame:
-    """Writes admitted rows (``columns``) and rejected rows with reason; returns all decisions."""
+    """Writes admitted rows (``columns``) and rejected rows with reason; returns all decisions.
+
+    The admitted rows go to ``out/accepted``, the new table; the rejected
+    rows with their reason to ``out/rejected``.
+    """
     decisions.write.mode("overwrite").parquet(f"{out}/decisions")
     spark = decisions.sparkSession
     saved = spark.read.parquet(f"{out}/decisions")
@@ -40,7 +44,8 @@ def admit_handovers(spark: SparkSession, root: str, out: str | None = None) -> D
 def admit_hires(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     tables = load_tables(spark, root, ["hires", "bookings", "assigns", "drivers"])
     out = out or new_output_dir(spark, "admit_hires")
-    return write_decisions(admission.admit_hires(tables), ["bid", "eid", "fromdate", "todate"], out)
+    decided = write_decisions(admission.admit_hires(tables), ["bid", "eid", "fromdate", "todate", "ccnum", "logged_at"], out)
+    return decided.select("seq", "bid", "eid", "fromdate", "todate", "accepted", "reason")
 
 
 def reconcile_unordered(spark: SparkSession, root: str) -> DataFrame:
