@@ -297,3 +297,80 @@ def settle_returns(root: str) -> list[tuple]:
         returned.add(bid)
         out.append((call["call_id"], int(bid), int(eid), bk["ccnum"], cost))
     return out
+
+
+def admit_batch(root: str) -> list[tuple]:
+    cb = current_bookings(root)
+    cars = _records(read(root, "car_details"))
+    car_zip, car_models_of = {}, {}
+    for c in cars:
+        car_zip.setdefault(c["plate"], set()).add(c["zip"])
+        car_models_of.setdefault(c["plate"], set()).add((c["brand"], c["model"]))
+    all_bids = set(int(x) for x in read(root, "bookings")["bid"].dropna())
+    emps = {}
+    for e in _records(read(root, "employees")):
+        emps.setdefault(e["eid"], set()).add(e["zip"])
+    drivers = set(int(x) for x in read(root, "drivers")["eid"].dropna())
+    rows = {}
+    for name in ("assigns", "handover", "hires"):
+        df = read(root, name).drop_duplicates()
+        for r in _records(df):
+            rows.setdefault(_day(pd.Timestamp(r["logged_at"])), []).append((name, r))
+    stored = {"assigns": [], "handover": [], "hires": []}
+    out = []
+    for day in sorted(rows):
+        batch = rows[day]
+        reasons = set()
+        a_bids = {r["bid"] for n, r in batch if n == "assigns"} | {r["bid"] for r in stored["assigns"]}
+        for i, (name, r) in enumerate(batch):
+            others = [(n, q) for j, (n, q) in enumerate(batch) if j != i]
+            same = [q for n, q in others if n == name] + stored[name]
+            bid = r["bid"]
+            bk = cb.get(int(bid)) if bid is not None else None
+            if name == "assigns":
+                per = _period(bk)
+                if per is not None and per[0] <= per[1]:
+                    for q in same:
+                        qp = _period(cb.get(int(q["bid"]))) if q["bid"] is not None else None
+                        if q["plate"] == r["plate"] and qp is not None and qp[0] <= qp[1] and per[0] <= qp[1] and qp[0] <= per[1]:
+                            reasons.add("car_double_booking")
+                if bk is not None and bk["zip"] is not None and any(z is not None and z != bk["zip"] for z in car_zip.get(r["plate"], ())):
+                    reasons.add("assigned_location")
+                if bk is None or (bk["brand"], bk["model"]) not in car_models_of.get(r["plate"], set()):
+                    reasons.add("assigned_model")
+                if bid is None or r["plate"] is None:
+                    reasons.add("not_null")
+                if bid is None or int(bid) not in all_bids or r["plate"] not in car_zip:
+                    reasons.add("foreign_key")
+            elif name == "handover":
+                if bk is not None and bk["zip"] is not None and any(z is not None and z != bk["zip"] for z in emps.get(r["eid"], ())):
+                    reasons.add("handover_location")
+                if bid is None or r["eid"] is None:
+                    reasons.add("not_null")
+                if bid not in a_bids or r["eid"] not in emps:
+                    reasons.add("foreign_key")
+            else:
+                f, t = _day(r["fromdate"]), _day(r["todate"])
+                if bk is not None and bk["sdate"] is not None:
+                    s = _day(bk["sdate"])
+                    if (f is not None and f < s) or (t is not None and bk["days"] is not None and t > s + dt.timedelta(days=int(bk["days"]))):
+                        reasons.add("hire_within_booking")
+                if f is not None and t is not None:
+                    for q in same:
+                        qf, qt = _day(q["fromdate"]), _day(q["todate"])
+                        if q["eid"] == r["eid"] and qf is not None and qt is not None and qf <= t and f <= qt:
+                            reasons.add("driver_double_booking")
+                if any(v is None for v in (bid, r["eid"], f, t, r["ccnum"])):
+                    reasons.add("not_null")
+                if f is not None and t is not None and t < f:
+                    reasons.add("check")
+                if bid not in a_bids or r["eid"] not in drivers:
+                    reasons.add("foreign_key")
+            if bid is not None and any(q["bid"] == bid for q in same):
+                reasons.add("primary_key")
+        ok = not reasons
+        if ok:
+            for name, r in batch:
+                stored[name].append(r)
+        out.append((day, len(batch), ok, None if ok else min(reasons)))
+    return out
