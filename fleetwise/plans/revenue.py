@@ -240,3 +240,19 @@ FROM months m CROSS JOIN (SELECT DISTINCT zip, lname FROM locations) l
 LEFT JOIN items i ON i.lo = m.lo AND i.zip = l.zip
 GROUP BY m.lo, l.zip, l.lname
 """
+
+
+def _board(lo: dt.date, hi: dt.date) -> str:
+    return f"""(
+  SELECT zip, revenue, row_number() OVER (ORDER BY revenue DESC, lname COLLATE "C" ASC, zip ASC) AS position
+  FROM ({_with(lo, hi) + _BY_LOCATION} SELECT zip, lname, revenue FROM rbl)
+)"""
+
+
+COMPARE_LEADERBOARDS_ORDERED_SQL = f"""
+SELECT CAST(coalesce(l.position, r.position) AS INT) AS position,
+  l.zip AS left_zip, l.revenue AS left_revenue, r.zip AS right_zip, r.revenue AS right_revenue,
+  coalesce(l.zip = r.zip AND l.revenue = r.revenue, false) AS same
+FROM {_board(dt.date(2025, 1, 1), dt.date(2025, 3, 31))} l
+FULL OUTER JOIN {_board(dt.date(2025, 4, 1), dt.date(2025, 6, 30))} r ON l.position = r.position
+"""
