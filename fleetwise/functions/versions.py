@@ -20,8 +20,15 @@ def latest_version(df: DataFrame, keys: list[str], order: str = "logged_at") ->
     return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
-def current_bookings(bookings: DataFrame) -> DataFrame:
-    """Each booking in its current version: per bid, the latest logged_at."""
+def current_bookings(bookings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each booking in its current version: per bid, the latest logged_at.
+
+    With ``columns``, only those (plus bid and logged_at) are carried, so the
+    scan reads only them: no two different rows share bid and logged_at, so
+    the row picked does not depend on the other columns.
+    """
+    if columns is not None:
+        bookings = bookings.select(*dict.fromkeys(["bid", *columns, "logged_at"]))
     return latest_version(bookings.where(F.col("bid").isNotNull()), ["bid"])
 
 

@@ -34,7 +34,7 @@ POOL = ["brand", "model", "zip"]
 def pending_bookings(tables: dict[str, DataFrame]) -> DataFrame:
     """Current bookings with a start day and no assignment row, with their last day."""
     assigned = tables["assigns"].select("bid").where(F.col("bid").isNotNull()).distinct()
-    cb = current_bookings(tables["bookings"]).where(F.col("sdate").isNotNull())
+    cb = current_bookings(tables["bookings"], ["sdate", "days", *POOL]).where(F.col("sdate").isNotNull())
     return cb.join(assigned, "bid", "left_anti").withColumn("edate", booking_end())
 
 
@@ -45,7 +45,7 @@ def pool_cars(tables: dict[str, DataFrame]) -> DataFrame:
 
 def occupied_periods(tables: dict[str, DataFrame]) -> DataFrame:
     """(plate, sdate, edate) of stored assignments whose booking is current and has a non-empty period."""
-    cb = current_bookings(tables["bookings"]).where(F.col("sdate").isNotNull())
+    cb = current_bookings(tables["bookings"], ["sdate", "days"]).where(F.col("sdate").isNotNull())
     cb = cb.withColumn("edate", booking_end()).where(F.col("edate") >= F.col("sdate"))
     a = tables["assigns"].select("bid", "plate").where(F.col("plate").isNotNull()).distinct()
     return a.join(cb.select("bid", "sdate", "edate"), "bid").select("plate", "sdate", "edate")

@@ -150,7 +150,7 @@ def settle_returns(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """
     calls = logged_calls(tables["admin_calls"], "return_car", "ret")
     rows = calls.select("seq", "call_id", F.col("ret.bid").alias("bid"), F.col("ret.eid").alias("eid"))
-    cb = current_bookings(tables["bookings"]).select("bid", "days", "ccnum", "brand", "model")
+    cb = current_bookings(tables["bookings"], ["bid", "days", "ccnum", "brand", "model"]).select("bid", "days", "ccnum", "brand", "model")
     prices = tables["car_models"].select("brand", "model", "deposit", "daily").distinct()
     priced = cb.join(prices, ["brand", "model"]).select(
         "bid", "ccnum", F.round(F.col("daily") * F.col("days") - F.col("deposit"), 0).cast("decimal(18,4)").alias("cost")

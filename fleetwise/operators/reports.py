@@ -131,7 +131,7 @@ def lifecycle_funnel(tables: dict[str, DataFrame]) -> DataFrame:
         lambda a, b: a.unionByName(b),
         [tables[t].select("bid", F.lit(s).alias("step")).where(F.col("bid").isNotNull()) for t, s in steps],
     ).distinct()
-    cb = current_bookings(tables["bookings"]).select("bid", "zip")
+    cb = current_bookings(tables["bookings"], ["bid", "zip"]).select("bid", "zip")
     reached = cb.join(marks, "bid").groupBy("zip").agg(
         *[F.sum(F.when(F.col("step") == s, 1).otherwise(0)).cast("long").alias(s) for _, s in steps]
     )
@@ -158,7 +158,7 @@ def renter_spend(tables: dict[str, DataFrame]) -> DataFrame:
 def cross_location_hires(tables: dict[str, DataFrame]) -> DataFrame:
     """Hires whose driver is based at another office than the booking's."""
     h = tables["hires"].select("bid", "eid", "fromdate", "todate").distinct()
-    cb = current_bookings(tables["bookings"]).select("bid", F.col("zip").alias("booking_zip"))
+    cb = current_bookings(tables["bookings"], ["bid", "zip"]).select("bid", F.col("zip").alias("booking_zip"))
     emp = employee_zips(tables["employees"]).withColumnRenamed("zip", "driver_zip")
     out = h.join(cb, "bid").join(emp, "eid").where(F.col("booking_zip") != F.col("driver_zip"))
     return out.select("bid", "eid", "booking_zip", "driver_zip", hire_days().cast("int").alias("hire_days"))
@@ -188,7 +188,7 @@ def overdue_returns(tables: dict[str, DataFrame], as_of) -> DataFrame:
 def settlement_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Charges, refunds and net of recorded returns per office and month."""
     r = tables["car_returns"].distinct()
-    cb = current_bookings(tables["bookings"]).select("bid", "zip")
+    cb = current_bookings(tables["bookings"], ["bid", "zip"]).select("bid", "zip")
     rows = r.join(cb, "bid").withColumn("month", F.trunc(utc_date("logged_at"), "month"))
     cost = F.col("cost").cast(TOTAL)
     return rows.groupBy("zip", "month").agg(
@@ -207,7 +207,7 @@ def settled_cost(daily: Column, days: Column, deposit: Column) -> Column:
 def reconcile_return_costs(tables: dict[str, DataFrame]) -> DataFrame:
     """Recorded returns whose cost disagrees with the price rule, or cannot be checked."""
     r = tables["car_returns"].select("bid", "cost").distinct()
-    cb = current_bookings(tables["bookings"]).select("bid", "days", "brand", "model")
+    cb = current_bookings(tables["bookings"], ["bid", "days", "brand", "model"]).select("bid", "days", "brand", "model")
     priced = r.join(cb, "bid", "left").join(model_prices(tables["car_models"]), ["brand", "model"], "left")
     expected = settled_cost(F.col("daily"), F.col("days"), F.col("deposit"))
     out = priced.select("bid", F.col("cost").alias("stored_cost"), expected.alias("expected_cost"))

@@ -30,6 +30,8 @@ from fleetwise.schema import TOTAL
 
 HIRE_RATE = 10
 PER_CAR = 100
+# The booking columns revenue reads; the scan reads only these.
+BOOKING_COLUMNS = ["sdate", "days", "brand", "model", "zip"]
 
 
 def _total(c: Column) -> Column:
@@ -38,7 +40,7 @@ def _total(c: Column) -> Column:
 
 def window_bookings(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
     """Current bookings overlapping lo .. hi."""
-    return overlapping(current_bookings(tables["bookings"]), lo, hi)
+    return overlapping(current_bookings(tables["bookings"], BOOKING_COLUMNS), lo, hi)
 
 
 def priced_bookings(bookings: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -143,7 +145,7 @@ def model_income_by_location(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
 def revenue_rollup(tables: dict[str, DataFrame], year: int = 2025) -> DataFrame:
     """Rental income by office and start month, with office subtotals and a grand total."""
     lo, hi = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    cb = current_bookings(tables["bookings"]).where(F.col("sdate").between(F.lit(lo), F.lit(hi)))
+    cb = current_bookings(tables["bookings"], BOOKING_COLUMNS).where(F.col("sdate").between(F.lit(lo), F.lit(hi)))
     items = priced_bookings(cb, tables).withColumn("month", F.trunc("sdate", "month"))
     return items.rollup("zip", "month").agg(
         F.count("*").alias("n_bookings"), _total(F.col("rent")).alias("rental_income")
@@ -167,7 +169,7 @@ def monthly_revenue_by_location(
     Each item is exploded to the months it overlaps (at most twelve), so the
     twelve windows come from one scan of each table and one aggregation.
     """
-    cb = current_bookings(tables["bookings"])
+    cb = current_bookings(tables["bookings"], BOOKING_COLUMNS)
     cb = cb.withColumn("_months", _months_overlapped(F.col("sdate"), booking_end(), year))
     cb = cb.where(F.size("_months") > 0).select("*", F.explode("_months").alias("month")).drop("_months")
     rent = priced_bookings(cb, tables).select("month", "zip", F.col("rent").cast(TOTAL).alias("amount"))

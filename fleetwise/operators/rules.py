@@ -58,7 +58,7 @@ def car_double_booking(tables: dict[str, DataFrame]) -> DataFrame:
 def handover_location(tables: dict[str, DataFrame]) -> DataFrame:
     """Handovers by staff based at another office than the booking's."""
     h = tables["handover"].select("bid", "eid").distinct()
-    cb = current_bookings(tables["bookings"]).select("bid", F.col("zip").alias("booking_zip"))
+    cb = current_bookings(tables["bookings"], ["bid", "zip"]).select("bid", F.col("zip").alias("booking_zip"))
     emp = employee_zips(tables["employees"]).withColumnRenamed("zip", "employee_zip")
     out = h.join(cb, "bid").join(emp, "eid")
     return out.where(F.col("booking_zip") != F.col("employee_zip")).select("bid", "eid", "booking_zip", "employee_zip")
@@ -67,7 +67,7 @@ def handover_location(tables: dict[str, DataFrame]) -> DataFrame:
 def assigned_model(tables: dict[str, DataFrame]) -> DataFrame:
     """Assignments whose car is not of the booked model; unknown bookings or cars fail."""
     a = tables["assigns"].select("bid", "plate").distinct()
-    cb = current_bookings(tables["bookings"]).select("bid", "brand", "model")
+    cb = current_bookings(tables["bookings"], ["bid", "brand", "model"]).select("bid", "brand", "model")
     cars = tables["car_details"].select("plate", "brand", "model").distinct()
     return a.join(cb, "bid", "left").join(cars, ["plate", "brand", "model"], "left_anti").select("bid", "plate")
 
@@ -75,7 +75,7 @@ def assigned_model(tables: dict[str, DataFrame]) -> DataFrame:
 def assigned_location(tables: dict[str, DataFrame]) -> DataFrame:
     """Assignments whose car is parked at another office than the booking's."""
     a = tables["assigns"].select("bid", "plate").distinct()
-    cb = current_bookings(tables["bookings"]).select("bid", F.col("zip").alias("booking_zip"))
+    cb = current_bookings(tables["bookings"], ["bid", "zip"]).select("bid", F.col("zip").alias("booking_zip"))
     cars = car_zips(tables["car_details"]).withColumnRenamed("zip", "car_zip")
     out = a.join(cb, "bid").join(cars, "plate")
     return out.where(F.col("booking_zip") != F.col("car_zip")).select("bid", "plate", "booking_zip", "car_zip")
@@ -84,7 +84,7 @@ def assigned_location(tables: dict[str, DataFrame]) -> DataFrame:
 def hire_within_booking(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> DataFrame:
     """Hires starting before the booking or ending after sdate + days - 1 + slack."""
     h = tables["hires"].select("bid", "eid", "fromdate", "todate").distinct()
-    cb = current_bookings(tables["bookings"]).select("bid", "sdate", "days")
+    cb = current_bookings(tables["bookings"], ["bid", "sdate", "days"]).select("bid", "sdate", "days")
     out = h.join(cb, "bid")
     late = F.col("todate") > F.date_add("sdate", F.col("days") - 1 + F.lit(slack))
     return out.where((F.col("fromdate") < F.col("sdate")) | late).select("bid", "eid", "fromdate", "todate", "sdate", "days")
