@@ -10,7 +10,10 @@ share a day, so the work splits into independent groups:
   sorted by start); bookings of different segments never compete;
 - each (pool, segment) gets its bookings, the pool's cars and the stored
   occupied periods of those cars that reach into the segment, and runs
-  first-fit in a pandas function. Only keys and days cross to Python.
+  first-fit in a pandas function. Only keys and days cross to Python, and
+  segments are grouped into hash buckets (one per shuffle partition) so one
+  Python call serves many segments. Each car's occupied days are kept as
+  sorted disjoint periods, so testing a car is one binary search.
 
 Bookings with an empty period (days <= 0 or unknown) share no day with
 anything, so they take the pool's first car without entering the groups.
@@ -20,6 +23,9 @@ order, the same as UTF-8 byte order.
 
 from __future__ import annotations
 
+import bisect
+from collections import defaultdict
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,23 +66,55 @@ def available_cars(tables: dict[str, DataFrame]) -> DataFrame:
     return cand.select("bid", "plate").join(busy, ["bid", "plate"], "left_anti")
 
 
-def _first_fit(key, bookings: pd.DataFrame, cars: pd.DataFrame) -> pd.DataFrame:
-    """First-fit in ascending bid over one (pool, segment)."""
-    plates = sorted(set(cars.loc[cars["kind"] == "car", "plate"]))
-    taken: dict[str, list[tuple]] = {p: [] for p in plates}
-    occ = cars[cars["kind"] == "busy"]
-    for p, s, e in zip(occ["plate"], occ["sdate"], occ["edate"]):
-        if p in taken:
-            taken[p].append((s, e))
-    out_bid, out_plate = [], []
-    for bid, s, e in sorted(zip(bookings["bid"], bookings["sdate"], bookings["edate"])):
+def _merged(periods: list[tuple]) -> tuple[list, list]:
+    """Sorted, disjoint (starts, ends) covering the given closed periods."""
+    starts, ends = [], []
+    for a, b in sorted(periods):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
+def _fit_segment(rows: list[tuple], plates: list[str], busy: dict[str, list]) -> list[tuple]:
+    """First-fit in ascending bid for one (pool, segment): [(bid, plate)]."""
+    free = {p: _merged(busy.get(p, [])) for p in plates}
+    out = []
+    for bid, s, e in sorted(rows):
         for p in plates:
-            if all(not (a <= e and s <= b) for a, b in taken[p]):
-                taken[p].append((s, e))
-                out_bid.append(bid)
-                out_plate.append(p)
-                break
-    return pd.DataFrame({"bid": pd.Series(out_bid, dtype="int64"), "plate": pd.Series(out_plate, dtype="object")})
+            starts, ends = free[p]
+            i = bisect.bisect_right(starts, e) - 1
+            # periods are disjoint and sorted, so only the last one starting by e can reach s
+            if i >= 0 and ends[i] >= s:
+                continue
+            starts.insert(i + 1, s)
+            ends.insert(i + 1, e)
+            out.append((bid, p))
+            break
+    return out
+
+
+def _first_fit(key, bookings: pd.DataFrame, cars: pd.DataFrame) -> pd.DataFrame:
+    """First-fit for every (pool, segment) of one hash bucket, in plain Python over column values."""
+    plates_of: dict[int, set] = defaultdict(set)
+    busy_of: dict[int, dict[str, list]] = defaultdict(lambda: defaultdict(list))
+    for k, p, a, b, kind in zip(cars["seg_key"], cars["plate"], cars["sdate"], cars["edate"], cars["kind"]):
+        if kind == "car":
+            plates_of[k].add(p)
+        else:
+            busy_of[k][p].append((a, b))
+    todo: dict[int, list] = defaultdict(list)
+    for k, bid, s, e in zip(bookings["seg_key"], bookings["bid"], bookings["sdate"], bookings["edate"]):
+        todo[k].append((bid, s, e))
+    out = []
+    for k, rows in todo.items():
+        out += _fit_segment(rows, sorted(plates_of.get(k, ())), busy_of.get(k, {}))
+    return pd.DataFrame({
+        "bid": pd.Series([b for b, _ in out], dtype="int64"),
+        "plate": pd.Series([p for _, p in out], dtype="object"),
+    })
 
 
 def auto_assign(tables: dict[str, DataFrame]) -> DataFrame:
@@ -110,12 +148,14 @@ def auto_assign(tables: dict[str, DataFrame]) -> DataFrame:
         "pool", "seg", "plate", F.lit(None).cast("date").alias("sdate"), F.lit(None).cast("date").alias("edate"),
         F.lit("car").alias("kind"),
     )
-    fitted = (
-        seg.select("pool", "seg", "bid", "sdate", "edate")
-        .groupBy("pool", "seg")
-        .cogroup(seg_cars.unionByName(busy).toDF(*seg_cars.columns).groupBy("pool", "seg"))
-        .applyInPandas(_first_fit, "bid long, plate string")
-    )
+    # many segments share one Python call: groups are hash buckets of (pool, segment)
+    buckets = int(tables["bookings"].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seg_key = F.xxhash64("pool", "seg")
+    bucket = F.pmod(seg_key, F.lit(buckets))
+    left = seg.select(seg_key.alias("seg_key"), bucket.alias("bucket"), "bid", "sdate", "edate")
+    right = seg_cars.unionByName(busy).toDF(*seg_cars.columns)
+    right = right.select(seg_key.alias("seg_key"), bucket.alias("bucket"), "plate", "sdate", "edate", "kind")
+    fitted = left.groupBy("bucket").cogroup(right.groupBy("bucket")).applyInPandas(_first_fit, "bid long, plate string")
     return direct.unionByName(fitted)
 
 
