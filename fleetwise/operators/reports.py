@@ -277,3 +277,43 @@ def approx_booking_value_quantiles(tables: dict[str, DataFrame], accuracy: int =
     q = F.percentile_approx(F.col("rent").cast("double"), [0.5, 0.9, 0.99], accuracy)
     per = items.groupBy("zip").agg(q.alias("_q"))
     return per.select("zip", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+def driver_hire_income(tables: dict[str, DataFrame], lo, hi, rate: int = 10) -> DataFrame:
+    """Per driver: hires overlapping the window, hired days and hire income, with the driver's office.
+
+    The same rules as the company's driver income: distinct hire rows, counted
+    in full when they overlap the window.
+    """
+    hires = tables["hires"].distinct()
+    hit = hires.where((F.col("fromdate") <= as_date(hi)) & (F.col("todate") >= as_date(lo)))
+    per = hit.join(employee_zips(tables["employees"]), "eid", "left").withColumn("_d", hire_days())
+    return per.groupBy("eid", "zip").agg(
+        F.count(F.lit(1)).alias("n_hires"),
+        F.sum("_d").cast("long").alias("hired_days"),
+        (F.sum("_d") * F.lit(rate)).cast(TOTAL).alias("hire_income"),
+    )
+
+
+def booking_amendments(tables: dict[str, DataFrame]) -> DataFrame:
+    """Bookings delivered in more than one version, and which fields the versions changed.
+
+    A field counts as changed when the versions hold more than one value of
+    it, a null counting as a value. Grouping is per bid, so a booking's
+    versions are combined map-side before the shuffle.
+    """
+    b = tables["bookings"].where(F.col("bid").isNotNull()).distinct()
+
+    def changed(*cols: str) -> Column:
+        return F.count_distinct(F.struct(*cols)) > 1
+
+    per = b.groupBy("bid").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min("logged_at").alias("first_logged_at"),
+        F.max("logged_at").alias("last_logged_at"),
+        changed("sdate").alias("sdate_changed"),
+        changed("days").alias("days_changed"),
+        changed("brand", "model").alias("model_changed"),
+        changed("zip").alias("zip_changed"),
+    )
+    return per.where(F.col("n_versions") > 1)

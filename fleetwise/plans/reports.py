@@ -92,6 +92,14 @@ def approx_booking_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_booking_value_quantiles(load_tables(spark, root, ["bookings", "assigns", "car_models"]))
 
 
+def driver_hire_income(spark: SparkSession, root: str) -> DataFrame:
+    return reports.driver_hire_income(load_tables(spark, root, ["hires", "employees"]), LO, HI)
+
+
+def booking_amendments(spark: SparkSession, root: str) -> DataFrame:
+    return reports.booking_amendments(load_tables(spark, root, ["bookings"]))
+
+
 # Plain SQL statements of the same results, over views named after the tables.
 
 _CB = """cb AS (
@@ -264,3 +272,24 @@ def _repeated_sql(name: str) -> str:
 
 
 REPEATED_ROWS_REPORT_SQL = "\nUNION ALL\n".join(_repeated_sql(n) for n in KEYS)
+
+DRIVER_HIRE_INCOME_SQL = f"""
+WITH w AS (
+  SELECT * FROM (SELECT DISTINCT * FROM hires)
+  WHERE fromdate <= DATE '{HI}' AND todate >= DATE '{LO}'
+)
+SELECT w.eid, e.zip, count(*) AS n_hires, CAST(sum(todate - fromdate + 1) AS BIGINT) AS hired_days,
+  CAST(sum((todate - fromdate + 1) * 10) AS DECIMAL(38,4)) AS hire_income
+FROM w LEFT JOIN (SELECT DISTINCT eid, zip FROM employees) e ON w.eid = e.eid
+GROUP BY w.eid, e.zip
+"""
+
+BOOKING_AMENDMENTS_SQL = """
+SELECT bid, count(*) AS n_versions, min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at,
+  count(DISTINCT struct_pack(v := sdate)) > 1 AS sdate_changed,
+  count(DISTINCT struct_pack(v := days)) > 1 AS days_changed,
+  count(DISTINCT struct_pack(b := brand, m := model)) > 1 AS model_changed,
+  count(DISTINCT struct_pack(v := zip)) > 1 AS zip_changed
+FROM (SELECT DISTINCT * FROM bookings WHERE bid IS NOT NULL)
+GROUP BY bid HAVING count(*) > 1
+"""
