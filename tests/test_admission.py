@@ -35,6 +35,7 @@ def _tables(spark, **rows):
 
 
 def test_chain_keeps_first_and_third(spark):
+    # made-up bookings, hires and card values for the test
     d = dt.date
     t0 = dt.datetime(2025, 1, 1)
     hires = [
@@ -49,6 +50,7 @@ def test_chain_keeps_first_and_third(spark):
 
 
 def test_repeated_assignment_reports_car_clash(spark):
+    # made-up rows for the test
     d = dt.date
     t0 = dt.datetime(2025, 1, 1)
     bookings = [(1, d(2025, 2, 1), 3, "e", "c", d(2025, 1, 1), "B", "M", 5, t0)]

@@ -44,6 +44,7 @@ def _tables(spark, **rows):
 
 
 def test_earlier_pick_blocks_later_and_binary_plate_order(spark):
+    # made-up bookings and cars for the test
     d = dt.date
     t0 = dt.datetime(2025, 1, 1)
     bookings = [

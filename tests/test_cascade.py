@@ -11,6 +11,7 @@ def _tables(spark, **rows):
 
 
 def _fixture(spark):
+    # made-up staff, drivers and lifecycle rows for the test
     t0 = dt.datetime(2025, 1, 1)
     d = dt.date(2025, 1, 1)
     employees = [(1, "a", None, 99), (2, "b", None, 99), (3, "c", None, 99), (4, "d", None, 10), (1, "a", None, 99)]

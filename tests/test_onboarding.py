@@ -30,6 +30,7 @@ def _tables(spark, **rows):
 
 
 def test_one_bad_row_rejects_whole_call_and_later_call_may_reuse_ids(spark):
+    # made-up admin calls for the test
     t0 = dt.datetime(2025, 1, 1)
     bad = (1, t0, "add_employees", ([1, 2], ["a", "b"], [81234567, 5], [10, 10], ["L1", None]), None, None)
     good = (2, t0 + dt.timedelta(hours=1), "add_employees", ([1, 3], ["a", "c"], [None], [10, 10], ["L1"]), None, None)
@@ -42,6 +43,7 @@ def test_one_bad_row_rejects_whole_call_and_later_call_may_reuse_ids(spark):
 
 
 def test_settlement_rounds_half_away_from_zero(spark):
+    # made-up bookings, prices, calls and card value for the test
     t0 = dt.datetime(2025, 1, 1)
     d = dt.date
     bookings = [(1, d(2025, 2, 1), 3, "e", "card", d(2025, 1, 1), "B", "M", 10, t0),
