@@ -81,10 +81,11 @@ def export_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFr
 
 def import_renters_csv(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Renters read from CSV files with the declared types; unparsable lines are written apart."""
-    good, bad = csv.read_csv_typed(spark, path, SCHEMAS["renters"])
     out = out or new_output_dir(spark, "import_csv")
+    good, bad = csv.read_csv_typed(spark, path, SCHEMAS["renters"], f"{out}/parsed")
     bad.write.mode("overwrite").parquet(f"{out}/rejected_lines")
-    return good
+    good.write.mode("overwrite").parquet(f"{out}/renters")
+    return spark.read.parquet(f"{out}/renters")
 
 
 # Plain SQL statements of the same results, over views named after the tables.

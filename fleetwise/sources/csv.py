@@ -57,12 +57,18 @@ def _unmark(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(parsed rows with the declared types, rejected rows with their raw ``line``)."""
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, work: str) -> tuple[DataFrame, DataFrame]:
+    """(parsed rows with the declared types, rejected rows with their raw ``line``).
+
+    The parse is written once to ``work`` and both results are read from
+    there: Spark refuses a raw CSV scan whose only needed column is the
+    corrupt-record column, which a count of either result would otherwise be.
+    """
     with_bad = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
     opts = dict(_COMMON, multiLine="true", emptyValue=EMPTY_MARK, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
     raw = _unmark(spark.read.options(**opts).schema(with_bad).csv(path), schema)
-    good = raw.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
-    # the parsed fields stay in the rejected set: Spark refuses a scan that keeps only the raw line
-    bad = raw.where(F.col(CORRUPT).isNotNull()).withColumnRenamed(CORRUPT, "line")
+    raw.write.mode("overwrite").parquet(work)
+    parsed = spark.read.parquet(work)
+    good = parsed.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
+    bad = parsed.where(F.col(CORRUPT).isNotNull()).withColumnRenamed(CORRUPT, "line")
     return good, bad

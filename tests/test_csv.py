@@ -35,6 +35,7 @@ def test_unparsable_line_is_rejected(spark, tmp_path):
     folder = tmp_path / "bad"
     folder.mkdir()
     (folder / "part.csv").write_text("email,dob,address,phone,fsname,lsname\nz@x,not-a-date,a,1,f,l\ny@x,2001-01-01,a,80000001,f,l\n")
-    good, bad = csv.read_csv_typed(spark, str(folder), SCHEMAS["renters"])
+    good, bad = csv.read_csv_typed(spark, str(folder), SCHEMAS["renters"], str(tmp_path / "parsed"))
+    assert good.count() == 1 and bad.count() == 1
     assert [r["email"] for r in good.collect()] == ["y@x"]
     assert [r["line"] for r in bad.collect()] == ["z@x,not-a-date,a,1,f,l"]
