@@ -49,9 +49,8 @@ def _repeated_key(df: DataFrame, key: list[str], flag: str) -> DataFrame:
     return df.join(counts.withColumn(flag, F.lit(True)), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def ingest_bookings(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """(valid current bookings, quarantined current bookings with rules)."""
-    columns = [f.name for f in SCHEMAS["bookings"].fields]
+def judge_bookings(tables: dict[str, DataFrame]) -> DataFrame:
+    """Current bookings, each with ``rules``: the rules it breaks (empty when valid)."""
     current = latest_version(tables["bookings"], ["bid"])
     df = _flag(current, ["email"], tables["renters"], ["email"], "_email_ok")
     df = _flag(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
@@ -64,7 +63,14 @@ def ingest_bookings(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]
         ("foreign_key:zip", F.col("zip").isNotNull() & ~F.col("_zip_ok")),
         ("foreign_key:brand,model", F.col("brand").isNotNull() & F.col("model").isNotNull() & ~F.col("_model_ok")),
     ]
-    return _split(df, columns, checks)
+    return df.select(*SCHEMAS["bookings"].fieldNames(), _rules(checks).alias("rules"))
+
+
+def ingest_bookings(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """(valid current bookings, quarantined current bookings with rules)."""
+    judged = judge_bookings(tables)
+    columns = SCHEMAS["bookings"].fieldNames()
+    return judged.where(F.size("rules") == 0).select(*columns), judged.where(F.size("rules") > 0)
 
 
 def ingest_renters(tables: dict[str, DataFrame], as_of=AS_OF) -> tuple[DataFrame, DataFrame]:

@@ -1,12 +1,23 @@
 """Booking ingest from a file stream.
 
-Each micro-batch is merged into the current-version table of the batch
-before it (per bid, the row with the latest logged_at wins, so a late older
-version never replaces a newer one and a repeat changes nothing), and the
-valid bookings and the quarantine are derived from that table with the same
-rules as the batch ingest. Every batch writes its own folders and reads only
-the previous batch's, so a batch replayed after a restart rewrites the same
-result.
+The current-version table is partitioned by bid range. Each micro-batch:
+
+1. reads the current rows of the partitions its bids fall in, merges the
+   batch into them (per bid, the row with the latest logged_at wins, so a
+   late older version never replaces a newer one and a repeat changes
+   nothing) and writes the result to a staging folder of its batch id;
+2. overwrites just those partitions of the current table and of the judged
+   table derived from them with the same rules as the batch ingest (Spark's
+   dynamic partition overwrite). The judged table holds every current booking
+   with the rules it breaks; valid bookings are those with none, the
+   quarantine the others. Keeping both in one table means every touched
+   partition is rewritten, even one whose valid bookings all became invalid.
+
+A batch thus rewrites only the partitions it touches; bids grow with booking
+time, so new bookings land in the newest partitions and only amendments
+reach older ones. A batch replayed after a restart merges the same rows into
+partitions that may already hold them, which changes nothing, and rewrites
+the same files.
 """
 
 from __future__ import annotations
@@ -19,23 +30,41 @@ from fleetwise.operators import ingest
 from fleetwise.schema import SCHEMAS
 from fleetwise.streaming.admission import read_batches
 
+BIDS_PER_PARTITION = 100_000
+
+
+def _overwrite_partitions(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+
 
 def ingest_bookings_stream(
-    spark: SparkSession, source: str, tables: dict[str, DataFrame], out: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession,
+    source: str,
+    tables: dict[str, DataFrame],
+    out: str,
+    checkpoint: str,
+    files_per_trigger: int = 1,
+    bids_per_partition: int = BIDS_PER_PARTITION,
 ) -> StreamingQuery:
     """Start ingesting booking files under ``source``; tables holds renters, locations and car_models."""
     stream = spark.readStream.schema(SCHEMAS["bookings"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    columns = SCHEMAS["bookings"].fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = spark.createDataFrame([], SCHEMAS["bookings"])
-        if batch_id > 0:
-            target = spark.read.schema(SCHEMAS["bookings"]).parquet(f"{out}/current/batch_id={batch_id - 1}")
-        folder = f"batch_id={batch_id}"
-        ingest.merge_latest(target, batch, ["bid"]).write.mode("overwrite").parquet(f"{out}/current/{folder}")
-        current = spark.read.schema(SCHEMAS["bookings"]).parquet(f"{out}/current/{folder}")
-        valid, quarantined = ingest.ingest_bookings(dict(tables, bookings=current))
-        valid.write.mode("overwrite").parquet(f"{out}/valid/{folder}")
-        quarantined.write.mode("overwrite").parquet(f"{out}/quarantine/{folder}")
+        batch = batch.withColumn("part", F.floor(F.col("bid") / F.lit(bids_per_partition)))
+        touched = batch.select("part").distinct()
+        current = read_batches(spark, f"{out}/current")
+        if current is None:
+            old = spark.createDataFrame([], SCHEMAS["bookings"]).withColumn("part", F.lit(None).cast("long"))
+        else:
+            old = current.join(touched, current["part"].eqNullSafe(touched["part"]), "left_semi")
+        staging = f"{out}/staging/batch_id={batch_id}"
+        merged = ingest.merge_latest(old.select(*columns, "part"), batch.select(*columns, "part"), ["bid"])
+        merged.write.mode("overwrite").parquet(staging)
+        staged = spark.read.parquet(staging)
+        _overwrite_partitions(staged, f"{out}/current")
+        judged = ingest.judge_bookings(dict(tables, bookings=staged.drop("part")))
+        _overwrite_partitions(judged.withColumn("part", F.floor(F.col("bid") / F.lit(bids_per_partition))), f"{out}/judged")
 
     return (
         stream.writeStream.foreachBatch(handle)
@@ -45,10 +74,18 @@ def ingest_bookings_stream(
     )
 
 
-def valid_bookings(spark: SparkSession, out: str) -> DataFrame:
-    """The valid-bookings table after the latest batch."""
-    df = read_batches(spark, f"{out}/valid")
+def _judged(spark: SparkSession, out: str) -> DataFrame:
+    df = read_batches(spark, f"{out}/judged")
     if df is None:
-        raise FileNotFoundError(f"no batches under {out}")
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+        raise FileNotFoundError(f"no bookings ingested under {out}")
+    return df
+
+
+def valid_bookings(spark: SparkSession, out: str) -> DataFrame:
+    """The valid current bookings as they stand."""
+    return _judged(spark, out).where(F.size("rules") == 0).select(*SCHEMAS["bookings"].fieldNames())
+
+
+def quarantined_bookings(spark: SparkSession, out: str) -> DataFrame:
+    """The current bookings that break a rule, with the rules."""
+    return _judged(spark, out).where(F.size("rules") > 0).select(*SCHEMAS["bookings"].fieldNames(), "rules")

@@ -28,3 +28,27 @@ def test_assignments_stream_with_restart_equals_batch(spark, data_dir, tmp_path)
     # nothing new arrived: a third start changes nothing
     stream_admission.admit_stream(spark, "assigns", source, static, out, ckpt).awaitTermination()
     assert stream_admission.decisions(spark, out).count() == len(exp)
+
+
+def test_booking_stream_keeps_latest_version_and_drops_invalidated(spark, tmp_path):
+    import datetime as dt
+
+    from fleetwise.schema import SCHEMAS
+    from fleetwise.streaming import bookings as stream_bookings
+
+    # made-up bookings, renter and office for the test
+    d, t0 = dt.date, dt.datetime(2025, 1, 1)
+    row = lambda bid, days, hours: (bid, d(2025, 3, 1), days, "r@x", "c", d(2025, 1, 1), "B", "M", 10, t0 + dt.timedelta(hours=hours))
+    static = {
+        "renters": spark.createDataFrame([("r@x", d(1990, 1, 1), "a", None, "f", "l")], SCHEMAS["renters"]),
+        "locations": spark.createDataFrame([(10, "x", "y")], SCHEMAS["locations"]),
+        "car_models": spark.createDataFrame([("B", "M", 4, None, None)], SCHEMAS["car_models"]),
+    }
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    waves = [[row(1, 3, 0), row(2, 3, 0)], [row(1, 0, 5), row(2, 9, 1)], [row(2, 4, 0)]]
+    for wave in waves:
+        spark.createDataFrame(wave, SCHEMAS["bookings"]).coalesce(1).write.parquet(source, mode="append")
+        stream_bookings.ingest_bookings_stream(spark, source, static, out, ckpt).awaitTermination()
+    valid = {r["bid"]: r["days"] for r in stream_bookings.valid_bookings(spark, out).collect()}
+    assert valid == {2: 9}
+    assert [r["bid"] for r in stream_bookings.quarantined_bookings(spark, out).collect()] == [1]
