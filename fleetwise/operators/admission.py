@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.functions.links import flag_linked
 from fleetwise.functions.periods import booking_end
 from fleetwise.functions.sequence import arrival_sequence
 from fleetwise.functions.versions import current_bookings
@@ -163,11 +164,6 @@ def _label(rows: DataFrame, admitted: DataFrame, edges: DataFrame, key: str, bef
     )
 
 
-def _known(df: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    keys = parent.select(F.col(parent_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return df.join(keys.withColumn(flag, F.lit(True)), key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = None, offset: int = 0) -> DataFrame:
     """Assignments replayed in arrival order (logged_at, bid, plate).
 
@@ -197,8 +193,8 @@ def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = No
         .distinct()
     )
     rows = rows.join(wrong_zip, "seq", "left").join(right_model, "seq", "left")
-    rows = _known(rows, "bid", tables["bookings"], "bid", "bid_known")
-    rows = _known(rows, "plate", tables["car_details"], "plate", "plate_known")
+    rows = flag_linked(rows, ["bid"], tables["bookings"], ["bid"], "bid_known")
+    rows = flag_linked(rows, ["plate"], tables["car_details"], ["plate"], "plate_known")
     rows = rows.checkpoint()
     stateless = [
         ("assigned_location", F.col("bad_zip")),
@@ -232,8 +228,8 @@ def admit_handovers(tables: dict[str, DataFrame], prior: DataFrame | None = None
         .select("seq", F.lit(True).alias("bad_zip")).distinct()
     )
     rows = rows.join(wrong_zip, "seq", "left")
-    rows = _known(rows, "bid", tables["assigns"], "bid", "bid_known")
-    rows = _known(rows, "eid", tables["employees"], "eid", "eid_known")
+    rows = flag_linked(rows, ["bid"], tables["assigns"], ["bid"], "bid_known")
+    rows = flag_linked(rows, ["eid"], tables["employees"], ["eid"], "eid_known")
     before = [
         ("handover_location", F.col("bad_zip")),
         ("not_null", F.col("bid").isNull() | F.col("eid").isNull()),
@@ -265,8 +261,8 @@ def admit_hires(
     )
     cb = current_bookings(tables["bookings"], ["bid", "sdate", "days"]).select("bid", "sdate", "days")
     rows = h.join(cb, "bid", "left")
-    rows = _known(rows, "bid", tables["assigns"], "bid", "bid_known")
-    rows = _known(rows, "eid", tables["drivers"], "eid", "eid_known")
+    rows = flag_linked(rows, ["bid"], tables["assigns"], ["bid"], "bid_known")
+    rows = flag_linked(rows, ["eid"], tables["drivers"], ["eid"], "eid_known")
     outside = (F.col("fromdate") < F.col("sdate")) | (F.col("todate") > F.date_add("sdate", F.col("days") - 1 + F.lit(slack)))
     nulls = (
         F.col("bid").isNull() | F.col("eid").isNull() | F.col("fromdate").isNull() | F.col("todate").isNull()

@@ -28,6 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.functions.links import flag_linked
 from fleetwise.functions.periods import booking_end
 from fleetwise.functions.sequence import arrival_sequence
 from fleetwise.functions.versions import current_bookings
@@ -37,11 +38,6 @@ from fleetwise.session import work_dir
 MAX_ROUNDS = 10000
 
 
-def _flag(df: DataFrame, cols: list[str], parent: DataFrame, parent_cols: list[str], flag: str) -> DataFrame:
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]).dropna().distinct()
-    return df.join(keys.withColumn(flag, F.lit(True)), cols, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(F.coalesce(bad, F.lit(False)), F.lit(name)) for name, bad in checks]))
 
@@ -72,8 +68,8 @@ def admit_batch(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> Da
         cars.select("plate", F.col("brand").alias("b_brand"), F.col("model").alias("b_model")),
         ["plate", "b_brand", "b_model"], "left_semi").select("seq").distinct().withColumn("_model_ok", F.lit(True))
     a = a.join(wrong_zip, "seq", "left").join(model_ok, "seq", "left")
-    a = _flag(a, ["bid"], tables["bookings"], ["bid"], "_bid_known")
-    a = _flag(a, ["plate"], tables["car_details"], ["plate"], "_plate_known")
+    a = flag_linked(a, ["bid"], tables["bookings"], ["bid"], "_bid_known")
+    a = flag_linked(a, ["plate"], tables["car_details"], ["plate"], "_plate_known")
     a = a.withColumn("reasons", _reasons([
         ("assigned_location", F.col("_bad_zip")),
         ("assigned_model", F.col("_model_ok").isNull()),
@@ -87,7 +83,7 @@ def admit_batch(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> Da
     emp = tables["employees"].select("eid", F.col("zip").alias("e_zip")).distinct()
     h_zip = h.select("seq", "eid", "b_zip").join(emp, "eid").where(F.col("b_zip") != F.col("e_zip")).select("seq").distinct()
     h = h.join(h_zip.withColumn("_bad_zip", F.lit(True)), "seq", "left")
-    h = _flag(h, ["eid"], tables["employees"], ["eid"], "_eid_known")
+    h = flag_linked(h, ["eid"], tables["employees"], ["eid"], "_eid_known")
     h = h.withColumn("reasons", _reasons([
         ("handover_location", F.col("_bad_zip")),
         ("not_null", F.col("bid").isNull() | F.col("eid").isNull()),
@@ -97,7 +93,7 @@ def admit_batch(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> Da
     # hires
     r = _batch_rows(tables, "hires", ["logged_at", "bid", "eid", "fromdate"])
     r = r.join(cb.select("bid", "sdate", "days"), "bid", "left")
-    r = _flag(r, ["eid"], tables["drivers"], ["eid"], "_eid_known")
+    r = flag_linked(r, ["eid"], tables["drivers"], ["eid"], "_eid_known")
     outside = (F.col("fromdate") < F.col("sdate")) | (F.col("todate") > F.date_add("sdate", F.col("days") - 1 + F.lit(slack)))
     nulls = (F.col("bid").isNull() | F.col("eid").isNull() | F.col("fromdate").isNull() | F.col("todate").isNull()
              | F.col("ccnum").isNull())

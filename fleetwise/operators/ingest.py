@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.functions.links import flag_linked
 from fleetwise.functions.periods import as_date
 from fleetwise.functions.versions import latest_version
 from fleetwise.schema import PHONE_MAX, PHONE_MIN, SCHEMAS
@@ -26,12 +27,6 @@ def _rules(checks: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(F.coalesce(bad, F.lit(False)), F.lit(name)) for name, bad in checks]))
 
 
-def _flag(df: DataFrame, cols: list[str], parent: DataFrame, parent_cols: list[str], flag: str) -> DataFrame:
-    """Adds ``flag``: true when the row's cols match some parent row exactly."""
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]).dropna().distinct()
-    return df.join(keys.withColumn(flag, F.lit(True)), cols, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def _split(df: DataFrame, columns: list[str], checks: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
     judged = df.withColumn("rules", _rules(checks))
     valid = judged.where(F.size("rules") == 0).select(*columns)
@@ -52,9 +47,9 @@ def _repeated_key(df: DataFrame, key: list[str], flag: str) -> DataFrame:
 def judge_bookings(tables: dict[str, DataFrame]) -> DataFrame:
     """Current bookings, each with ``rules``: the rules it breaks (empty when valid)."""
     current = latest_version(tables["bookings"], ["bid"])
-    df = _flag(current, ["email"], tables["renters"], ["email"], "_email_ok")
-    df = _flag(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
-    df = _flag(df, ["brand", "model"], tables["car_models"], ["brand", "model"], "_model_ok")
+    df = flag_linked(current, ["email"], tables["renters"], ["email"], "_email_ok")
+    df = flag_linked(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
+    df = flag_linked(df, ["brand", "model"], tables["car_models"], ["brand", "model"], "_model_ok")
     required = ["bid", "sdate", "days", "email", "ccnum", "bdate", "brand", "model", "zip"]
     checks = _not_null(required) + [
         ("check:days_positive", F.col("days") <= 0),
@@ -108,7 +103,7 @@ def ingest_fleet(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, Da
     models, bad_models = ingest_models(tables)
     columns = [f.name for f in SCHEMAS["car_details"].fields]
     df = _repeated_key(tables["car_details"].distinct(), ["plate"], "_repeated")
-    df = _flag(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
+    df = flag_linked(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
     df = df.join(models.withColumn("_model_ok", F.lit(True)), ["brand", "model"], "left")
     checks = _not_null(["plate", "color", "brand", "model", "zip"]) + [
         ("primary_key", F.col("plate").isNotNull() & F.col("_repeated")),
@@ -126,7 +121,7 @@ def ingest_staff(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, Da
     """(valid employees with licence, rejected employees, valid drivers, rejected drivers)."""
     columns = [f.name for f in SCHEMAS["employees"].fields]
     df = _repeated_key(tables["employees"].distinct(), ["eid"], "_repeated")
-    df = _flag(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
+    df = flag_linked(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
     checks = _not_null(["eid", "ename", "zip"]) + [
         ("primary_key", F.col("eid").isNotNull() & F.col("_repeated")),
         ("check:ephone_range", ~F.col("ephone").between(PHONE_MIN, PHONE_MAX)),
