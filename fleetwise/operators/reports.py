@@ -317,3 +317,23 @@ def booking_amendments(tables: dict[str, DataFrame]) -> DataFrame:
         changed("zip").alias("zip_changed"),
     )
     return per.where(F.col("n_versions") > 1)
+
+
+def cross_office_returns(tables: dict[str, DataFrame]) -> DataFrame:
+    """Returns taken by staff of another office than the staff who handed the keys over.
+
+    Any employee may take a return, so this is not a violation: it shows
+    where cars are brought back to a different office than they left from.
+    Offices are the employees' offices; unknown employees are left out.
+    """
+    ret = tables["car_returns"].select("bid", F.col("eid").alias("return_eid")).distinct()
+    hand = tables["handover"].select("bid", F.col("eid").alias("handover_eid")).distinct()
+    emp = employee_zips(tables["employees"])
+    out = (
+        ret.join(hand, "bid")
+        .join(emp.select(F.col("eid").alias("return_eid"), F.col("zip").alias("return_zip")), "return_eid")
+        .join(emp.select(F.col("eid").alias("handover_eid"), F.col("zip").alias("handover_zip")), "handover_eid")
+    )
+    return out.where(F.col("return_zip") != F.col("handover_zip")).select(
+        "bid", "handover_eid", "handover_zip", "return_eid", "return_zip"
+    )

@@ -100,6 +100,10 @@ def booking_amendments(spark: SparkSession, root: str) -> DataFrame:
     return reports.booking_amendments(load_tables(spark, root, ["bookings"]))
 
 
+def cross_office_returns(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cross_office_returns(load_tables(spark, root, ["car_returns", "handover", "employees"]))
+
+
 # Plain SQL statements of the same results, over views named after the tables.
 
 _CB = """cb AS (
@@ -293,3 +297,13 @@ SELECT bid, count(*) AS n_versions, min(logged_at) AS first_logged_at, max(logge
 FROM (SELECT DISTINCT * FROM bookings WHERE bid IS NOT NULL)
 GROUP BY bid HAVING count(*) > 1
 """
+
+CROSS_OFFICE_RETURNS_SQL = """
+WITH e AS (SELECT DISTINCT eid, zip FROM employees)
+SELECT r.bid, h.eid AS handover_eid, he.zip AS handover_zip, r.eid AS return_eid, re.zip AS return_zip
+FROM (SELECT DISTINCT bid, eid FROM car_returns) r
+JOIN (SELECT DISTINCT bid, eid FROM handover) h ON r.bid = h.bid
+JOIN e re ON r.eid = re.eid
+JOIN e he ON h.eid = he.eid
+WHERE re.zip <> he.zip
+"""
