@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.functions.versions import assigned_bids, car_zips, current_bookings, employee_zips
-from fleetwise.operators.revenue import HIRE_RATE, PER_CAR
+from fleetwise.operators.revenue import BOOKING_COLUMNS, HIRE_RATE, PER_CAR
 from fleetwise.plans import revenue as revenue_jobs
 from fleetwise.sources.tables import load_tables
 
@@ -79,7 +79,7 @@ SELECT lname, revenue, rank FROM ranked WHERE n IS NULL OR rank <= n
 def register_rental_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Register the derived views and the two SQL functions in the session."""
     views = {
-        "fw_current_bookings": current_bookings(tables["bookings"]),
+        "fw_current_bookings": current_bookings(tables["bookings"], BOOKING_COLUMNS),
         "fw_assigned_bids": assigned_bids(tables["assigns"]),
         "fw_model_prices": tables["car_models"].select("brand", "model", "deposit", "daily").distinct(),
         "fw_hires": tables["hires"].distinct(),
