@@ -7,9 +7,9 @@ with each other only through keys they would both add (an employee id, a
 licence, a model, a plate), which the keyed greedy replay of
 :mod:`fleetwise.operators.admission` resolves in arrival order.
 
-Parallel arrays are unnested with ``posexplode`` on the leading array and
-``get`` on the others, so a missing position reads as null and extra
-positions in the other arrays are ignored.
+Parallel arrays are unnested with :func:`fleetwise.functions.arrays.unnest_parallel`:
+a missing position reads as null and extra positions in the other arrays are
+ignored.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.functions.arrays import unnest_parallel
 from fleetwise.functions.sequence import arrival_sequence
 from fleetwise.functions.versions import current_bookings, latest_version
 from fleetwise.operators.admission import greedy_admit_keyed
@@ -56,14 +57,10 @@ def _decide(calls: DataFrame, row_reasons: DataFrame, keys: DataFrame) -> DataFr
 def onboard_staff(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """(added employees: call_id, eid, ename, ephone, zip, pdvl; decision per call)."""
     calls = logged_calls(tables["admin_calls"], "add_employees", "staff").checkpoint()
-    rows = calls.select(
-        "seq", "call_id", "staff", F.posexplode(F.col("staff.eids")).alias("pos", "eid")
-    ).select(
-        "seq", "call_id", "pos", "eid",
-        F.get("staff.enames", F.col("pos")).alias("ename"),
-        F.get("staff.ephones", F.col("pos")).alias("ephone"),
-        F.get("staff.zips", F.col("pos")).alias("zip"),
-        F.get("staff.pdvls", F.col("pos")).alias("pdvl"),
+    rows = unnest_parallel(
+        calls, ["seq", "call_id"], ("eid", F.col("staff.eids")),
+        {"ename": F.col("staff.enames"), "ephone": F.col("staff.ephones"), "zip": F.col("staff.zips"),
+         "pdvl": F.col("staff.pdvls")},
     )
     zips = tables["locations"].select("zip").dropna().distinct().withColumn("_zip_ok", F.lit(True))
     eids = tables["employees"].select("eid").dropna().distinct().withColumn("_eid_taken", F.lit(True))
@@ -98,11 +95,9 @@ def onboard_fleet(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     f = "fleet."
     model_cols = [F.col(f + c).alias(c) for c in ["brand", "model", "capacity", "deposit", "daily"]]
     head = calls.select("seq", "call_id", *model_cols)
-    cars = calls.select("seq", "call_id", "fleet", F.posexplode(F.col("fleet.plates")).alias("pos", "plate")).select(
-        "seq", "pos", "plate",
-        F.get("fleet.colors", F.col("pos")).alias("color"),
-        F.get("fleet.pyears", F.col("pos")).alias("pyear"),
-        F.get("fleet.zips", F.col("pos")).alias("zip"),
+    cars = unnest_parallel(
+        calls, ["seq"], ("plate", F.col("fleet.plates")),
+        {"color": F.col("fleet.colors"), "pyear": F.col("fleet.pyears"), "zip": F.col("fleet.zips")},
     )
     stored_models = tables["car_models"].select("brand", "model").dropna().distinct().withColumn("_model_taken", F.lit(True))
     h = head.join(stored_models, ["brand", "model"], "left")
