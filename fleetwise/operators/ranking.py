@@ -6,7 +6,9 @@ That is neither ``rank()`` nor ``dense_rank()``; it is a running count over a
 RANGE frame, which keeps whole tie groups together. Cutting at rank <= n thus
 drops a tie group that straddles n instead of splitting it.
 
-These windows run over per-office or per-model totals, never over raw rows.
+Per-group ranks are windows over per-office model totals; ranks and
+positions over all offices are computed with distributed sorts, since the
+number of offices grows with the data.
 """
 
 from __future__ import annotations
@@ -14,24 +16,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwise.functions.sequence import arrival_sequence, running_count_desc
+
 
 def max_rank(df: DataFrame, value: str, partition: list[str] | None = None, name: str = "rank") -> DataFrame:
-    """Adds the last-place tie rank of ``value`` (descending) within ``partition``."""
-    w = Window.orderBy(F.desc(value)) if not partition else Window.partitionBy(*partition).orderBy(F.desc(value))
-    w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.count(F.lit(1)).over(w).cast("int"))
+    """Adds the last-place tie rank of ``value`` (descending) within ``partition``.
+
+    Within groups it is a running count over a RANGE frame. Over the whole
+    DataFrame it is computed from per-value counts with a distributed
+    running sum and joined back on the value (null-safe), so no step gathers
+    all rows in one task.
+    """
+    if partition:
+        w = Window.partitionBy(*partition).orderBy(F.desc(value)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.count(F.lit(1)).over(w).cast("int"))
+    ranks = running_count_desc(df, value, "_rank").withColumnRenamed(value, "_value")
+    joined = df.join(ranks, df[value].eqNullSafe(ranks["_value"]))
+    return joined.select(*df.columns, F.col("_rank").cast("int").alias(name))
 
 
 def location_leaderboard(revenue: DataFrame) -> DataFrame:
     """Every office with its tie rank and its position in leaderboard order.
 
     Order: revenue descending, then lname ascending in binary order, then zip.
+    Positions are numbered with a distributed range sort.
     """
     ranked = max_rank(revenue, "revenue")
-    order = Window.orderBy(F.desc("revenue"), F.asc("lname"), F.asc("zip"))
-    return ranked.withColumn("position", F.row_number().over(order).cast("int")).select(
-        "zip", "lname", "revenue", "rank", "position"
-    )
+    order = [F.col("revenue").desc_nulls_last(), F.col("lname").asc_nulls_first(), F.col("zip").asc_nulls_first()]
+    numbered = arrival_sequence(ranked, order, "position")
+    return numbered.select("zip", "lname", "revenue", "rank", F.col("position").cast("int").alias("position"))
 
 
 def top_n_location(revenue: DataFrame, n: int | None) -> DataFrame:
