@@ -7,7 +7,8 @@ share a day, so the work splits into independent groups:
 
 - per pool, the pending periods are cut into segments at days that no
   pending booking spans (a running maximum of end days over the periods
-  sorted by start); bookings of different segments never compete;
+  sorted by start, taken per start month and carried across months);
+  bookings of different segments never compete;
 - each (pool, segment) gets its bookings, the pool's cars and the stored
   occupied periods of those cars that reach into the segment, and runs
   first-fit in a pandas function. Only keys and days cross to Python, and
@@ -117,6 +118,39 @@ def _first_fit(key, bookings: pd.DataFrame, cars: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def segments(live: DataFrame) -> DataFrame:
+    """Adds ``seg``: the bid that starts the row's segment of chained periods in its pool.
+
+    A segment starts at a booking that begins after every earlier booking of
+    the pool (in start order) has ended. The running maximum of end days is
+    taken in two levels so that a busy pool is not sorted in one task: inside
+    (pool, start month) buckets, then carried across the pool's months (a
+    handful of rows per pool) and joined back.
+    """
+    live = live.withColumn("_month", F.trunc("sdate", "month"))
+    in_month = Window.partitionBy("pool", "_month").orderBy("sdate", "bid")
+    months = Window.partitionBy("pool").orderBy("_month")
+    local = live.withColumn("_reach", F.max("edate").over(in_month.rowsBetween(Window.unboundedPreceding, -1)))
+    per_month = live.groupBy("pool", "_month").agg(F.max("edate").alias("_month_end"))
+    carried = per_month.select(
+        "pool", "_month", F.max("_month_end").over(months.rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
+    )
+    reach = F.greatest(F.col("_reach"), F.col("_before"))
+    flagged = local.join(carried, ["pool", "_month"]).withColumn(
+        "_start", F.when(reach.isNull() | (F.col("sdate") > reach), F.col("bid"))
+    ).checkpoint()
+    seg_here = F.last("_start", ignorenulls=True).over(in_month.rowsBetween(Window.unboundedPreceding, 0))
+    last_start = flagged.groupBy("pool", "_month").agg(
+        F.max_by("_start", F.when(F.col("_start").isNotNull(), F.struct("sdate", "bid"))).alias("_month_last")
+    )
+    carried_start = last_start.select(
+        "pool", "_month",
+        F.last("_month_last", ignorenulls=True).over(months.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_start"),
+    )
+    out = flagged.withColumn("_seg_here", seg_here).join(carried_start, ["pool", "_month"])
+    return out.select("bid", "sdate", "edate", "pool", F.coalesce("_seg_here", "_prev_start").alias("seg"))
+
+
 def auto_assign(tables: dict[str, DataFrame]) -> DataFrame:
     """(bid, plate) new assignments made by first-fit in ascending bid."""
     pending = pending_bookings(tables)
@@ -129,12 +163,7 @@ def auto_assign(tables: dict[str, DataFrame]) -> DataFrame:
 
     live = pending.where(F.col("edate") >= F.col("sdate")).join(cars.select(*POOL).distinct(), POOL, "left_semi")
     live = live.select("bid", "sdate", "edate", pool_key.alias("pool"))
-    by_start = Window.partitionBy("pool").orderBy("sdate", "bid")
-    reach = F.max("edate").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(reach.isNull() | (F.col("sdate") > reach), 1).otherwise(0)
-    seg = live.withColumn("_new", starts).withColumn(
-        "seg", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).drop("_new").checkpoint()
+    seg = segments(live).checkpoint()
     bounds = seg.groupBy("pool", "seg").agg(F.min("sdate").alias("sdate"), F.max("edate").alias("edate")).checkpoint()
 
     car_rows = cars.select("plate", pool_key.alias("pool"))
