@@ -50,21 +50,9 @@ def priced_bookings(bookings: DataFrame, tables: dict[str, DataFrame]) -> DataFr
     return priced.withColumn("rent", F.col("daily") * F.col("days"))
 
 
-def assigned_in_window(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
-    """Assignment rows (repeats kept) joined to their current booking overlapping the window.
-
-    Rent and car cost both derive from this one join: it comes out hash
-    partitioned by bid, so the per-booking rent needs no further shuffle, and
-    the current-version aggregation of bookings runs once per plan.
-    """
-    return tables["assigns"].select("bid", "plate").join(window_bookings(tables, lo, hi), "bid")
-
-
 def rent_items(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
     """One row per assigned, priced booking overlapping the window."""
-    per_booking = assigned_in_window(tables, lo, hi).groupBy("bid", *BOOKING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    priced = per_booking.drop("_n").join(model_prices(tables["car_models"]), ["brand", "model"])
-    return priced.withColumn("rent", F.col("daily") * F.col("days"))
+    return priced_bookings(window_bookings(tables, lo, hi), tables)
 
 
 def hire_items(tables: dict[str, DataFrame], lo, hi, rate: int = HIRE_RATE) -> DataFrame:
@@ -75,8 +63,13 @@ def hire_items(tables: dict[str, DataFrame], lo, hi, rate: int = HIRE_RATE) -> D
 
 
 def used_plates(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
-    """Distinct plates of assignments whose current booking overlaps the window."""
-    return assigned_in_window(tables, lo, hi).select("plate").distinct()
+    """Distinct plates of assignments whose current booking overlaps the window.
+
+    Rent and car cost both start from the same current-version aggregation of
+    bookings; the two identical exchanges are reused by adaptive execution.
+    """
+    win = window_bookings(tables, lo, hi).select("bid")
+    return tables["assigns"].select("bid", "plate").join(win, "bid", "left_semi").select("plate").distinct()
 
 
 def rental_income(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
