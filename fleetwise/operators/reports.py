@@ -337,3 +337,23 @@ def cross_office_returns(tables: dict[str, DataFrame]) -> DataFrame:
     return out.where(F.col("return_zip") != F.col("handover_zip")).select(
         "bid", "handover_eid", "handover_zip", "return_eid", "return_zip"
     )
+
+
+def office_return_flows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per month of return: cars handed over at one office and returned at another (or the same).
+
+    The offices are those of the handover and return employees; the month is
+    the UTC month the return was recorded. Exact repeats count once; a return
+    whose employees are unknown is left out. Counting is a grouped aggregate
+    combined map-side, so a busy office pair never gathers its rows in one task.
+    """
+    ret = tables["car_returns"].select("bid", F.col("eid").alias("return_eid"), "logged_at").distinct()
+    hand = tables["handover"].select("bid", F.col("eid").alias("handover_eid")).distinct()
+    emp = employee_zips(tables["employees"])
+    flows = (
+        ret.join(hand, "bid")
+        .join(emp.select(F.col("eid").alias("return_eid"), F.col("zip").alias("to_zip")), "return_eid")
+        .join(emp.select(F.col("eid").alias("handover_eid"), F.col("zip").alias("from_zip")), "handover_eid")
+        .withColumn("month", F.trunc(utc_date("logged_at"), "month"))
+    )
+    return flows.groupBy("month", "from_zip", "to_zip").agg(F.count_distinct("bid").alias("n_returns"))

@@ -104,6 +104,10 @@ def cross_office_returns(spark: SparkSession, root: str) -> DataFrame:
     return reports.cross_office_returns(load_tables(spark, root, ["car_returns", "handover", "employees"]))
 
 
+def office_return_flows(spark: SparkSession, root: str) -> DataFrame:
+    return reports.office_return_flows(load_tables(spark, root, ["car_returns", "handover", "employees"]))
+
+
 # Plain SQL statements of the same results, over views named after the tables.
 
 _CB = """cb AS (
@@ -307,3 +311,15 @@ JOIN e re ON r.eid = re.eid
 JOIN e he ON h.eid = he.eid
 WHERE re.zip <> he.zip
 """
+
+OFFICE_RETURN_FLOWS_SQL = """
+WITH e AS (SELECT DISTINCT eid, zip FROM employees),
+r AS (SELECT DISTINCT bid, eid, logged_at FROM car_returns),
+h AS (SELECT DISTINCT bid, eid FROM handover)
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', r.logged_at) AS DATE)) AS DATE) AS month,
+  he.zip AS from_zip, re.zip AS to_zip, count(DISTINCT r.bid) AS n_returns
+FROM r JOIN h ON r.bid = h.bid
+JOIN e re ON r.eid = re.eid
+JOIN e he ON h.eid = he.eid
+GROUP BY 1, 2, 3
+"""
