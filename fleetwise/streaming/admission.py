@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetwise.functions.versions import current_bookings
 from fleetwise.operators import admission
 from fleetwise.schema import SCHEMAS
+from fleetwise.session import work_dir
 
 # table -> (replay function, columns of an admitted row)
 REPLAYS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
@@ -35,6 +37,21 @@ REPLAYS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
 }
 
 
+def static_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The static tables with bookings reduced once to their current versions.
+
+    Every rule reads bookings only through their current versions, so this
+    changes no result; it is written once to the work folder when the stream
+    starts, and keeps its partitioning by bid, so no micro-batch reshuffles
+    the whole bookings table.
+    """
+    out = dict(tables)
+    if "bookings" in out:
+        work_dir(out["bookings"].sparkSession)
+        out["bookings"] = current_bookings(out["bookings"]).checkpoint()
+    return out
+
+
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of the per-batch folders under path, optionally only batch ids below ``before``."""
     try:
@@ -61,6 +78,7 @@ def admit_stream(
     present are processed (availableNow); start it again to pick up new files.
     """
     replay, columns = REPLAYS[table]
+    tables = static_tables(tables)
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwise.functions.versions import car_zips, employee_zips
 from fleetwise.operators import revenue
 from fleetwise.schema import SCHEMAS, TOTAL
-from fleetwise.streaming.admission import read_batches
+from fleetwise.streaming.admission import read_batches, static_tables
 
 HIRE_COLUMNS = ["bid", "eid", "fromdate", "todate", "ccnum", "logged_at"]
 
@@ -60,7 +60,8 @@ def revenue_stream(
     both = a.select(
         F.lit("a").alias("kind"), "bid", "plate", *[F.lit(None).cast(SCHEMAS["hires"][c].dataType).alias(c) for c in HIRE_COLUMNS[1:]]
     ).unionByName(h.select(F.lit("h").alias("kind"), F.lit(None).cast("string").alias("plate"), *HIRE_COLUMNS))
-    window_bookings = revenue.window_bookings(tables, lo, hi)
+    tables = static_tables(tables)
+    window_bookings = revenue.window_bookings(tables, lo, hi).checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = {n: read_batches(spark, f"{out}/{n}", before=batch_id) for n in ("bids", "plates", "hire_rows", "deltas")}
