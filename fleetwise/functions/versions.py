@@ -32,6 +32,15 @@ def current_bookings(bookings: DataFrame, columns: list[str] | None = None) -> D
     return latest_version(bookings.where(F.col("bid").isNotNull()), ["bid"])
 
 
+def current_of(tables: dict[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
+    """Current bookings for the rules: the precomputed ``current_bookings`` entry when the
+    caller supplies one (a stream reuses it for every micro-batch), else picked from bookings."""
+    if "current_bookings" in tables:
+        df = tables["current_bookings"]
+        return df if columns is None else df.select(*dict.fromkeys(["bid", *columns, "logged_at"]))
+    return current_bookings(tables["bookings"], columns)
+
+
 def assigned_bids(assigns: DataFrame) -> DataFrame:
     """Distinct bids that have an assignment row."""
     return assigns.select("bid").where(F.col("bid").isNotNull()).distinct()

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from fleetwise.functions.links import flag_linked
 from fleetwise.functions.periods import booking_end
 from fleetwise.functions.sequence import arrival_sequence
-from fleetwise.functions.versions import current_bookings
+from fleetwise.functions.versions import current_of
 from fleetwise.operators.intervals import overlap_pairs
 from fleetwise.session import work_dir
 
@@ -174,7 +174,7 @@ def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = No
     a = _arrivals(
         tables["assigns"].select("bid", "plate", "logged_at"), ["logged_at", "bid", "plate"], prior, offset, ["plate", "bid"]
     )
-    cb = current_bookings(tables["bookings"], ["bid", "sdate", "days", "zip", "brand", "model"]).select(
+    cb = current_of(tables, ["bid", "sdate", "days", "zip", "brand", "model"]).select(
         "bid", "sdate", "days", F.col("zip").alias("b_zip"), F.col("brand").alias("b_brand"), F.col("model").alias("b_model")
     )
     cars = tables["car_details"].select("plate", "brand", "model", "zip").distinct()
@@ -220,7 +220,7 @@ def admit_handovers(tables: dict[str, DataFrame], prior: DataFrame | None = None
     Columns: seq, bid, eid, logged_at, accepted, reason.
     """
     h = _arrivals(tables["handover"].select("bid", "eid", "logged_at"), ["logged_at", "bid", "eid"], prior, offset, ["bid"])
-    cb = current_bookings(tables["bookings"], ["bid", "zip"]).select("bid", F.col("zip").alias("b_zip"))
+    cb = current_of(tables, ["bid", "zip"]).select("bid", F.col("zip").alias("b_zip"))
     emp = tables["employees"].select("eid", F.col("zip").alias("e_zip")).distinct()
     rows = h.join(cb, "bid", "left")
     wrong_zip = (
@@ -259,7 +259,7 @@ def admit_hires(
         tables["hires"].select("bid", "eid", "fromdate", "todate", "ccnum", "logged_at"),
         ["logged_at", "bid", "eid", "fromdate"], prior, offset, ["eid", "bid"],
     )
-    cb = current_bookings(tables["bookings"], ["bid", "sdate", "days"]).select("bid", "sdate", "days")
+    cb = current_of(tables, ["bid", "sdate", "days"]).select("bid", "sdate", "days")
     rows = h.join(cb, "bid", "left")
     rows = flag_linked(rows, ["bid"], tables["assigns"], ["bid"], "bid_known")
     rows = flag_linked(rows, ["eid"], tables["drivers"], ["eid"], "eid_known")

@@ -38,17 +38,18 @@ REPLAYS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
 
 
 def static_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The static tables with bookings reduced once to their current versions.
+    """The static tables plus ``current_bookings``, picked once when the stream starts.
 
-    Every rule reads bookings only through their current versions, so this
-    changes no result; it is written once to the work folder when the stream
-    starts, and keeps its partitioning by bid, so no micro-batch reshuffles
-    the whole bookings table.
+    The rules read bookings through their current versions (and their bids,
+    which are the same set), so this changes no result. The versions are
+    written once to the work folder; micro-batches then join against them
+    instead of picking versions from the raw table again.
     """
     out = dict(tables)
     if "bookings" in out:
         work_dir(out["bookings"].sparkSession)
-        out["bookings"] = current_bookings(out["bookings"]).checkpoint()
+        out["current_bookings"] = current_bookings(out["bookings"]).checkpoint()
+        out["bookings"] = out["current_bookings"]
     return out
 
 
