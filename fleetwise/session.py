@@ -1,8 +1,8 @@
 """Session helpers: local sessions for development and the shared work folder.
 
 Jobs that cut lineage or write result tables use the folder named by the
-session setting ``spark.checkpoint.dir``; on a cluster that must be a shared
-file system, so the library never invents a machine-local folder.
+session setting ``spark.checkpoint.dir``, or a folder in the SQL warehouse where
+that is unset: both are shared between the machines of a cluster.
 """
 
 from __future__ import annotations
@@ -35,11 +35,9 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None, app: str =
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables, from the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/fleetwise-work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
