@@ -42,7 +42,7 @@ def _document_lines(docs: DataFrame, least_words: int, near_words: int) -> DataF
 def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The words of the lines at the given places."""
     wanted = places.groupBy(F.col("place.doc_id").alias("d"), F.col("place.key").alias("k")).agg(F.collect_list("place.line").alias("wanted"))
-    texts = docs.select("doc_id", _document_key().alias("key"), "text").distinct()
+    texts = docs.select("doc_id", _document_key().alias("key"), "text")
     chosen = lambda lines: F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get(lines, i).alias("content")))
     return (
         texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("key") == F.col("k")))
