@@ -149,7 +149,7 @@ def expected_counts(symbols: np.ndarray, model: States) -> np.ndarray:
     starts.
     """
     states = len(model.first)
-    streams = min(2000, len(symbols))
+    streams = max(1, min(2000, len(symbols) // 100))  # long enough to learn from what follows what
     steps = -(-len(symbols) // streams)
     # the last streams are filled up with ends of texts, which are taken off below
     x = np.zeros(streams * steps, np.int64)
