@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.session import work_dir
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -41,10 +43,10 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     neighbour, so a node with very many links costs its number of links, not
     its square. Edges with a null end and from a node to itself are ignored.
     """
+    work_dir(edges.sparkSession)
     edges = (
-        edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), F.col(a).alias("l"), F.col(b).alias("r"))
-        .where("l IS NOT NULL AND r IS NOT NULL AND a < b")
-        .select("a", "b")
+        edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+        .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
         .distinct()
         .checkpoint()
     )

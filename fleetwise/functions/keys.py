@@ -14,13 +14,3 @@ def row_key(name: str) -> Column:
     """The row's key columns as text joined by '|', a null part as empty text."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in KEYS[name]]
     return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
-
-
-def violations(df: DataFrame, name: str, rule: Column | str) -> DataFrame:
-    """Violation rows for every row of df under one rule."""
-    rule = F.lit(rule) if isinstance(rule, str) else rule
-    return df.select(F.lit(name).alias("table_name"), rule.alias("rule"), row_key(name).alias("row_key"))
-
-
-def empty_violations(spark) -> DataFrame:
-    return spark.createDataFrame([], "table_name string, rule string, row_key string")

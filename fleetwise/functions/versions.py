@@ -62,9 +62,5 @@ def employee_zips(employees: DataFrame) -> DataFrame:
 
 
 def model_prices(car_models: DataFrame) -> DataFrame:
-    """Distinct catalogue prices per (brand, model).
-
-    The catalogue is a fixed-size dimension table, so joins against it are
-    broadcast.
-    """
-    return F.broadcast(car_models.select("brand", "model", "deposit", "daily").distinct())
+    """Distinct catalogue prices per (brand, model)."""
+    return car_models.select("brand", "model", "deposit", "daily").distinct()

@@ -36,7 +36,6 @@ from fleetwise.functions.versions import current_of
 from fleetwise.operators.intervals import overlap_pairs
 from fleetwise.session import work_dir
 
-MAX_ROUNDS = 10000
 # A hire may end this many days after the booking's last day.
 END_SLACK_DAYS = 1
 
@@ -47,6 +46,22 @@ def clash_edges(rows: DataFrame, resource: str, start: str, end: str, rule: str)
     return pairs.select(F.col("l_seq").alias("lo"), F.col("r_seq").alias("hi")).distinct()
 
 
+def admitted_on_resource(rows: DataFrame, resource: str, start: str, end: str, rule: str) -> tuple[DataFrame, DataFrame]:
+    """(seqs admitted, seqs that clash with a row admitted before them) when rows share a car or driver.
+
+    Copies of a row share its bid and its clashes, so they never get in once the
+    first was judged: only the first eligible one of each is compared with others.
+    The rest are compared with admitted rows, which never overlap on a resource.
+    """
+    periods = rows.select("seq", resource, start, end)
+    first = rows.where("eligible").groupBy("bid", resource, start, end).agg(F.min("seq").alias("seq")).withColumn("eligible", F.lit(True))
+    first = first.checkpoint()
+    admitted = greedy_admit(first, clash_edges(first, resource, start, end, rule).checkpoint(), "bid").checkpoint()
+    kept = periods.join(admitted, "seq", "left_semi")
+    late = overlap_pairs(periods, resource, "seq", start, end, rule=rule, other=kept).where("r_seq < l_seq")
+    return admitted, late.select(F.col("l_seq").alias("seq")).distinct()
+
+
 def greedy_admit(rows: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Seqs admitted by replaying ``rows`` in seq order.
 
@@ -69,9 +84,8 @@ def greedy_admit(rows: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     state = (
         elig.join(contested_seq, "seq", "left_semi").withColumn("status", F.lit("u")).checkpoint()
     )
-    for _ in range(MAX_ROUNDS):
-        if state.where(F.col("status") == "u").isEmpty():
-            break
+    # every round settles at least the earliest undecided row, so this ends
+    while not state.where(F.col("status") == "u").isEmpty():
         live = state.where(F.col("status") != "r")
         blocked = e.join(live.select(F.col("seq").alias("lo")), "lo", "left_semi").select(F.col("hi").alias("seq"))
         first_live = live.groupBy(key).agg(F.min("seq").alias("_first"))
@@ -101,8 +115,6 @@ def greedy_admit(rows: DataFrame, edges: DataFrame, key: str) -> DataFrame:
             )
             .checkpoint()
         )
-    else:
-        raise RuntimeError("admission did not settle")
     return free.unionByName(state.where(F.col("status") == "a").select("seq"))
 
 
@@ -134,22 +146,17 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def _label(rows: DataFrame, admitted: DataFrame, edges: DataFrame, key: str, before: list[tuple[str, Column]],
+def _label(rows: DataFrame, admitted: DataFrame, clashed: DataFrame, key: str, before: list[tuple[str, Column]],
            clash: str | None, after: list[tuple[str, Column]], key_rule: str, last: list[tuple[str, Column]]) -> DataFrame:
     """Adds accepted and reason to every row.
 
-    Reason order: ``before`` stateless rules, then the resource clash (an
-    admitted row with a smaller seq joined by an edge), then ``after``
+    Reason order: ``before`` stateless rules, then the resource clash (seqs in
+    ``clashed``), then ``after``
     stateless rules, then the key rule (an admitted row with a smaller seq and
     the same key), then ``last`` stateless rules.
     """
     adm = admitted.select("seq", F.lit(True).alias("accepted_"))
-    clashed = (
-        edges.join(admitted.select(F.col("seq").alias("lo")), "lo", "left_semi")
-        .select(F.col("hi").alias("seq"))
-        .distinct()
-        .select("seq", F.lit(True).alias("_clash"))
-    )
+    clashed = clashed.select("seq", F.lit(True).alias("_clash"))
     first_key = rows.join(admitted, "seq", "left_semi").groupBy(key).agg(F.min("seq").alias("_key_first"))
     r = rows.join(adm, "seq", "left").join(clashed, "seq", "left").join(first_key, key, "left")
     checks = list(before)
@@ -205,9 +212,8 @@ def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = No
     eligible = ~F.coalesce(F.col("bad_zip"), F.lit(False)) & F.coalesce(F.col("model_ok"), F.lit(False))
     eligible = eligible & F.col("bid").isNotNull() & F.col("plate").isNotNull() & F.col("bid_known") & F.col("plate_known")
     rows = rows.withColumn("eligible", eligible)
-    edges = clash_edges(rows.where(F.col("sdate").isNotNull()), "plate", "sdate", "edate", "share_day").checkpoint()
-    admitted = greedy_admit(rows.select("seq", "bid", "eligible"), edges, "bid").checkpoint()
-    out = _label(rows, admitted, edges, "bid", [], "car_double_booking", stateless, "primary_key", fk)
+    admitted, clashed = admitted_on_resource(rows, "plate", "sdate", "edate", "share_day")
+    out = _label(rows, admitted, clashed, "bid", [], "car_double_booking", stateless, "primary_key", fk)
     return out.where("_new").select("seq", "bid", "plate", "logged_at", "accepted", "reason")
 
 
@@ -241,8 +247,8 @@ def admit_handovers(tables: dict[str, DataFrame], prior: DataFrame | None = None
     )
     rows = rows.withColumn("eligible", eligible).checkpoint()
     admitted = rows.where("eligible").groupBy("bid").agg(F.min("seq").alias("seq")).select("seq")
-    no_edges = rows.sparkSession.createDataFrame([], "lo bigint, hi bigint")
-    out = _label(rows, admitted, no_edges, "bid", before, None, [], "primary_key", fk)
+    no_clashes = rows.sparkSession.createDataFrame([], "seq bigint")
+    out = _label(rows, admitted, no_clashes, "bid", before, None, [], "primary_key", fk)
     return out.where("_new").select("seq", "bid", "eid", "logged_at", "accepted", "reason")
 
 
@@ -276,9 +282,8 @@ def admit_hires(
         & F.col("bid_known") & F.col("eid_known")
     )
     rows = rows.withColumn("eligible", eligible).checkpoint()
-    edges = clash_edges(rows, "eid", "fromdate", "todate", "touch").checkpoint()
-    admitted = greedy_admit(rows.select("seq", "bid", "eligible"), edges, "bid").checkpoint()
-    out = _label(rows, admitted, edges, "bid", before, "driver_double_booking", after, "primary_key", fk)
+    admitted, clashed = admitted_on_resource(rows, "eid", "fromdate", "todate", "touch")
+    out = _label(rows, admitted, clashed, "bid", before, "driver_double_booking", after, "primary_key", fk)
     return out.where("_new").select("seq", "bid", "eid", "fromdate", "todate", "ccnum", "logged_at", "accepted", "reason")
 
 
@@ -299,9 +304,8 @@ def greedy_admit_keyed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     free = elig.join(contested, "seq", "left_anti")
     ck = k.join(contested, "seq", "left_semi").checkpoint()
     state = contested.withColumn("status", F.lit("u")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        if state.where(F.col("status") == "u").isEmpty():
-            break
+    # every round settles at least the earliest undecided row, so this ends
+    while not state.where(F.col("status") == "u").isEmpty():
         live = ck.join(state.where(F.col("status") != "r").select("seq"), "seq", "left_semi")
         first_live = live.groupBy("key").agg(F.min("seq").alias("_first"))
         heads = (
@@ -332,6 +336,4 @@ def greedy_admit_keyed(rows: DataFrame, keys: DataFrame) -> DataFrame:
             )
             .checkpoint()
         )
-    else:
-        raise RuntimeError("admission did not settle")
     return free.unionByName(state.where(F.col("status") == "a").select("seq"))

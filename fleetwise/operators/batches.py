@@ -29,13 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.functions.links import flag_linked
-from fleetwise.functions.periods import booking_end
+from fleetwise.functions.periods import booking_end, utc_date
 from fleetwise.functions.sequence import arrival_sequence
 from fleetwise.functions.versions import current_bookings
-from fleetwise.operators.admission import END_SLACK_DAYS, clash_edges
+from fleetwise.operators.admission import END_SLACK_DAYS
+from fleetwise.operators.intervals import overlap_pairs
 from fleetwise.session import work_dir
 
-MAX_ROUNDS = 10000
 
 
 def _reasons(checks: list[tuple[str, Column]]) -> Column:
@@ -44,7 +44,7 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
 
 def _batch_rows(tables: dict[str, DataFrame], name: str, order: list[str]) -> DataFrame:
     rows = tables[name].where(F.col("logged_at").isNotNull()).distinct()
-    return arrival_sequence(rows, order).withColumn("day", F.to_date("logged_at"))
+    return arrival_sequence(rows, order).withColumn("day", utc_date("logged_at"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -105,17 +105,18 @@ def admit_batch(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> Da
     ])).checkpoint()
 
     # clashes on a car or a driver, within a day or against an earlier day
-    def day_edges(rows: DataFrame, edges: DataFrame, rule: str) -> DataFrame:
-        days = rows.select("seq", "day")
-        return (
-            edges.join(days.withColumnRenamed("seq", "lo").withColumnRenamed("day", "lo_day"), "lo")
-            .join(days.withColumnRenamed("seq", "hi").withColumnRenamed("day", "hi_day"), "hi")
-            .select(F.col("hi_day").alias("day"), F.col("lo_day").alias("other"), F.lit(rule).alias("rule"))
-            .distinct()
-        )
-
-    car = day_edges(a, clash_edges(a.where(F.col("sdate").isNotNull()), "plate", "sdate", "edate", "share_day"), "car_double_booking")
-    drv = day_edges(r, clash_edges(r, "eid", "fromdate", "todate", "touch"), "driver_double_booking")
+    def day_edges(rows: DataFrame, resource: str, start: str, end: str, overlap: str, rule: str) -> DataFrame:
+        """Pairs of a day and an earlier or equal one with clashing rows; rows alike in all of this are compared once."""
+        spans = rows.groupBy(resource, start, end, "day").agg(F.count(F.lit(1)).alias("_n"))
+        spans = spans.withColumn("_span", F.struct("day", start, end))
+        pairs = overlap_pairs(spans.drop("_n"), resource, "_span", start, end, rule=overlap)
+        between = pairs.select(F.greatest("l_day", "r_day").alias("day"), F.least("l_day", "r_day").alias("other"))
+        known = F.col(resource).isNotNull() & (F.col(start) <= F.col(end))
+        within = spans.where((F.col("_n") > 1) & known).select("day", F.col("day").alias("other"))
+        return between.unionByName(within).distinct().withColumn("rule", F.lit(rule))
+
+    car = day_edges(a, "plate", "sdate", "edate", "share_day", "car_double_booking")
+    drv = day_edges(r, "eid", "fromdate", "todate", "touch", "driver_double_booking")
 
     # a key held twice: per table, the (bid, day) pairs of bids seen on several rows
     def key_days(rows: DataFrame, table: str) -> DataFrame:
@@ -160,9 +161,8 @@ def admit_batch(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> Da
         "day", F.when(F.col("_failed"), F.lit("r")).otherwise(F.lit("u")).alias("status")
     ).checkpoint()
 
-    for _ in range(MAX_ROUNDS):
-        if state.where(F.col("status") == "u").isEmpty():
-            break
+    # every round settles at least the earliest undecided row, so this ends
+    while not state.where(F.col("status") == "u").isEmpty():
         st = state.select(F.col("day").alias("other"), F.col("status").alias("o"))
         c = conf.join(st, "other")
         c_bad = c.where(F.col("o") == "a").select("day")
@@ -192,8 +192,6 @@ def admit_batch(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> Da
             )
             .checkpoint()
         )
-    else:
-        raise RuntimeError("batch admission did not settle")
 
     # every reason found for a rejected day: its own failures and clashes or missing links to stored days
     st = state.select(F.col("day").alias("other"), F.col("status").alias("o"))

@@ -6,10 +6,9 @@ That is neither ``rank()`` nor ``dense_rank()``; it is a running count over a
 RANGE frame, which keeps whole tie groups together. Cutting at rank <= n thus
 drops a tie group that straddles n instead of splitting it.
 
-Per-group ranks are windows over per-office model totals. Ranks and
-positions over all offices run as one window while the office count is
-within a checked bound, and as distributed sorts beyond it, since the number
-of offices grows with the data.
+Per-group ranks are windows over per-office model totals. Ranks and positions
+over all offices are distributed sorts, since the number of offices grows with
+the data.
 """
 
 from __future__ import annotations
@@ -21,41 +20,23 @@ from fleetwise.functions.sequence import arrival_sequence, running_count_desc
 from fleetwise.session import work_dir
 
 
-# Up to this many rows, a ranking over all rows runs as one window in one task.
-ONE_TASK_ROWS = 1_000_000
-
-
-def fits_one_task(df: DataFrame, limit: int = ONE_TASK_ROWS) -> bool:
-    """True when df has at most ``limit`` rows (counts at most limit + 1 of them)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def max_rank(
-    df: DataFrame, value: str, partition: list[str] | None = None, name: str = "rank", one_task: bool | None = None
-) -> DataFrame:
+def max_rank(df: DataFrame, value: str, partition: list[str] | None = None, name: str = "rank") -> DataFrame:
     """Adds the last-place tie rank of ``value`` (descending) within ``partition``.
 
     Within groups it is a running count over a RANGE frame. Over the whole
-    DataFrame the same window runs in one task when the row count is within
-    ONE_TASK_ROWS (checked unless ``one_task`` is given); beyond that the rank
-    comes from per-value counts with a distributed running sum, joined back
-    on the value (null-safe).
+    DataFrame it comes from per-value counts with a distributed running sum,
+    joined back on the value (null-safe), so no task holds all rows.
     """
     if partition:
         w = Window.partitionBy(*partition).orderBy(F.desc(value)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(name, F.count(F.lit(1)).over(w).cast("int"))
-    if one_task is None:
-        one_task = fits_one_task(df)
-    if one_task:
-        w = Window.orderBy(F.desc(value)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.count(F.lit(1)).over(w).cast("int"))
     ranks = running_count_desc(df, value, "_rank").withColumnRenamed(value, "_value")
     joined = df.join(ranks, df[value].eqNullSafe(ranks["_value"]))
     return joined.select(*df.columns, F.col("_rank").cast("int").alias(name))
 
 
 def _materialized(df: DataFrame) -> DataFrame:
-    """The totals written once to the work folder, so the size check and the ranking read them, not their plan."""
+    """The totals written once to the work folder, so the ranking reads them, not their plan."""
     work_dir(df.sparkSession)
     return df.checkpoint()
 
@@ -65,14 +46,9 @@ def location_leaderboard(revenue: DataFrame) -> DataFrame:
 
     Order: revenue descending, then lname ascending in binary order, then zip.
     """
-    revenue = _materialized(revenue)
-    one_task = fits_one_task(revenue)
-    ranked = max_rank(revenue, "revenue", one_task=one_task)
+    ranked = max_rank(_materialized(revenue), "revenue")
     order = [F.col("revenue").desc_nulls_last(), F.col("lname").asc_nulls_first(), F.col("zip").asc_nulls_first()]
-    if one_task:
-        numbered = ranked.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    else:
-        numbered = arrival_sequence(ranked, order, "position")
+    numbered = arrival_sequence(ranked, order, "position")
     return numbered.select("zip", "lname", "revenue", "rank", F.col("position").cast("int").alias("position"))
 
 

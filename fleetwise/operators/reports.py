@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwise.functions.periods import active_on, as_date, booking_end, hire_days, overlapping
+from fleetwise.functions.periods import active_on, as_date, booking_end, hire_days, overlapping, utc_date
 from fleetwise.functions.versions import (
     assigned_bids,
     car_pools,
@@ -28,12 +28,6 @@ from fleetwise.operators.revenue import offices, priced_bookings
 from fleetwise.schema import KEYS, MONEY, TOTAL
 
 
-def utc_date(ts: str | Column) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
-
-
 def _zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0).cast(TOTAL)).cast(TOTAL)
 

@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwise.functions.components import connected_components
 from fleetwise.functions.periods import booking_end
 from fleetwise.functions.versions import car_zips, current_bookings, employee_zips
-from fleetwise.operators.components import connected_components
 from fleetwise.operators.intervals import overlap_pairs
 
 # A hire may end this many days after the booking's last day.
@@ -41,6 +41,25 @@ def assignment_periods(tables: dict[str, DataFrame]) -> DataFrame:
     return a.join(booking_periods(tables).select("bid", "sdate", "edate"), "bid")
 
 
+def conflicting_bids(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Links (bid, other_bid) that join all bids whose periods overlap on one key, without listing pairs.
+
+    In order of their start, a period that begins after all earlier ones of the key
+    have ended starts a new run; every other one overlaps a period of its run. Each
+    bid is linked with the smallest of its run. A period that ends before it starts
+    only overlaps periods that hold both its days; these pairs are added.
+    """
+    known = df.where(F.col(key).isNotNull() & F.col(start).isNotNull() & F.col(end).isNotNull()).select("bid", key, start, end).distinct()
+    forward = known.where(F.col(start) <= F.col(end))
+    order = Window.partitionBy(key).orderBy(start, end, "bid")
+    latest = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = forward.withColumn("_new", F.coalesce(F.col(start) > latest, F.lit(False)).cast("long"))
+    runs = runs.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    linked = runs.withColumn("_first", F.min("bid").over(Window.partitionBy(key, "_run"))).select(F.col("_first").alias("bid"), F.col("bid").alias("other_bid"))
+    reversed_ = overlap_pairs(known.where(F.col(start) > F.col(end)), key, "bid", start, end, rule="touch", other=forward)
+    return linked.unionByName(reversed_.select(F.col("l_bid").alias("bid"), F.col("r_bid").alias("other_bid"))).where("bid <> other_bid").distinct()
+
+
 def driver_double_booking(tables: dict[str, DataFrame]) -> DataFrame:
     """Pairs of hires of one driver whose days overlap: (eid, bid, other_bid)."""
     hires = tables["hires"].select("bid", "eid", "fromdate", "todate").distinct()
@@ -95,8 +114,8 @@ def audit_business_rules(tables: dict[str, DataFrame]) -> DataFrame:
     def rows(df: DataFrame, table: str, rule: str, col: str = "bid") -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(col).cast("string").alias("row_key"))
 
-    d = driver_double_booking(tables)
-    c = car_double_booking(tables)
+    d = conflicting_bids(tables["hires"], "eid", "fromdate", "todate")
+    c = conflicting_bids(assignment_periods(tables).where("sdate <= edate"), "plate", "sdate", "edate")
     parts = [
         rows(d, "hires", "driver_double_booking"),
         rows(d, "hires", "driver_double_booking", "other_bid"),
@@ -111,7 +130,7 @@ def audit_business_rules(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _groups(edges: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    comp = connected_components(edges)
+    comp = connected_components(edges, "bid", "other_bid")
     sized = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     out = members.join(comp.withColumnRenamed("node", "bid"), "bid").join(sized, "component")
     return out.select("bid", key, F.col("component").alias("group_id"), "group_size")
@@ -119,13 +138,13 @@ def _groups(edges: DataFrame, members: DataFrame, key: str) -> DataFrame:
 
 def hire_conflict_groups(tables: dict[str, DataFrame]) -> DataFrame:
     """Hires clustered by driver double-bookings: (bid, eid, group_id, group_size)."""
-    pairs = driver_double_booking(tables).select(F.col("bid").alias("src"), F.col("other_bid").alias("dst"))
+    pairs = conflicting_bids(tables["hires"], "eid", "fromdate", "todate")
     members = tables["hires"].select("bid", "eid").distinct()
     return _groups(pairs, members, "eid")
 
 
 def car_conflict_groups(tables: dict[str, DataFrame]) -> DataFrame:
     """Assignments clustered by car double-bookings: (bid, plate, group_id, group_size)."""
-    pairs = car_double_booking(tables).select(F.col("bid").alias("src"), F.col("other_bid").alias("dst"))
+    pairs = conflicting_bids(assignment_periods(tables).where("sdate <= edate"), "plate", "sdate", "edate")
     members = tables["assigns"].select("bid", "plate").distinct()
     return _groups(pairs, members, "plate")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwise.functions.periods import utc_date
 from fleetwise.operators import batches
 from fleetwise.session import new_output_dir
 from fleetwise.sources.tables import load_tables
@@ -24,6 +25,6 @@ def admit_batch(spark: SparkSession, root: str, out: str | None = None) -> DataF
     days = spark.read.parquet(f"{out}/days")
     stored = days.where(F.col("accepted")).select("day")
     for name in ("assigns", "handover", "hires"):
-        rows = tables[name].where(F.col("logged_at").isNotNull()).distinct().withColumn("day", F.to_date("logged_at"))
+        rows = tables[name].where(F.col("logged_at").isNotNull()).distinct().withColumn("day", utc_date("logged_at"))
         rows.join(stored, "day", "left_semi").write.mode("overwrite").partitionBy("day").parquet(f"{out}/{name}")
     return days

@@ -1,16 +1,20 @@
 """Jobs applying logged admin calls: onboarding staff and cars, settling returns.
 
-Each job writes the rows it adds and one decision per call (accepted, or the
-reason it was rejected) under a fresh folder, and returns the added rows.
+Each job appends the rows it adds to the tables they belong to, in the folder
+``into``; where none is given, the stored tables are first copied to a fresh
+folder. It also writes one decision per call (accepted, or the reason it was
+rejected) to ``out``, and returns the added rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwise.operators import onboarding
+from fleetwise.schema import SCHEMAS
 from fleetwise.session import new_output_dir
-from fleetwise.sources.tables import load_tables
+from fleetwise.sources.tables import append_table, load_tables, read_table, table_path
 
 
 def _save(spark: SparkSession, added: DataFrame, decisions: DataFrame, out: str) -> DataFrame:
@@ -19,27 +23,36 @@ def _save(spark: SparkSession, added: DataFrame, decisions: DataFrame, out: str)
     return spark.read.parquet(f"{out}/added")
 
 
-def onboard_staff(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def _append(spark: SparkSession, root: str, out: str, into: str | None, rows: dict[str, DataFrame]) -> None:
+    """Append rows with each table's own columns to that table."""
+    for name, new in rows.items():
+        if into is None:
+            read_table(spark, root, name).write.parquet(table_path(f"{out}/tables", name))
+        append_table(new.select(*SCHEMAS[name].fieldNames()), table_path(into or f"{out}/tables", name))
+
+
+def onboard_staff(spark: SparkSession, root: str, out: str | None = None, into: str | None = None) -> DataFrame:
     tables = load_tables(spark, root, ["admin_calls", "employees", "drivers", "locations"])
     out = out or new_output_dir(spark, "onboard_staff")
     added = _save(spark, *onboarding.onboard_staff(tables), out)
-    added.select("eid", "ename", "ephone", "zip").write.mode("overwrite").parquet(f"{out}/new_employees")
-    added.where("pdvl IS NOT NULL").select("eid", "pdvl").write.mode("overwrite").parquet(f"{out}/new_drivers")
+    _append(spark, root, out, into, {"employees": added, "drivers": added.where("pdvl IS NOT NULL")})
     return added
 
 
-def onboard_fleet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def onboard_fleet(spark: SparkSession, root: str, out: str | None = None, into: str | None = None) -> DataFrame:
     tables = load_tables(spark, root, ["admin_calls", "car_models", "car_details", "locations"])
     out = out or new_output_dir(spark, "onboard_fleet")
     added = _save(spark, *onboarding.onboard_fleet(tables), out)
-    added.select("brand", "model", "capacity", "deposit", "daily").distinct().write.mode("overwrite").parquet(f"{out}/new_models")
-    added.where("plate IS NOT NULL").select("plate", "color", "pyear", "brand", "model", "zip").write.mode("overwrite").parquet(
-        f"{out}/new_cars"
-    )
+    models = added.dropDuplicates(["brand", "model"])
+    _append(spark, root, out, into, {"car_models": models, "car_details": added.where("plate IS NOT NULL")})
     return added
 
 
-def settle_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def settle_returns(spark: SparkSession, root: str, out: str | None = None, into: str | None = None) -> DataFrame:
+    """Returns are logged at the time of the call that recorded them."""
     tables = load_tables(spark, root, ["admin_calls", "bookings", "car_models", "handover", "car_returns", "employees"])
     out = out or new_output_dir(spark, "settle_returns")
-    return _save(spark, *onboarding.settle_returns(tables), out)
+    added = _save(spark, *onboarding.settle_returns(tables), out)
+    called = tables["admin_calls"].groupBy("call_id").agg(F.min("called_at").alias("logged_at"))
+    _append(spark, root, out, into, {"car_returns": added.join(called, "call_id")})
+    return added

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fleetwise.functions.versions import assigned_bids, car_zips, current_bookings, employee_zips
 from fleetwise.operators.revenue import BOOKING_COLUMNS, HIRE_RATE, PER_CAR
 from fleetwise.plans import revenue as revenue_jobs
-from fleetwise.sources.tables import load_tables
+from fleetwise.sources.tables import load_tables, register_views
 
 TABLES = ["locations", "bookings", "assigns", "car_models", "hires", "employees", "car_details"]
 
@@ -77,7 +77,8 @@ SELECT lname, revenue, rank FROM ranked WHERE n IS NULL OR rank <= n
 
 
 def register_rental_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Register the derived views and the two SQL functions in the session."""
+    """Register the tables under their own names, the derived views and the two SQL functions."""
+    register_views(tables)
     views = {
         "fw_current_bookings": current_bookings(tables["bookings"], BOOKING_COLUMNS),
         "fw_assigned_bids": assigned_bids(tables["assigns"]),

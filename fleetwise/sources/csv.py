@@ -13,14 +13,13 @@ or silently nulling them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
-# Read-side stand-in for a quoted empty field, so it is told apart from an
-# unquoted empty field (a null); it is turned back into "" right after the scan.
-EMPTY_MARK = "\ue000"
 
 _COMMON = {
     "header": "true",
@@ -43,15 +42,24 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a CSV folder with every field as a string."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    opts = dict(_COMMON, multiLine="true", emptyValue=EMPTY_MARK)
-    return _unmark(spark.read.options(**opts).schema(schema).csv(path), schema)
+    mark = _empty_mark()
+    opts = dict(_COMMON, multiLine="true", emptyValue=mark)
+    return _unmark(spark.read.options(**opts).schema(schema).csv(path), schema, mark)
+
+
+def _empty_mark() -> str:
+    """What a quoted empty field reads as until it is turned back into "".
+
+    It tells such a field from an unquoted one, a null. Made anew for each read, so no stored value equals it.
+    """
+    return uuid.uuid4().hex
 
 
-def _unmark(df: DataFrame, schema: T.StructType) -> DataFrame:
+def _unmark(df: DataFrame, schema: T.StructType, mark: str) -> DataFrame:
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType) and f.name in schema.fieldNames():
-            cols.append(F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name))
+            cols.append(F.when(F.col(f.name) == mark, F.lit("")).otherwise(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
@@ -65,8 +73,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, work: s
     corrupt-record column, which a count of either result would otherwise be.
     """
     with_bad = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    opts = dict(_COMMON, multiLine="true", emptyValue=EMPTY_MARK, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
-    raw = _unmark(spark.read.options(**opts).schema(with_bad).csv(path), schema)
+    mark = _empty_mark()
+    opts = dict(_COMMON, multiLine="true", emptyValue=mark, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT)
+    raw = _unmark(spark.read.options(**opts).schema(with_bad).csv(path), schema, mark)
     raw.write.mode("overwrite").parquet(work)
     parsed = spark.read.parquet(work)
     good = parsed.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])

@@ -68,3 +68,13 @@ def test_reconcile_counts_copies(spark, data_dir):
     stored = models.read(root, "assigns")
     assert sum(r["copies"] for r in rows if r["side"] == "left_only") == len(stored) - len(admitted)
     assert not [r for r in rows if r["side"] == "right_only"]
+
+
+def test_copies_of_a_row_are_not_compared_with_each_other(spark):
+    # made-up assignments for the test: one delivered 2,000 times, and a later clash with it
+    rows = [(i, 1 if i else 2, "P", dt.date(2025, 2, 1), dt.date(2025, 2, 3), i != 0) for i in range(2001)]
+    rows.append((3000, 3, "P", dt.date(2025, 2, 3), dt.date(2025, 2, 4), True))
+    df = spark.createDataFrame(rows, "seq long, bid long, plate string, sdate date, edate date, eligible boolean")
+    admitted, late = ops.admitted_on_resource(df, "plate", "sdate", "edate", "share_day")
+    assert [r["seq"] for r in admitted.collect()] == [1]
+    assert {r["seq"] for r in late.collect()} == {*range(2, 2001), 3000}

@@ -18,3 +18,13 @@ def test_matches_day_by_day_model(spark, data_dir, folder, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "assigns")).select("day").distinct()
     rejected = days.where(~F.col("accepted")).select("day")
     assert stored.join(rejected, "day", "left_semi").isEmpty()
+
+
+def test_days_are_utc_in_any_session_time_zone(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Singapore")
+    try:
+        got = sorted(tuple(r) for r in batches.admit_batch(spark, root, out=str(tmp_path)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == sorted(models.admit_batch(root))

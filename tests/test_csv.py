@@ -10,6 +10,7 @@ from fleetwise.sources import csv
 ROWS = [
     ("a@x", dt.date(1990, 1, 1), 'line1\nline2, "q"', 81234567, " Zoë ", ""),
     ("b@x", None, None, None, "", None),
+    ("d@x", None, "\ue000", None, "\ue000", "\ue000"),
     ("  c@x ", dt.date(2000, 2, 29), '""', 99999999, "名前", "x,y"),
 ]
 

@@ -9,6 +9,7 @@ import pytest
 from fleetwise.operators import onboarding
 from fleetwise.plans import onboarding as jobs
 from fleetwise.schema import SCHEMAS
+from fleetwise.sources.tables import read_table, table_path
 from tests import models
 
 
@@ -56,3 +57,25 @@ def test_settlement_rounds_half_away_from_zero(spark):
                 employees=[(7, "x", None, 10)])
     got = sorted(tuple(r) for r in onboarding.settle_returns(t)[0].collect())
     assert got == [(1, 1, 7, "card", decimal.Decimal("50.0000")), (2, 2, 7, None, decimal.Decimal("-3.0000"))]
+
+
+def test_accepted_rows_are_appended_to_the_named_tables(spark, data_dir, tmp_path):
+    root, into = os.path.join(data_dir, "sf0.001"), str(tmp_path / "tables")
+    for name in ("employees", "drivers", "car_models", "car_details", "car_returns"):
+        read_table(spark, root, name).write.parquet(table_path(into, name))
+    staff = jobs.onboard_staff(spark, root, out=str(tmp_path / "s"), into=into)
+    cars = jobs.onboard_fleet(spark, root, out=str(tmp_path / "f"), into=into)
+    returns = jobs.settle_returns(spark, root, out=str(tmp_path / "r"), into=into)
+    added = {
+        "employees": staff.count(),
+        "drivers": staff.where("pdvl IS NOT NULL").count(),
+        "car_models": cars.select("brand", "model").distinct().count(),
+        "car_details": cars.where("plate IS NOT NULL").count(),
+        "car_returns": returns.count(),
+    }
+    for name, new in added.items():
+        old = read_table(spark, root, name)
+        now = read_table(spark, into, name)
+        assert now.count() == old.count() + new and new > 0
+        assert old.exceptAll(now).isEmpty()
+    assert read_table(spark, into, "car_returns").where("logged_at IS NULL").isEmpty()

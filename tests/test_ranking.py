@@ -1,26 +1,20 @@
 """Last-place tie ranks and leaderboard positions against a brute-force count."""
 
-import pytest
-
 from fleetwise.operators import ranking
 
 
-@pytest.mark.parametrize("one_task", [True, False])
-def test_tie_rank_counts_rows_at_least_as_high(spark, one_task):
+def test_tie_rank_counts_rows_at_least_as_high(spark):
     # made-up office totals for the test, with ties, a null and many equal values
     values = [9, 9, 5, None, 0, 0, 0, 7, 5, -1, 0]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "zip long, revenue long")
-    got = {r["zip"]: r["rank"] for r in ranking.max_rank(df, "revenue", one_task=one_task).collect()}
+    got = {r["zip"]: r["rank"] for r in ranking.max_rank(df, "revenue").collect()}
     known = [v for v in values if v is not None]
     exp = {i: (len(values) if v is None else sum(1 for w in known if w >= v)) for i, v in enumerate(values)}
     assert got == exp
 
 
-@pytest.mark.parametrize("limit", [ranking.ONE_TASK_ROWS, 2])
-def test_leaderboard_positions_follow_revenue_then_name(spark, limit, monkeypatch):
-    # made-up office totals for the test; a limit of 2 rows forces the distributed path
-    monkeypatch.setattr(ranking, "ONE_TASK_ROWS", limit)
-    monkeypatch.setattr(ranking.fits_one_task, "__defaults__", (limit,))
+def test_leaderboard_positions_follow_revenue_then_name(spark):
+    # made-up office totals for the test
     rows = [(1, "b", 5), (2, "a", 5), (3, "C", 9), (4, "c", 1), (5, "a", 5)]
     df = spark.createDataFrame(rows, "zip long, lname string, revenue long")
     got = [(r["position"], r["zip"], r["rank"]) for r in ranking.location_leaderboard(df).orderBy("position").collect()]

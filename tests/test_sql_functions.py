@@ -13,6 +13,7 @@ def test_null_bound_gives_zero_and_null_n_keeps_all(spark, data_dir):
     tables = load_tables(spark, root, TABLES)
     register_rental_sql(spark, tables)
     assert spark.sql("SELECT compute_revenue(NULL, DATE '2025-03-31') AS r").first()["r"] == 0
+    assert spark.sql("SELECT count(*) AS n FROM bookings JOIN assigns USING (bid)").first()["n"] > 0
     n_offices = tables["locations"].select("zip").distinct().count()
     assert spark.sql("SELECT * FROM top_n_location(NULL, DATE '2025-01-01', DATE '2025-03-31')").count() == n_offices
 
