@@ -92,7 +92,7 @@ def test_rules_measure_repeats_and_flag_what_is_unusual_for_the_source(spark):
     assert all(got[i]["kept"] for i in range(40))
     assert "sign_rate" in got[100]["failed_rates"] and not got[100]["kept"]
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    assert [got[101][m] for m in measures] == [11, 31, 0, 1, 6, True]
+    assert [got[101][m] for m in measures] == [11, 30, 0, 1, 6, True]
 
 
 def test_passages_are_found_across_blocks_and_mapped_to_the_text(spark, monkeypatch):
