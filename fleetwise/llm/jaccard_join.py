@@ -30,7 +30,7 @@ from fleetwise.llm.store import stored
 from fleetwise.llm.words import shingle_set
 
 #: Shingles that one task counts or compares at a time.
-TASK_SHINGLES = 4_000_000
+TASK_SHINGLES = 2_000_000
 #: The most common shingles, known to every task and never gathered by a key of their own before links are sought.
 COMMON_SHINGLES = 50_000
 #: Places by which a prefix can be lengthened.
@@ -47,7 +47,7 @@ def _needed(size, percent: int):
 
 
 def _document_classes(docs: DataFrame, words: int) -> DataFrame:
-    """Per document the size and the class of its set; further rows count the shingles common in a batch."""
+    """Per document the size and the class of its set; further rows count the shingles common among some documents."""
     columns = ["doc_id", "n_shingles", "class", "shingle", "times"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -55,9 +55,11 @@ def _document_classes(docs: DataFrame, words: int) -> DataFrame:
             sets = [shingle_set(t, words) for t in batch["text"]]
             rows = {"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "class": [_class_key(s) for s in sets]}
             yield pd.DataFrame(rows).reindex(columns=columns)
-            values, counts = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            often = counts >= max(8, len(sets) // 200)
-            yield pd.DataFrame({"shingle": values[often].view(np.int64), "times": counts[often]}).reindex(columns=columns)
+            for at in range(0, len(sets), 2000):
+                some = sets[at : at + 2000]
+                values, counts = np.unique(np.concatenate(some), return_counts=True)
+                often = counts >= max(8, len(some) // 200)
+                yield pd.DataFrame({"shingle": values[often].view(np.int64), "times": counts[often]}).reindex(columns=columns)
 
     return docs.select("doc_id", "text").mapInPandas(
         run, "doc_id long, n_shingles long, class binary, shingle long, times long"
@@ -213,7 +215,7 @@ def _links(docs: DataFrame, classes: DataFrame, prefixes: DataFrame, words: int,
     first = classes.where("class IS NOT NULL AND doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("all"))
     total = blocks.agg(F.sum("all")).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_SHINGLES))
+    buckets = max(spark.sparkContext.defaultParallelism, -(-total // TASK_SHINGLES))
     block = F.pmod(F.xxhash64("class"), "blocks")
     placed = (
         members.join(blocks, "family")
@@ -254,7 +256,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     classes = stored(_document_classes(docs, words), "document_classes")
     common = _common_shingles(classes)
     total = classes.agg(F.sum("n_shingles")).first()[0] or 0
-    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_SHINGLES))
+    # a document gives a row for each range, so their number follows the shingles, not the shuffle partitions
+    ranges = max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_SHINGLES))
     prefixes = stored(_prefixes(_shared_shingles(docs, words, common, ranges), percent), "rare_shingles")
     links = stored(_links(docs, classes, prefixes, words, percent), "document_links")
     groups = connected_components(links, "a", "b").select(F.col("node").alias("class"), F.col("component").alias("root"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 _SPACE = re.compile(r"[ \t-\r]+")
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 750_000
 _encoders: dict[str, WordEncoder] = {}
 
 

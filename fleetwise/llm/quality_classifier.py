@@ -26,7 +26,7 @@ _UPPER = bytes(range(65, 91))
 _SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _LETTERS = bytes(LOWER[c] if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 #: Words whose feature numbers a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 50_000
 
 
 class _Numbers(dict):
