@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.functions.components import connected_components
-from fleetwise.llm.store import stored
+from fleetwise.llm.store import blocks, stored
 from fleetwise.llm.words import shingle_set
 
 #: Shingles that one task counts or compares at a time.
@@ -51,15 +51,13 @@ def _document_classes(docs: DataFrame, words: int) -> DataFrame:
     columns = ["doc_id", "n_shingles", "class", "shingle", "times"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in blocks(batches, 2000):
             sets = [shingle_set(t, words) for t in batch["text"]]
             rows = {"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "class": [_class_key(s) for s in sets]}
             yield pd.DataFrame(rows).reindex(columns=columns)
-            for at in range(0, len(sets), 2000):
-                some = sets[at : at + 2000]
-                values, counts = np.unique(np.concatenate(some), return_counts=True)
-                often = counts >= max(8, len(some) // 200)
-                yield pd.DataFrame({"shingle": values[often].view(np.int64), "times": counts[often]}).reindex(columns=columns)
+            values, counts = np.unique(np.concatenate(sets), return_counts=True)
+            often = counts >= max(8, len(sets) // 200)
+            yield pd.DataFrame({"shingle": values[often].view(np.int64), "times": counts[often]}).reindex(columns=columns)
 
     return docs.select("doc_id", "text").mapInPandas(
         run, "doc_id long, n_shingles long, class binary, shingle long, times long"
@@ -84,7 +82,7 @@ def _shared_shingles(docs: DataFrame, words: int, common: np.ndarray, ranges: in
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         values, places = known.value
         cuts = np.array([i * 2**64 // ranges for i in range(1, ranges)], np.uint64)
-        for batch in batches:
+        for batch in blocks(batches, 2000):
             out, done = [], set()
             for text in batch["text"]:
                 shingles = shingle_set(text, words)

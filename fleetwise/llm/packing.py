@@ -13,14 +13,19 @@ import heapq
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwise.llm.store import blocks
+
 _SPACE = re.compile(r"[ \t-\r]+")
 #: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 750_000
+#: Documents whose tokens a task holds at a time, and new words that it encodes at a time.
+BLOCK_DOCUMENTS, BLOCK_WORDS = 500, 5_000
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -35,15 +40,14 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for at in range(0, len(texts), 500):
-            split = [t.split() if t.isascii() else _SPACE.split(t) for t in texts[at : at + 500]]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.known = {"": b""}
-            new = list(set().union(*split).difference(self.known))
+        split = [t.split() if t.isascii() else _SPACE.split(t) for t in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""}
+        for new in batched(set().union(*split).difference(self.known), BLOCK_WORDS):
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[word] = array("I", found.ids).tobytes()
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+        for words in split:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 def _encoder(path: str) -> WordEncoder:
@@ -66,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer)
-        for batch in batches:
+        for batch in blocks(batches, BLOCK_DOCUMENTS):
             out = []
             for doc_id, ids in zip(batch["doc_id"].astype("Int64"), encoder.encode(batch["text"].fillna("").tolist())):
                 ids += end
