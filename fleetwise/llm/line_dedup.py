@@ -75,11 +75,19 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         F.array(F.struct(F.xxhash64("total", n).alias("variant"), F.lit(0).alias("out"))),
         F.transform("codes", lambda c, i: F.struct(F.xxhash64(F.col("total") - c, n - 1).alias("variant"), (i + 1).alias("out"))),
     )
-    variants = (
-        lines.select("place", codes.alias("codes"))
-        .withColumn("total", total)
-        .select("place", F.explode(keys).alias("v"))
-        .select("place", "v.variant", "v.out")
+    keyed = lines.select("place", codes.alias("codes")).withColumn("total", total).select("place", keys.alias("keys"))
+    # most keys belong to a single line and lead nowhere, so only the others are moved along with their places;
+    # no array is empty, and explode would compute each one again, several times over, to filter those out
+    several = (
+        keyed.select(F.explode_outer(F.array_distinct("keys.variant")).alias("variant"))
+        .groupBy("variant")
+        .agg(F.count("*").alias("lines"))
+        .where("lines > 1")
+        .select("variant")
+    )
+    variants = stored(
+        keyed.select("place", F.explode_outer("keys").alias("v")).select("place", "v.variant", "v.out").join(several, "variant"),
+        "shared_variants",
     )
     # lines that leave out the same word's place differ in that word; a whole line is what others add a word to
     same = variants.groupBy("variant", "out").agg(F.min("place").alias("same"))
