@@ -27,13 +27,6 @@ def _rules(checks: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(F.coalesce(bad, F.lit(False)), F.lit(name)) for name, bad in checks]))
 
 
-def _split(df: DataFrame, columns: list[str], checks: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    judged = df.withColumn("rules", _rules(checks))
-    valid = judged.where(F.size("rules") == 0).select(*columns)
-    quarantined = judged.where(F.size("rules") > 0).select(*columns, "rules")
-    return valid, quarantined
-
-
 def _not_null(columns: list[str]) -> list[tuple[str, Column]]:
     return [(f"not_null:{c}", F.col(c).isNull()) for c in columns]
 
@@ -61,28 +54,20 @@ def judge_bookings(tables: dict[str, DataFrame]) -> DataFrame:
     return df.select(*SCHEMAS["bookings"].fieldNames(), _rules(checks).alias("rules"))
 
 
-def ingest_bookings(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """(valid current bookings, quarantined current bookings with rules)."""
-    judged = judge_bookings(tables)
-    columns = SCHEMAS["bookings"].fieldNames()
-    return judged.where(F.size("rules") == 0).select(*columns), judged.where(F.size("rules") > 0)
-
-
-def ingest_renters(tables: dict[str, DataFrame], as_of=AS_OF) -> tuple[DataFrame, DataFrame]:
-    """(valid unambiguous renters, quarantined renter rows with rules)."""
-    columns = [f.name for f in SCHEMAS["renters"].fields]
+def judge_renters(tables: dict[str, DataFrame], as_of=AS_OF) -> DataFrame:
+    """Distinct renter rows with ``rules``; an email held by different rows is ambiguous."""
     df = _repeated_key(tables["renters"].distinct(), ["email"], "_ambiguous")
     checks = _not_null(["email", "dob", "address", "fsname", "lsname"]) + [
         ("ambiguous_email", F.col("email").isNotNull() & F.col("_ambiguous")),
         ("check:dob_before_as_of", F.col("dob") >= as_date(as_of)),
         ("check:phone_range", ~F.col("phone").between(PHONE_MIN, PHONE_MAX)),
     ]
-    return _split(df, columns, checks)
+    return df.select(*SCHEMAS["renters"].fieldNames(), _rules(checks).alias("rules"))
 
 
-def ingest_models(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """(valid catalogue models, rejected model rows with rules)."""
-    columns = [f.name for f in SCHEMAS["car_models"].fields]
+def judge_models(tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct catalogue rows with ``rules``."""
+    columns = SCHEMAS["car_models"].fieldNames()
     df = _repeated_key(tables["car_models"].distinct(), ["brand", "model"], "_repeated")
     checks = _not_null(columns) + [
         ("primary_key", F.col("_repeated")),
@@ -90,18 +75,16 @@ def ingest_models(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
         ("check:deposit_positive", F.col("deposit") <= 0),
         ("check:daily_positive", F.col("daily") <= 0),
     ]
-    return _split(df, columns, checks)
+    return df.select(*columns, _rules(checks).alias("rules"))
 
 
-def ingest_fleet(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(valid models, rejected models, valid cars with prices, rejected cars).
+def judge_cars(tables: dict[str, DataFrame], models: DataFrame) -> DataFrame:
+    """Distinct cars with the capacity and prices of their valid model, and ``rules``.
 
     A car is valid when its plate is held by one distinct row, its columns
     are filled (pyear may be null), pyear is after 1900, its office exists
-    and its model is a valid model.
+    and its model is one of ``models``, the valid ones.
     """
-    models, bad_models = ingest_models(tables)
-    columns = [f.name for f in SCHEMAS["car_details"].fields]
     df = _repeated_key(tables["car_details"].distinct(), ["plate"], "_repeated")
     df = flag_linked(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
     df = df.join(models.withColumn("_model_ok", F.lit(True)), ["brand", "model"], "left")
@@ -111,15 +94,11 @@ def ingest_fleet(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, Da
         ("foreign_key:zip", F.col("zip").isNotNull() & ~F.col("_zip_ok")),
         ("invalid_model", F.col("brand").isNotNull() & F.col("model").isNotNull() & F.col("_model_ok").isNull()),
     ]
-    judged = df.withColumn("rules", _rules(checks))
-    cars = judged.where(F.size("rules") == 0).select(*columns, "capacity", "deposit", "daily")
-    bad_cars = judged.where(F.size("rules") > 0).select(*columns, "rules")
-    return models, bad_models, cars, bad_cars
+    return df.select(*SCHEMAS["car_details"].fieldNames(), "capacity", "deposit", "daily", _rules(checks).alias("rules"))
 
 
-def ingest_staff(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(valid employees with licence, rejected employees, valid drivers, rejected drivers)."""
-    columns = [f.name for f in SCHEMAS["employees"].fields]
+def judge_employees(tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct employee rows with ``rules``."""
     df = _repeated_key(tables["employees"].distinct(), ["eid"], "_repeated")
     df = flag_linked(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
     checks = _not_null(["eid", "ename", "zip"]) + [
@@ -127,25 +106,18 @@ def ingest_staff(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, Da
         ("check:ephone_range", ~F.col("ephone").between(PHONE_MIN, PHONE_MAX)),
         ("foreign_key:zip", F.col("zip").isNotNull() & ~F.col("_zip_ok")),
     ]
-    employees, bad_employees = _split(df, columns, checks)
+    return df.select(*SCHEMAS["employees"].fieldNames(), _rules(checks).alias("rules"))
+
+
+def judge_drivers(tables: dict[str, DataFrame], employees: DataFrame) -> DataFrame:
+    """Distinct driver rows with ``rules``; employees are the valid ones."""
     drivers = tables["drivers"].distinct()
     d = _repeated_key(drivers.where(F.col("pdvl").isNotNull()), ["pdvl"], "_shared").unionByName(
         drivers.where(F.col("pdvl").isNull()).withColumn("_shared", F.lit(False))
     )
     d = d.join(employees.select("eid").withColumn("_emp_ok", F.lit(True)), "eid", "left")
-    d_checks = _not_null(["eid", "pdvl"]) + [
+    checks = _not_null(["eid", "pdvl"]) + [
         ("unique:pdvl", F.col("_shared")),
         ("invalid_employee", F.col("eid").isNotNull() & F.col("_emp_ok").isNull()),
     ]
-    valid_drivers, bad_drivers = _split(d, ["eid", "pdvl"], d_checks)
-    staff = employees.join(valid_drivers, "eid", "left").select(*columns, "pdvl")
-    return staff, bad_employees, valid_drivers, bad_drivers
-
-
-def merge_latest(target: DataFrame, updates: DataFrame, key: list[str], order: str = "logged_at") -> DataFrame:
-    """Upsert: per key, the row with the greatest ``order`` among target and updates.
-
-    Idempotent and order-independent: merging the same rows again, or batches
-    in another order, gives the same table.
-    """
-    return latest_version(target.unionByName(updates), key, order)
+    return d.select("eid", "pdvl", _rules(checks).alias("rules"))

@@ -1,13 +1,14 @@
 """Ingest, merge and CSV jobs.
 
-Each ingest job reads raw tables with their declared schemas, writes the
-valid rows and the rejected rows (with every rule they break) as tables under
-a fresh folder, and returns the valid rows read back. Reruns on the same input
-write the same tables.
+Each ingest job reads raw tables with their declared schemas and writes every
+row once, with the rules it breaks, partitioned by whether it is valid. It
+returns the valid rows read back. Reruns on the same input write the same tables.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,61 +16,53 @@ from fleetwise.operators import ingest
 from fleetwise.schema import SCHEMAS
 from fleetwise.session import new_output_dir
 from fleetwise.sources import csv
+from fleetwise.sources.bookings import merge_bookings
 from fleetwise.sources.tables import load_tables, read_table
 
 
-def _save(spark: SparkSession, parts: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-    return {name: spark.read.parquet(f"{out}/{name}") for name in parts}
+def _save_judged(judged: DataFrame, path: str) -> DataFrame:
+    """Write judged rows to the partitions valid=true and valid=false of a table; return the valid ones."""
+    marked = judged.withColumn("valid", F.size("rules") == 0)
+    marked.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return judged.sparkSession.read.schema(marked.schema).parquet(path).where("valid").drop("rules", "valid")
 
 
 def ingest_bookings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     tables = load_tables(spark, root, ["bookings", "renters", "locations", "car_models"])
-    valid, quarantined = ingest.ingest_bookings(tables)
     out = out or new_output_dir(spark, "ingest_bookings")
-    return _save(spark, {"bookings": valid, "quarantine": quarantined}, out)["bookings"]
+    return _save_judged(ingest.judge_bookings(tables), f"{out}/bookings")
 
 
 def ingest_renters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    valid, quarantined = ingest.ingest_renters(load_tables(spark, root, ["renters"]))
     out = out or new_output_dir(spark, "ingest_renters")
-    return _save(spark, {"renters": valid, "quarantine": quarantined}, out)["renters"]
+    return _save_judged(ingest.judge_renters(load_tables(spark, root, ["renters"])), f"{out}/renters")
 
 
 def ingest_fleet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    models, bad_models, cars, bad_cars = ingest.ingest_fleet(load_tables(spark, root, ["car_models", "car_details", "locations"]))
+    tables = load_tables(spark, root, ["car_models", "car_details", "locations"])
     out = out or new_output_dir(spark, "ingest_fleet")
-    parts = {"car_models": models, "rejected_models": bad_models, "cars": cars, "rejected_cars": bad_cars}
-    return _save(spark, parts, out)["cars"]
+    models = _save_judged(ingest.judge_models(tables), f"{out}/car_models")
+    return _save_judged(ingest.judge_cars(tables, models), f"{out}/cars")
 
 
 def ingest_staff(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    staff, bad_employees, drivers, bad_drivers = ingest.ingest_staff(load_tables(spark, root, ["employees", "drivers", "locations"]))
+    """Valid employees, each with the licence of their valid driver row, if any."""
+    tables = load_tables(spark, root, ["employees", "drivers", "locations"])
     out = out or new_output_dir(spark, "ingest_staff")
-    parts = {"staff": staff, "rejected_employees": bad_employees, "drivers": drivers, "rejected_drivers": bad_drivers}
-    saved = _save(spark, parts, out)
-    saved["staff"].drop("pdvl").write.mode("overwrite").parquet(f"{out}/employees")
-    return saved["staff"]
+    employees = _save_judged(ingest.judge_employees(tables), f"{out}/employees")
+    drivers = _save_judged(ingest.judge_drivers(tables, employees), f"{out}/drivers")
+    return employees.join(drivers, "eid", "left")
 
 
 def merge_booking_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge all bookings into an empty target, one batch per year of logged_at.
+    """Merge the bookings table into the one under ``out``, which a first run creates.
 
-    Each merge writes a new version of the target and reads it back, so a
-    batch never overwrites the table it reads.
+    Only the partitions that hold merged bids are rewritten; merging the same
+    rows again, or batches in another order, gives the same table.
     """
-    bookings = read_table(spark, root, "bookings")
     out = out or new_output_dir(spark, "merge_booking_updates")
-    target = spark.createDataFrame([], SCHEMAS["bookings"])
-    year = F.year("logged_at")
-    years = [r[0] for r in bookings.select(year.alias("y")).distinct().orderBy(F.col("y").asc_nulls_last()).collect()]
-    for i, y in enumerate(years):
-        batch = bookings.where(year.isNull() if y is None else year == y)
-        merged = ingest.merge_latest(target, batch, ["bid"])
-        merged.write.mode("overwrite").parquet(f"{out}/v{i}")
-        target = spark.read.schema(SCHEMAS["bookings"]).parquet(f"{out}/v{i}")
-    return target
+    merge_bookings(read_table(spark, root, "bookings"), f"{out}/bookings", f"{out}/staging/{uuid.uuid4().hex}")
+    return spark.read.schema(SCHEMAS["bookings"]).parquet(f"{out}/bookings").select(*SCHEMAS["bookings"].fieldNames())
 
 
 def export_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

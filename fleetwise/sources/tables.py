@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwise.schema import SCHEMAS
@@ -23,6 +24,16 @@ def load_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
     return {n: read_table(spark, root, n) for n in names}
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at path, or None if it is missing or has no files yet; other faults are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table folder."""
     df.write.mode("append").parquet(path)

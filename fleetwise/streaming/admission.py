@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +27,7 @@ from fleetwise.functions.versions import current_bookings
 from fleetwise.operators import admission
 from fleetwise.schema import SCHEMAS
 from fleetwise.session import work_dir
+from fleetwise.sources.tables import read_if_written
 
 # table -> (replay function, columns of an admitted row)
 REPLAYS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
@@ -55,11 +55,8 @@ def static_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """Rows of the per-batch folders under path, optionally only batch ids below ``before``."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
+    df = read_if_written(spark, path)
+    if df is not None and before is not None:
         df = df.where(F.col("batch_id") < before)
     return df
 

@@ -28,13 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwise.operators import ingest
 from fleetwise.schema import SCHEMAS
-from fleetwise.streaming.admission import read_batches
-
-BIDS_PER_PARTITION = 100_000
-
-
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+from fleetwise.sources.bookings import BIDS_PER_PARTITION, merge_bookings, overwrite_partitions
+from fleetwise.sources.tables import read_if_written
 
 
 def ingest_bookings_stream(
@@ -48,23 +43,10 @@ def ingest_bookings_stream(
 ) -> StreamingQuery:
     """Start ingesting booking files under ``source``; tables holds renters, locations and car_models."""
     stream = spark.readStream.schema(SCHEMAS["bookings"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    columns = SCHEMAS["bookings"].fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("part", F.floor(F.col("bid") / F.lit(bids_per_partition)))
-        touched = batch.select("part").distinct()
-        current = read_batches(spark, f"{out}/current")
-        if current is None:
-            old = spark.createDataFrame([], SCHEMAS["bookings"]).withColumn("part", F.lit(None).cast("long"))
-        else:
-            old = current.join(touched, current["part"].eqNullSafe(touched["part"]), "left_semi")
-        staging = f"{out}/staging/batch_id={batch_id}"
-        merged = ingest.merge_latest(old.select(*columns, "part"), batch.select(*columns, "part"), ["bid"])
-        merged.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        _overwrite_partitions(staged, f"{out}/current")
-        judged = ingest.judge_bookings(dict(tables, bookings=staged.drop("part")))
-        _overwrite_partitions(judged.withColumn("part", F.floor(F.col("bid") / F.lit(bids_per_partition))), f"{out}/judged")
+        merged = merge_bookings(batch, f"{out}/current", f"{out}/staging/batch_id={batch_id}", bids_per_partition)
+        overwrite_partitions(ingest.judge_bookings(dict(tables, bookings=merged)), f"{out}/judged", bids_per_partition)
 
     return (
         stream.writeStream.foreachBatch(handle)
@@ -75,7 +57,7 @@ def ingest_bookings_stream(
 
 
 def _judged(spark: SparkSession, out: str) -> DataFrame:
-    df = read_batches(spark, f"{out}/judged")
+    df = read_if_written(spark, f"{out}/judged")
     if df is None:
         raise FileNotFoundError(f"no bookings ingested under {out}")
     return df

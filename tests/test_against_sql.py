@@ -12,7 +12,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ["fleetwise.plans.revenue", "fleetwise.plans.audits", "fleetwise.plans.reports", "fleetwise.plans.ingest", "fleetwise.plans.allocation", "fleetwise.plans.cascade", "fleetwise.plans.sql_functions", "fleetwise.plans.demand"]
+MODULES = ["fleetwise.plans.revenue", "fleetwise.plans.audits", "fleetwise.plans.reports", "fleetwise.plans.ingest", "fleetwise.plans.allocation", "fleetwise.plans.cascade", "fleetwise.plans.sql_functions", "fleetwise.plans.demand", "fleetwise.plans.ledger"]
 
 
 def _cases():
