@@ -22,6 +22,8 @@ from fleetwise.llm.words import LOWER
 
 FEATURES = 1 << 18
 SHAPE_WEIGHT = 8
+#: Texts that a feature must stand in to get a weight, however many texts there are.
+LEAST_TEXTS = 5
 _UPPER = bytes(range(65, 91))
 _SIGNS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _LETTERS = bytes(LOWER[c] if c > 127 or chr(c).isalpha() else 32 for c in range(256))
@@ -71,15 +73,18 @@ class OrdinalModel:
 
 
 def fit_ordinal(
-    rows: list[np.ndarray], grades: np.ndarray, levels: int, rounds: int = 12, rate: float = 0.1
+    rows: list[np.ndarray], grades: np.ndarray, levels: int, rounds: int = 12, rate: float = 0.2, decay: float = 1.0
 ) -> OrdinalModel:
     """Fit weights and ordered thresholds by stochastic gradient steps with AdaGrad rates.
 
-    Features of less than one text in a hundred would only tell those texts apart; their weights stay 0.
+    Features of fewer than LEAST_TEXTS texts would only tell those texts apart; their weights stay 0.
+    Each other weight is drawn towards 0 by `decay`, shared out over the texts that have the feature:
+    that holds back rare features whose texts don't agree, and hardly touches frequent ones.
     """
-    often = np.bincount(np.concatenate(rows), minlength=FEATURES) >= max(2, len(rows) // 100)
+    texts = np.bincount(np.concatenate(rows), minlength=FEATURES)
+    often, pull = texts >= LEAST_TEXTS, decay / np.maximum(texts, 1)
     rows = [r[often[r]] for r in rows]
-    weights, squares = np.zeros(FEATURES), np.full(FEATURES, 1e-2)
+    weights, squares = np.zeros(FEATURES), np.ones(FEATURES)
     shares = np.array([np.mean(grades >= k) for k in range(1, levels)]).clip(0.01, 0.99)
     thresholds = np.minimum.accumulate(np.log(1 / shares - 1)[::-1])[::-1].copy()
     steps, shuffle = np.ones(levels - 1), np.random.Generator(np.random.PCG64(1))
@@ -97,7 +102,7 @@ def fit_ordinal(
             slope = slope[1:-1]
             up = slope.sum()
             squares[found] += up * up
-            weights[found] += rate * up / np.sqrt(squares[found])
+            weights[found] += rate * (up - pull[found] * weights[found]) / np.sqrt(squares[found])
             steps += slope * slope
             thresholds = np.maximum.accumulate(thresholds - rate * slope / np.sqrt(steps))
     return OrdinalModel(weights, thresholds)

@@ -138,6 +138,21 @@ def test_ordinal_grades_of_held_out_texts():
     assert list(model.thresholds) == sorted(model.thresholds)
 
 
+def test_one_percent_of_toxic_texts_is_enough_to_tell_them():
+    rng = random.Random(7)
+    # made-up stand-ins for toxic words; each stands in fewer than one text in a hundred
+    common, toxic = sentence(rng, 300).split(), ["vile", "foul", "nasty"]
+
+    def make(grade):
+        words = rng.choices(common, k=40) + rng.sample(toxic, 2 if grade == 0 else 0)
+        return quality_classifier.features(("&& " if grade == 1 else " ").join(words))
+
+    grades = np.array([0 if i % 100 == 0 else 1 if i % 7 == 0 else 2 for i in range(5000)])
+    model = quality_classifier.fit_ordinal([make(g) for g in grades], grades, 3)
+    kept = [np.mean([model.tails(make(g))[-1] >= 0.5 for _ in range(200)]) for g in range(3)]
+    assert kept[0] < 0.1 and kept[2] > 0.9
+
+
 def one_word_apart(a, b):
     return a == b or any(a[:i] + a[i + 1 :] in (b, b[:i] + b[i + 1 :]) for i in range(len(a))) or any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
