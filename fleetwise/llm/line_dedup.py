@@ -67,7 +67,7 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1")
     lines = stored(_texts_at(docs, halves.join(shared, "half").select("place").distinct()), "lines_with_equal_halves")
 
-    # a key is a sum over words, so leaving out a word takes no pass over the line; order is checked below
+    # a first key is a sum over words, so leaving out a word takes no pass over the line
     codes = F.transform("words", lambda w: F.shiftright(F.xxhash64(w), 24))
     total = F.aggregate("codes", F.lit(0).cast("long"), lambda s, c: s + c)
     n = F.size("codes")
@@ -85,8 +85,17 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         .where("lines > 1")
         .select("variant")
     )
+    likely = keyed.select("place", F.explode_outer("keys").alias("v")).select("place", "v.variant", "v.out").join(several, "variant")
+    # reordered lines have equal sums, so the keys that are left are made anew from the words in sequence
+    rest = lambda out: F.when(out == 0, F.xxhash64("words")).otherwise(
+        F.xxhash64(F.slice("words", F.lit(1), out - 1), F.slice("words", out + 1, F.size("words")))
+    )
     variants = stored(
-        keyed.select("place", F.explode_outer("keys").alias("v")).select("place", "v.variant", "v.out").join(several, "variant"),
+        likely.groupBy("place")
+        .agg(F.collect_list("out").alias("outs"))
+        .join(lines, "place")
+        .select("place", F.explode(F.transform("outs", lambda out: F.struct(rest(out).alias("variant"), out.alias("out")))).alias("v"))
+        .select("place", "v.variant", "v.out"),
         "shared_variants",
     )
     # lines that leave out the same word's place differ in that word; a whole line is what others add a word to

@@ -181,6 +181,12 @@ def test_lines_go_if_an_earlier_one_is_within_one_word(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == expected
 
 
+def test_a_reordered_line_does_not_hide_a_later_neighbour(spark):
+    lines = ["a b c d e f g i h Z", "a b c d e f g h i X", "a b c d e f g h i Y"]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["n_dropped"] for r in got.collect()} == {0: 0, 1: 0, 2: 1}
+
+
 def test_forward_recursion_equals_the_sum_over_all_state_paths():
     model = hmm.starting_states(np.full(5, 0.2), 3)
     texts = [np.array(t, np.uint16) for t in ([1, 4, 2, 0], [0], [3, 3, 0])]
