@@ -10,7 +10,6 @@ tokenising is a join with a table whose size depends on the sequence length only
 from __future__ import annotations
 
 import heapq
-import re
 from array import array
 from collections.abc import Iterator
 from itertools import batched
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 from fleetwise.llm.store import blocks
 
-_SPACE = re.compile(r"[ \t-\r]+")
 #: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 750_000
 #: Documents whose tokens a task holds at a time, and new words that it encodes at a time.
@@ -36,15 +34,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.split() if t.isascii() else _SPACE.split(t) for t in texts]
+        # unlike that of str, the split of bytes keeps the separators 0x1C to 0x1F, which have tokens
+        split = [t.encode().split() for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
+            self.known = {}
         for new in batched(set().union(*split).difference(self.known), BLOCK_WORDS):
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
                 self.known[word] = array("I", found.ids).tobytes()
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))

@@ -223,6 +223,7 @@ def test_packed_pieces_give_back_every_text(spark, odd_rows):
     from tokenizers import Tokenizer
 
     rows = [(i, r[1]) for i, r in enumerate(odd_rows)] + [(100 + i, "word " * i) for i in range(50)]
+    rows += [(200, "a\x1cb \x1d c\x1e\x1f\x0bd"), (201, "é\x1c\xa0e")]
     pieces = packing.token_pieces(spark.createDataFrame(rows, "doc_id long, text string"), VOCABULARY, length=128)
     placed = packing.pack(pieces, length=128).collect()
     tokenizer = Tokenizer.from_file(VOCABULARY)
