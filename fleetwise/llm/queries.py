@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm import decontamination, hmm, jaccard_join, language_id, line_dedup, packing, personal_data, quality_classifier, quality_rules
+from fleetwise.llm import decontamination, fill_in_middle, hmm, jaccard_join, language_id, line_dedup, main_text, packing, personal_data, quality_classifier, quality_rules
 from fleetwise.llm.store import corpus_table, stored
 
 
@@ -89,3 +89,22 @@ def private_spans(spark: SparkSession, root: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one."""
     return line_dedup.drop_repeated_lines(corpus_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def middle_last(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text rebuilt from that."""
+    written = fill_in_middle.rearrange_texts(corpus_table(spark, root, "documents"))
+    return written.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.col("written_sha256").alias("output_sha256"),
+        fill_in_middle.restored_sha256("written", "form").alias("restored_sha256"),
+    )
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(corpus_table(spark, root, "pages"))
