@@ -156,11 +156,16 @@ def proof_digest(steps: Column) -> Column:
 
 
 def _ranked(rows: DataFrame, order: list[str | Column]) -> DataFrame:
-    """rows with lo and hi, their rank in their tree and the next, and size, the tree's number of rows."""
-    numbered = arrival_sequence(rows, ["tree", *order])
+    """rows with lo and hi, their rank in their tree and the next, and size, the tree's number of rows.
+
+    Each tree's first number and size reach its rows by blocks of numbers, so that a tree
+    with most of the rows is spread over many tasks.
+    """
+    numbered = arrival_sequence(rows, ["tree", *order]).withColumn("block", F.expr(f"seq DIV {SPAN}"))
     trees = numbered.groupBy("tree").agg(F.min("seq").alias("first"), F.count("*").alias("size"))
+    blocks = trees.withColumn("block", F.explode(F.expr(f"sequence(first DIV {SPAN}, (first + size - 1) DIV {SPAN})")))
     lo = F.col("seq") - F.col("first")
-    return numbered.join(trees, "tree").withColumns({"lo": lo, "hi": lo + 1}).drop("seq", "first")
+    return numbered.join(blocks, ["tree", "block"]).withColumns({"lo": lo, "hi": lo + 1}).drop("seq", "first", "block")
 
 
 def prove_rows(rows: DataFrame, tree: str, order: list[str], digest: str) -> DataFrame:
