@@ -8,17 +8,14 @@ computed here in rounds (Blelloch, Fineman and Shun, SPAA 2012) rather than
 row by row:
 
 - stateless rules (links, model, office, row checks) decide most rows at once;
-- the rows that can still be admitted and that clash with no other such row
-  (no overlapping period on the same resource, no second row with the same
-  key) are admitted directly;
-- the remaining contested rows go through rounds: a row is admitted once all
-  its earlier neighbours are rejected, and rejected as soon as an earlier
-  neighbour is admitted. The state is checkpointed every round.
-
-Clashes on the resource (a car or a driver) come from the bucketed range join
-of :mod:`fleetwise.operators.intervals`, so a busy resource is spread over
-its calendar. Clashes on the key (a bid admitted twice) are found with a
-grouped minimum, never by pairing a key's rows.
+- every row that is left holds places: its key, and blocks of days on its car or
+  driver (see :func:`fleetwise.operators.intervals.day_blocks`). Rows clash
+  when they share a place, so the earliest row that a row clashes with is a
+  minimum over its places, and clashing rows are never paired;
+- rows that clash with no other are admitted directly, and the rest go through
+  rounds: a row is admitted once no undecided or admitted row before it shares
+  a place with it, and rejected once an admitted one does. The state is
+  checkpointed every round.
 
 Reasons are labelled last, first failing rule wins, in the order the rules
 are tested on insert.
@@ -33,17 +30,19 @@ from fleetwise.functions.links import flag_linked
 from fleetwise.functions.periods import booking_end
 from fleetwise.functions.sequence import arrival_sequence
 from fleetwise.functions.versions import current_of
-from fleetwise.operators.intervals import overlap_pairs
+from fleetwise.operators.intervals import day_blocks, overlap_pairs, top_level
 from fleetwise.session import work_dir
 
 # A hire may end this many days after the booking's last day.
 END_SLACK_DAYS = 1
 
 
-def clash_edges(rows: DataFrame, resource: str, start: str, end: str, rule: str) -> DataFrame:
-    """(lo, hi) seq pairs, lo < hi, of rows on one resource whose periods overlap."""
-    pairs = overlap_pairs(rows.select("seq", resource, start, end), resource, "seq", start, end, rule=rule)
-    return pairs.select(F.col("l_seq").alias("lo"), F.col("r_seq").alias("hi")).distinct()
+def _period_places(rows: DataFrame, resource: str, start: str, end: str) -> DataFrame:
+    """The places of rows that share a car or driver and a key: (seq, kind, name, at, whole)."""
+    blocks = rows.where(F.col(start) <= F.col(end))
+    blocks = blocks.select("seq", F.col(resource).cast("string").alias("name"), F.inline(day_blocks(start, end, top_level(blocks, start, end))))
+    keys = rows.select("seq", F.lit(-1).alias("kind"), F.lit("").alias("name"), F.col("bid").alias("at"), F.lit(True).alias("whole"))
+    return keys.unionByName(blocks.withColumnRenamed("level", "kind"))
 
 
 def admitted_on_resource(rows: DataFrame, resource: str, start: str, end: str, rule: str) -> tuple[DataFrame, DataFrame]:
@@ -53,69 +52,46 @@ def admitted_on_resource(rows: DataFrame, resource: str, start: str, end: str, r
     first was judged: only the first eligible one of each is compared with others.
     The rest are compared with admitted rows, which never overlap on a resource.
     """
+    work_dir(rows.sparkSession)
     periods = rows.select("seq", resource, start, end)
-    first = rows.where("eligible").groupBy("bid", resource, start, end).agg(F.min("seq").alias("seq")).withColumn("eligible", F.lit(True))
-    first = first.checkpoint()
-    admitted = greedy_admit(first, clash_edges(first, resource, start, end, rule).checkpoint(), "bid").checkpoint()
+    first = rows.where("eligible").groupBy("bid", resource, start, end).agg(F.min("seq").alias("seq")).checkpoint()
+    admitted = admit_by_places(_period_places(first, resource, start, end), ["kind", "name", "at"]).checkpoint()
     kept = periods.join(admitted, "seq", "left_semi")
     late = overlap_pairs(periods, resource, "seq", start, end, rule=rule, other=kept).where("r_seq < l_seq")
     return admitted, late.select(F.col("l_seq").alias("seq")).distinct()
 
 
-def greedy_admit(rows: DataFrame, edges: DataFrame, key: str) -> DataFrame:
-    """Seqs admitted by replaying ``rows`` in seq order.
+def admit_by_places(places: DataFrame, place: list[str]) -> DataFrame:
+    """Seqs admitted by replaying rows in seq order when rows clash through places.
 
-    rows: seq, key, eligible. A row is admitted when it is eligible, no
-    admitted row with a smaller seq shares its key, and no admitted row with a
-    smaller seq is joined to it by an edge.
+    places: seq, the columns named by ``place``, and whole; every row has a place that it
+    holds whole. Two rows clash if they share a place that one of them holds whole. A row
+    is admitted if it clashes with no admitted row of a smaller seq.
     """
-    spark = rows.sparkSession
-    work_dir(spark)
-    elig = rows.where(F.col("eligible")).select("seq", key)
-    e = (
-        edges.join(elig.select(F.col("seq").alias("lo")), "lo", "left_semi")
-        .join(elig.select(F.col("seq").alias("hi")), "hi", "left_semi")
-        .checkpoint()
-    )
-    shared = elig.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
-    touched = e.select(F.col("lo").alias("seq")).unionByName(e.select(F.col("hi").alias("seq"))).distinct()
-    contested_seq = elig.join(shared, key, "left_semi").select("seq").unionByName(touched).distinct()
-    free = elig.join(contested_seq, "seq", "left_anti").select("seq")
-    state = (
-        elig.join(contested_seq, "seq", "left_semi").withColumn("status", F.lit("u")).checkpoint()
-    )
-    # every round settles at least the earliest undecided row, so this ends
-    while not state.where(F.col("status") == "u").isEmpty():
-        live = state.where(F.col("status") != "r")
-        blocked = e.join(live.select(F.col("seq").alias("lo")), "lo", "left_semi").select(F.col("hi").alias("seq"))
-        first_live = live.groupBy(key).agg(F.min("seq").alias("_first"))
-        admit = (
-            state.where(F.col("status") == "u")
-            .join(blocked, "seq", "left_anti")
-            .join(first_live, key)
-            .where(F.col("seq") == F.col("_first"))
-            .select("seq", F.lit(True).alias("_admit"))
-        )
-        state = state.join(admit, "seq", "left").select(
-            "seq", key, F.when(F.col("_admit"), F.lit("a")).otherwise(F.col("status")).alias("status")
-        )
-        admitted = state.where(F.col("status") == "a")
-        hit_edge = e.join(admitted.select(F.col("seq").alias("lo")), "lo", "left_semi").select(F.col("hi").alias("seq"))
-        first_admitted = admitted.groupBy(key).agg(F.min("seq").alias("_first"))
-        hit_key = (
-            state.join(first_admitted, key).where(F.col("seq") > F.col("_first")).select("seq")
+    work_dir(places.sparkSession)
+
+    def nearest(live: DataFrame, asking: DataFrame, picks: dict[str, tuple]) -> DataFrame:
+        """For each asking row, the picked seqs of the rows that it clashes with, itself included."""
+        seqs = {name: (pick, F.when(which, F.col("seq"))) for name, (pick, which) in picks.items()}
+        held = live.groupBy(*place).agg(
+            *[pick(seq).alias(f"any_{name}") for name, (pick, seq) in seqs.items()],
+            *[pick(F.when(F.col("whole"), seq)).alias(f"whole_{name}") for name, (pick, seq) in seqs.items()],
         )
-        reject = hit_edge.unionByName(hit_key).distinct().select("seq", F.lit(True).alias("_reject"))
-        state = (
-            state.join(reject, "seq", "left")
-            .select(
-                "seq",
-                key,
-                F.when((F.col("status") == "u") & F.col("_reject"), F.lit("r")).otherwise(F.col("status")).alias("status"),
-            )
-            .checkpoint()
-        )
-    return free.unionByName(state.where(F.col("status") == "a").select("seq"))
+        best = [pick(F.when(F.col("whole"), F.col(f"any_{name}")).otherwise(F.col(f"whole_{name}"))).alias(name) for name, (pick, _) in picks.items()]
+        return asking.select("seq", *place, "whole").join(held, place).groupBy("seq").agg(*best)
+
+    places = places.checkpoint()
+    every = F.lit(True)
+    reach = nearest(places, places, {"first": (F.min, every), "last": (F.max, every)}).checkpoint()
+    free = reach.where("first = seq AND last = seq").select("seq")
+    live = places.join(reach.where("first < seq OR last > seq").select("seq"), "seq", "left_semi").withColumn("admitted", F.lit(False)).checkpoint()
+    # every round settles at least the earliest undecided row, so this ends
+    while not (undecided := live.where("NOT admitted")).isEmpty():
+        met = nearest(live, undecided, {"first": (F.min, every), "barrier": (F.min, F.col("admitted"))})
+        verdict = met.select("seq", F.when(F.col("barrier") < F.col("seq"), "out").when(F.col("first") == F.col("seq"), "in").alias("verdict"))
+        live = live.join(verdict, "seq", "left").where("verdict IS NULL OR verdict = 'in'")
+        live = live.select("seq", *place, "whole", (F.col("admitted") | F.col("verdict").isNotNull()).alias("admitted")).checkpoint()
+    return free.unionByName(live.select("seq").distinct())
 
 
 def _arrivals(new: DataFrame, order: list[str], prior: DataFrame | None, offset: int, links: list[str]) -> DataFrame:
@@ -285,55 +261,3 @@ def admit_hires(
     admitted, clashed = admitted_on_resource(rows, "eid", "fromdate", "todate", "touch")
     out = _label(rows, admitted, clashed, "bid", before, "driver_double_booking", after, "primary_key", fk)
     return out.where("_new").select("seq", "bid", "eid", "fromdate", "todate", "ccnum", "logged_at", "accepted", "reason")
-
-
-def greedy_admit_keyed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Seqs admitted by replaying ``rows`` in seq order when rows clash through shared keys.
-
-    rows: seq, eligible. keys: seq, key (any number of keys per row). A row is
-    admitted when it is eligible and no admitted row with a smaller seq holds
-    one of its keys. Clashes are found with per-key minimums, so a key held by
-    many rows is never expanded into pairs.
-    """
-    spark = rows.sparkSession
-    work_dir(spark)
-    elig = rows.where(F.col("eligible")).select("seq")
-    k = keys.join(elig, "seq", "left_semi").select("seq", "key").distinct()
-    shared = k.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("key")
-    contested = k.join(shared, "key", "left_semi").select("seq").distinct()
-    free = elig.join(contested, "seq", "left_anti")
-    ck = k.join(contested, "seq", "left_semi").checkpoint()
-    state = contested.withColumn("status", F.lit("u")).checkpoint()
-    # every round settles at least the earliest undecided row, so this ends
-    while not state.where(F.col("status") == "u").isEmpty():
-        live = ck.join(state.where(F.col("status") != "r").select("seq"), "seq", "left_semi")
-        first_live = live.groupBy("key").agg(F.min("seq").alias("_first"))
-        heads = (
-            ck.join(first_live, "key")
-            .groupBy("seq")
-            .agg(F.min((F.col("_first") == F.col("seq")).cast("int")).alias("_head"))
-            .where(F.col("_head") == 1)
-            .select("seq", F.lit(True).alias("_admit"))
-        )
-        state = state.join(heads, "seq", "left").select(
-            "seq",
-            F.when((F.col("status") == "u") & F.col("_admit"), F.lit("a")).otherwise(F.col("status")).alias("status"),
-        )
-        first_admitted = (
-            ck.join(state.where(F.col("status") == "a").select("seq"), "seq", "left_semi")
-            .groupBy("key")
-            .agg(F.min("seq").alias("_first"))
-        )
-        reject = (
-            ck.join(first_admitted, "key").where(F.col("seq") > F.col("_first")).select("seq").distinct()
-            .select("seq", F.lit(True).alias("_reject"))
-        )
-        state = (
-            state.join(reject, "seq", "left")
-            .select(
-                "seq",
-                F.when((F.col("status") == "u") & F.col("_reject"), F.lit("r")).otherwise(F.col("status")).alias("status"),
-            )
-            .checkpoint()
-        )
-    return free.unionByName(state.where(F.col("status") == "a").select("seq"))

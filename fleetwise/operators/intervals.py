@@ -80,3 +80,42 @@ def day_coverage(df: DataFrame, start: str, end: str, keys: list[str], day: str
     """Distinct (keys, day) for every day covered by a row's start .. end."""
     known = df.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
     return known.select(*keys, F.explode(F.sequence(F.col(start), F.col(end))).alias(day)).distinct()
+
+
+def day_blocks(start: str, end: str, top: int) -> Column:
+    """The blocks of 1, 4, 16, .. 4**top days that tell which periods overlap: array of (level, at, whole).
+
+    A period holds the largest blocks that lie inside it whole, and in part every block that
+    reaches over one of its ends. Two periods share a day exactly if they share a block that
+    one of them holds whole. A period of any length has a few blocks for each level.
+    """
+    first, last = (F.datediff(c, F.lit(EPOCH)) for c in (start, end))
+    none = F.array().cast("array<bigint>")
+
+    def inside(level: int) -> tuple[Column, Column]:
+        width = 4**level
+        return F.ceil(first / width), F.floor((last + 1) / width)
+
+    def numbers(lo: Column, hi: Column) -> Column:
+        return F.when(lo < hi, F.sequence(lo, hi - 1)).otherwise(none)
+
+    def blocks(places: Column, level: int, whole: bool) -> Column:
+        return F.transform(places, lambda at: F.struct(F.lit(level).alias("level"), at.alias("at"), F.lit(whole).alias("whole")))
+
+    def at_level(level: int) -> list[Column]:
+        (lo, hi), (above_lo, above_hi) = inside(level), inside(level + 1)
+        covered = above_lo < above_hi if level < top else F.lit(False)
+        whole = F.when(covered, F.concat(numbers(lo, above_lo * 4), numbers(above_hi * 4, hi))).otherwise(numbers(lo, hi))
+        ends = F.array_distinct(F.array(F.floor(first / 4**level), F.floor(last / 4**level)))
+        part = F.filter(ends, lambda at: (at < lo) | (at >= hi))
+        return [blocks(whole, level, True), blocks(part, level, False)]
+
+    return F.flatten(F.array(*[b for level in range(top + 1) for b in at_level(level)]))
+
+
+def top_level(df: DataFrame, start: str, end: str) -> int:
+    """The level of blocks that the longest period of df needs."""
+    longest, top = df.agg(F.max(F.datediff(end, start))).first()[0] or 0, 0
+    while 4 ** (top + 1) <= longest + 1:
+        top += 1
+    return top

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetwise.functions.arrays import unnest_parallel
 from fleetwise.functions.sequence import arrival_sequence
 from fleetwise.functions.versions import current_bookings, latest_version
-from fleetwise.operators.admission import greedy_admit_keyed
+from fleetwise.operators.admission import admit_by_places
 from fleetwise.schema import PHONE_MAX, PHONE_MIN
 
 
@@ -46,7 +46,10 @@ def _decide(calls: DataFrame, row_reasons: DataFrame, keys: DataFrame) -> DataFr
     bad = row_reasons.where(F.col("reason").isNotNull()).groupBy("seq").agg(F.min("reason").alias("reason"))
     judged = calls.select("seq", "call_id").join(bad, "seq", "left").withColumn("eligible", F.col("reason").isNull())
     judged = judged.checkpoint()
-    admitted = greedy_admit_keyed(judged.select("seq", "eligible"), keys).select("seq", F.lit(True).alias("accepted"))
+    eligible = judged.where("eligible").select("seq")
+    own = eligible.select("seq", _key("call", F.col("seq")).alias("key"))  # a call that claims no key is free
+    places = own.unionByName(keys.where(F.col("key").isNotNull()).join(eligible, "seq", "left_semi").select("seq", "key")).distinct()
+    admitted = admit_by_places(places.withColumn("whole", F.lit(True)), ["key"]).select("seq", F.lit(True).alias("accepted"))
     out = judged.join(admitted, "seq", "left").withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
     return out.withColumn(
         "reason",

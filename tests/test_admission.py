@@ -2,11 +2,14 @@
 
 import datetime as dt
 import os
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwise.operators import admission as ops
+from fleetwise.operators.intervals import day_blocks, top_level
 from fleetwise.plans import admission
 from fleetwise.schema import SCHEMAS
 from tests import models
@@ -78,3 +81,44 @@ def test_copies_of_a_row_are_not_compared_with_each_other(spark):
     admitted, late = ops.admitted_on_resource(df, "plate", "sdate", "edate", "share_day")
     assert [r["seq"] for r in admitted.collect()] == [1]
     assert {r["seq"] for r in late.collect()} == {*range(2, 2001), 3000}
+
+
+def _replayed(rows):
+    """Seqs that get in when rows (seq, bid, plate, first day, last day) are taken one at a time."""
+    taken, bids, kept = {}, set(), []
+    for seq, bid, plate, start, end in sorted(rows):
+        if bid not in bids and all(end < s or e < start for s, e in taken.get(plate, [])):
+            taken.setdefault(plate, []).append((start, end))
+            bids.add(bid)
+            kept.append(seq)
+    return kept
+
+
+def _admitted(spark, rows):
+    df = spark.createDataFrame([(*r, True) for r in rows], "seq long, bid long, plate string, sdate date, edate date, eligible boolean")
+    return sorted(r["seq"] for r in ops.admitted_on_resource(df, "plate", "sdate", "edate", "share_day")[0].collect())
+
+
+def test_ten_thousand_bookings_of_one_car_in_one_week(spark):
+    # made-up bookings, all different, that nearly all clash with each other
+    rng = random.Random(1)
+    monday, rows = dt.date(2025, 3, 3), []
+    for seq in range(10_000):
+        start = rng.randrange(7)
+        rows.append((seq, seq + 50_000, "P", monday + dt.timedelta(start), monday + dt.timedelta(rng.randrange(start, 7))))
+    assert _admitted(spark, rows) == _replayed(rows)
+
+
+@pytest.mark.parametrize("longest", [3, 40, 5000])
+def test_periods_of_any_length_and_bids_on_several_cars(spark, longest):
+    # made-up bookings; few bids, so that many rows share one
+    rng, rows = random.Random(longest), []
+    for seq in range(400):
+        start = dt.date(1969, 6, 1) + dt.timedelta(rng.randrange(3 * longest))
+        rows.append((seq, rng.randrange(300), rng.choice("PQR"), start, start + dt.timedelta(rng.randrange(rng.choice([2, longest])))))
+    assert _admitted(spark, rows) == _replayed(rows)
+
+
+def test_a_long_period_has_few_blocks(spark):
+    df = spark.sql("SELECT DATE'2015-01-02' AS a, DATE'2025-01-05' AS b")
+    assert df.select(F.size(day_blocks("a", "b", top_level(df, "a", "b")))).first()[0] < 50
