@@ -10,43 +10,88 @@ tokenising is a join with a table whose size depends on the sequence length only
 from __future__ import annotations
 
 import heapq
+import string
 from array import array
 from collections.abc import Iterator
 from itertools import batched
+from operator import add
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwise.llm.store import blocks
 
-#: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 750_000
-#: Documents whose tokens a task holds at a time, and new words that it encodes at a time.
-BLOCK_DOCUMENTS, BLOCK_WORDS = 500, 5_000
+#: Words, and stretches of letters, whose ids a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 750_000, 600_000
+#: Documents whose tokens a task holds at a time, and stretches of letters that it encodes as one string.
+BLOCK_DOCUMENTS, JOINED_PARTS = 500, 200
+_PUNCTUATION = string.punctuation.encode()
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Token ids by a vocabulary that never joins words: each word is encoded once and remembered."""
+    """Token ids by a vocabulary that joins neither words nor letters with signs.
+
+    Each word is put together once from the ids of its letters and of the signs that
+    follow them, and then remembered. New stretches of letters are encoded many at a time
+    as one string, whose ids are dealt out by the tokens that end a word.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if suffix and token.endswith(suffix)]] = True
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
+
+    def _encode(self, parts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def _learn_parts(self, letters: set[bytes], others: set[bytes]) -> None:
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts = {b"": b""}
+        single = list(others.difference(self.parts))
+        runs = list(batched(letters.difference(self.parts), JOINED_PARTS))
+        for run, ids in zip(runs, self._encode([b" ".join(run).decode() for run in runs])):
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(ends) == len(run):
+                found, ends = ids.tobytes(), ends.tolist()
+                self.parts.update(zip(run, map(found.__getitem__, map(slice, [0, *ends], ends))))
+            else:
+                single += run
+        for some in batched(single, 5000):
+            self.parts.update(zip(some, [ids.tobytes() for ids in self._encode([part.decode() for part in some])]))
+
+    def _learn_words(self, words: set[bytes]) -> None:
+        letters, signs = [], []  # of each word
+        for word in words:
+            part = word.rstrip(_PUNCTUATION)
+            if part.isalpha() or part.decode().isalpha():
+                letters.append(part)
+                signs.append(word[len(part) :])
+            else:
+                letters.append(b"")
+                signs.append(word)
+        self._learn_parts(set(letters), set(signs))
+        known = self.parts.__getitem__
+        self.words.update(zip(words, map(add, map(known, letters), map(known, signs))))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         # unlike that of str, the split of bytes keeps the separators 0x1C to 0x1F, which have tokens
         split = [t.encode().split() for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        for new in batched(set().union(*split).difference(self.known), BLOCK_WORDS):
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
+        if new := set().union(*split).difference(self.words):
+            if len(self.words) > REMEMBERED_WORDS:
+                self.words, new = {}, set().union(*split)
+            self._learn_words(new)
         for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+            yield b"".join(map(self.words.__getitem__, words))
 
 
 def _encoder(path: str) -> WordEncoder:
@@ -59,8 +104,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     """Tokenise each document, end it with end_id and cut it into pieces of at most `length` tokens.
 
     docs needs doc_id and text; other columns are ignored. tokenizer is the path
-    of a vocabulary file for the tokenizers library whose tokens don't span white
-    space; every executor must be able to read it. Returns doc_id, start (tokens
+    of a vocabulary file for the tokenizers library whose tokens neither span white
+    space nor mix letters with signs; every executor must be able to read it. Returns doc_id, start (tokens
     of the document before the piece), length, doc_tokens and ids (binary, as
     little-endian unsigned 32-bit integers). A null text counts as empty and
     gives the end token alone. Repeated rows give repeated pieces.
