@@ -3,9 +3,10 @@
 Two documents link when the Jaccard similarity of their sets of distinct
 n-word shingles reaches a bound; documents connected by links form a group.
 
-The join filters by prefixes. Shingles are ordered by the number of different
-documents that hold them, rare ones first. Two linked documents must share a
-shingle among the first few of each, so a document whose first few occur
+The join filters by prefixes. Shingles are ordered by how many documents are
+estimated to hold them, rare ones first; the estimates are counters of a fixed
+number that all documents add to. In any fixed order two linked documents must
+share a shingle among the first few of each, so a document whose first few occur
 nowhere else is done. The others fall into families that can hold links. A
 family is compared within tasks, split into blocks when large, with prefixes
 that adapt: where a document's first shingles are common, its prefix is
@@ -18,10 +19,12 @@ Equal sets are one class from the start, so exact copies cost one document.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +32,10 @@ from fleetwise.functions.components import connected_components
 from fleetwise.llm.store import blocks, stored
 from fleetwise.llm.words import shingle_set
 
-#: Shingles that one task counts or compares at a time.
+#: Shingles that one task compares at a time.
 TASK_SHINGLES = 2_000_000
-#: The most common shingles, known to every task and never gathered by a key of their own before links are sought.
-COMMON_SHINGLES = 50_000
+#: Bits of a shingle that choose its counter, and tables of counters that one task adds up.
+COUNTER_BITS, SUMMED_TABLES = 19, 32
 #: Places by which a prefix can be lengthened.
 MOST_MATCHES = 12
 
@@ -46,106 +49,70 @@ def _needed(size, percent: int):
     return -(-percent * size // 100)
 
 
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
 def _document_classes(docs: DataFrame, words: int) -> DataFrame:
-    """Per document the size and the class of its set; further rows count the shingles common among some documents."""
-    columns = ["doc_id", "n_shingles", "class", "shingle", "times"]
+    """Per document the size and the class of its set; one more row for each task counts shingles."""
+    columns = ["doc_id", "n_shingles", "class", "code", "task", "counts"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in blocks(batches, 2000):
             sets = [shingle_set(t, words) for t in batch["text"]]
-            rows = {"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "class": [_class_key(s) for s in sets]}
+            keys = [_class_key(s) for s in sets]
+            rows = {"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "class": keys}
+            rows["code"] = pd.array([None if k is None else _code(k) for k in keys], "Int64")
             yield pd.DataFrame(rows).reindex(columns=columns)
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(8, len(sets) // 200)
-            yield pd.DataFrame({"shingle": values[often].view(np.int64), "times": counts[often]}).reindex(columns=columns)
+            counts += np.bincount(_counters(np.concatenate(sets)), minlength=len(counts)).astype(np.uint32)
+        yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "counts": [zlib.compress(counts, 1)]}).reindex(columns=columns)
 
     return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, n_shingles long, class binary, shingle long, times long"
+        run, "doc_id long, n_shingles long, class binary, code long, task long, counts binary"
     )
 
 
-def _common_shingles(classes: DataFrame) -> np.ndarray:
-    """At most COMMON_SHINGLES of the shingles that batches found common, the most common last."""
-    counts = classes.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).toPandas()
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
+def _code(key: bytes) -> int:
+    """A class as a number, for the many rows that name it."""
+    return int.from_bytes(key[:8], "little", signed=True)
 
 
-def _shared_shingles(docs: DataFrame, words: int, common: np.ndarray, ranges: int) -> DataFrame:
-    """For each class the shingles that other classes hold too, each with its place in the order of rarity.
+def _estimated_counts(tables: DataFrame) -> np.ndarray:
+    """The sum of all tasks' counters, added up a few tables at a time."""
+
+    def total(group: pd.DataFrame) -> pd.DataFrame:
+        counts = np.zeros(1 << COUNTER_BITS, np.uint64)
+        for table in group["counts"]:
+            counts += np.frombuffer(zlib.decompress(table), np.uint32)
+        return pd.DataFrame({"task": group["task"].min() // SUMMED_TABLES, "counts": [zlib.compress(np.minimum(counts, 2**32 - 1).astype(np.uint32), 1)]})
+
+    last = tables.agg(F.max("task")).first()[0]
+    while last:
+        tables = stored(tables.groupBy(F.expr(f"task DIV {SUMMED_TABLES}")).applyInPandas(total, "task long, counts binary"), "shingle_counts")
+        last //= SUMMED_TABLES
+    found = tables.first()
+    return np.frombuffer(zlib.decompress(found["counts"]), np.uint32) if found else np.zeros(1 << COUNTER_BITS, np.uint32)
 
-    Shingles are dealt by value to `ranges` groups that count them, as one array
-    for each document and group. Common ones need no count: their place is known.
-    """
-    known = docs.sparkSession.sparkContext.broadcast((np.sort(common), np.argsort(common)))
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        values, places = known.value
-        cuts = np.array([i * 2**64 // ranges for i in range(1, ranges)], np.uint64)
+def _prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
+    """(shingle, code) for the shingles of each class's shortest prefix; copies of a document may repeat rows."""
+    known = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = known.value
         for batch in blocks(batches, 2000):
-            out, done = [], set()
+            firsts, codes = [np.empty(0, np.uint64)], {}
             for text in batch["text"]:
                 shingles = shingle_set(text, words)
-                key = _class_key(shingles)
-                if key is None or key in done:
+                if not len(shingles) or (code := _code(_class_key(shingles))) in codes:
                     continue
-                done.add(key)
-                at = np.searchsorted(values, shingles)
-                often = np.zeros(len(shingles), bool)
-                often[at < len(values)] = values[at[at < len(values)]] == shingles[at < len(values)]
-                order = (2**30 + places[at[often]]).astype(np.int32)
-                out.append((key[0] % ranges, key, len(shingles), shingles[often].tobytes(), order.tobytes()))
-                rare = shingles[~often]
-                edges = np.concatenate(([0], np.searchsorted(rare, cuts), [len(rare)]))
-                out += [(i, key, None, rare[a:b].tobytes(), None) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-            yield pd.DataFrame(out, columns=["part", "class", "n", "shingles", "places"]).astype({"n": "Int64"})
-
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        whole = group["places"].notna()
-        own = group[whole].drop_duplicates("class")
-        group = group[~whole].drop_duplicates("class")
-        shingles = np.frombuffer(b"".join(group["shingles"]), np.uint64)
-        order = np.argsort(shingles)
-        ranked = shingles[order]
-        starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1]))) if len(ranked) else order
-        sizes = np.diff(np.append(starts, len(ranked)))
-        times = np.empty(len(ranked), np.int32)
-        times[order] = np.repeat(sizes, sizes)
-        ends = np.cumsum([len(s) // 8 for s in group["shingles"]], dtype=int)
-        out = []
-        for key, start, end in zip(group["class"], np.concatenate(([0], ends)), ends):
-            held = times[start:end] > 1
-            if held.any():
-                out.append((key, None, shingles[start:end][held].tobytes(), times[start:end][held].tobytes()))
-        found = pd.DataFrame(out, columns=["class", "n", "shingles", "places"])
-        return pd.concat([own[found.columns], found.astype(own[found.columns].dtypes)])
-
-    dealt = docs.select("text").mapInPandas(deal, "part int, class binary, n long, shingles binary, places binary")
-    return dealt.groupBy("part").applyInPandas(count, "class binary, n long, shingles binary, places binary")
-
-
-def _prefixes(shared: DataFrame, percent: int) -> DataFrame:
-    """(class, n, shingle) for the shingles of each class's shortest prefix that others hold too.
-
-    Shingles that no other class holds come first in the order of rarity. A
-    class whose prefix has no others can't link and gives no row.
-    """
+                codes[code] = len(shingles) - _needed(len(shingles), percent) + 1
+                firsts.append(shingles[np.argsort(counts[_counters(shingles)], kind="stable")[: codes[code]]])
+            codes = np.repeat(np.array(list(codes), np.int64), list(codes.values()))
+            yield pd.DataFrame({"shingle": np.concatenate(firsts).view(np.int64), "code": codes})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for key, n, found in zip(batch["class"], batch["n"], batch["found"]):
-                shingles = np.frombuffer(b"".join(f["shingles"] for f in found), np.uint64)
-                places = np.frombuffer(b"".join(f["places"] for f in found), np.int32)
-                left = n - _needed(n, percent) + 1 - (n - len(shingles))
-                if left > 0:
-                    first = shingles[np.lexsort((shingles, places))[:left]]
-                    out.append(pd.DataFrame({"class": [key] * len(first), "n": n, "shingle": first.view(np.int64)}))
-            if out:
-                yield pd.concat(out)
-
-    gathered = shared.groupBy("class").agg(F.max("n").alias("n"), F.collect_list(F.struct("shingles", "places")).alias("found"))
-    return gathered.mapInPandas(run, "class binary, n long, shingle long")
+    return docs.select("text").mapInPandas(run, "shingle long, code long")
 
 
 def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -206,18 +173,16 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def _links(docs: DataFrame, classes: DataFrame, prefixes: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): links between classes, found by comparing each family within tasks."""
     spark = docs.sparkSession
-    hubs = prefixes.groupBy("shingle").agg(F.min("class").alias("hub"), F.count("*").alias("holders")).where("holders > 1")
-    families = connected_components(prefixes.join(hubs, "shingle").select("hub", "class"), "hub", "class")
-    members = families.join(prefixes.select("class", "n").distinct(), families["node"] == F.col("class"))
-    members = members.select("class", "n", F.col("component").alias("family"))
-    first = classes.where("class IS NOT NULL AND doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+    hubs = prefixes.groupBy("shingle").agg(F.min("code").alias("hub"), F.max("code").alias("_last")).where("hub < _last").drop("_last")
+    families = connected_components(prefixes.join(hubs, "shingle").select("hub", "code"), "hub", "code")
+    first = classes.where("class IS NOT NULL AND doc_id IS NOT NULL").groupBy("class", "code").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    members = first.join(families.select(F.col("node").alias("code"), F.col("component").alias("family")), "code")
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("all"))
     total = blocks.agg(F.sum("all")).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism, -(-total // TASK_SHINGLES))
     block = F.pmod(F.xxhash64("class"), "blocks")
     placed = (
         members.join(blocks, "family")
-        .join(first, "class")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "doc_id",
@@ -252,11 +217,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     component_id of rows with an equal set, or null if all of them lack one.
     """
     classes = stored(_document_classes(docs, words), "document_classes")
-    common = _common_shingles(classes)
-    total = classes.agg(F.sum("n_shingles")).first()[0] or 0
-    # a document gives a row for each range, so their number follows the shingles, not the shuffle partitions
-    ranges = max(docs.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_SHINGLES))
-    prefixes = stored(_prefixes(_shared_shingles(docs, words, common, ranges), percent), "rare_shingles")
+    counts = _estimated_counts(classes.where("counts IS NOT NULL").select("task", "counts"))
+    prefixes = stored(_prefixes(docs, words, percent, counts), "rare_shingles")
     links = stored(_links(docs, classes, prefixes, words, percent), "document_links")
     groups = connected_components(links, "a", "b").select(F.col("node").alias("class"), F.col("component").alias("root"))
 

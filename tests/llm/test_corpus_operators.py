@@ -277,3 +277,27 @@ def test_links_connect_the_same_sets_as_all_pairs(percent):
     linked = lambda a, b: 100 * both(a, b) >= percent * (len(sets[a]) + len(sets[b]) - both(a, b))
     every = [(a, b) for a in range(len(sets)) for b in range(a) if linked(a, b)]
     assert components(jaccard_join.linked_pairs(sets, percent)) == components(every)
+
+
+@pytest.mark.parametrize("task_shingles", [2_000_000, 900])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, task_shingles):
+    """Also with blocks so small that every family is split into several."""
+    monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", task_shingles)
+    rng = random.Random(8)
+    common = sentence(rng, 30)  # a passage that many texts share
+    texts = [sentence(rng, rng.choice([40, 60])) for _ in range(8)] + [None, "", "a b", "A  b"]
+    for _ in range(180):
+        words = rng.choice(texts[:8]).split()
+        for _ in range(rng.randrange(6)):
+            words[rng.randrange(len(words))] = "new" + str(rng.randrange(9))
+        texts.append(" ".join(words) + rng.choice(["", "", " " + common]))
+    sets = [shingle_set(t, 3).tolist() for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        both = len({*sets[a]} & {*sets[b]})
+        if both and 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+            group = [group[a] if g == group[b] else g for g in group]
+    least = {g: min(i for i, other in enumerate(group) if other == g) for g in group}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(40)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_duplicate_groups(docs, words=3, percent=80).collect()}
+    assert got == {i: (len(sets[i]), least[g]) for i, g in enumerate(group)}
