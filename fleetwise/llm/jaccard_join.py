@@ -25,17 +25,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwise.functions.components import connected_components
 from fleetwise.llm.store import blocks, stored
-from fleetwise.llm.words import shingle_set
+from fleetwise.llm.words import mix, shingle_set
 
 #: Shingles that one task compares at a time.
 TASK_SHINGLES = 2_000_000
 #: Bits of a shingle that choose its counter, and tables of counters that one task adds up.
-COUNTER_BITS, SUMMED_TABLES = 19, 32
+COUNTER_BITS, SUMMED_TABLES = 21, 16
 #: Places by which a prefix can be lengthened.
 MOST_MATCHES = 12
 
@@ -95,8 +95,23 @@ def _estimated_counts(tables: DataFrame) -> np.ndarray:
     return np.frombuffer(zlib.decompress(found["counts"]), np.uint32) if found else np.zeros(1 << COUNTER_BITS, np.uint32)
 
 
+def _near_keys(shingles: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
+    """(shingle, code) rows that tie the same classes together as the given ones, with each shingle once.
+
+    Classes that share a shingle are tied to the first of them by a key that the two have
+    for themselves, so a shingle held by very many documents isn't gathered with all of them.
+    """
+    order = np.lexsort((codes, shingles))
+    shingles, codes = shingles[order], codes[order]
+    first = np.concatenate(([True], shingles[1:] != shingles[:-1]))[: len(shingles)]
+    hubs = codes[first][np.cumsum(first) - 1]
+    pairs = np.unique(np.stack([hubs, codes])[:, hubs != codes], axis=1)
+    keys = mix(pairs[0].view(np.uint64) * np.uint64(3) + mix(pairs[1].view(np.uint64)))
+    return pd.DataFrame({"shingle": np.concatenate([shingles[first], keys, keys]).view(np.int64), "code": np.concatenate([codes[first], *pairs])})
+
+
 def _prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """(shingle, code) for the shingles of each class's shortest prefix; copies of a document may repeat rows."""
+    """(shingle, code) for the shingles of each class's shortest prefix, tied together by blocks of documents."""
     known = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,8 +124,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
                     continue
                 codes[code] = len(shingles) - _needed(len(shingles), percent) + 1
                 firsts.append(shingles[np.argsort(counts[_counters(shingles)], kind="stable")[: codes[code]]])
-            codes = np.repeat(np.array(list(codes), np.int64), list(codes.values()))
-            yield pd.DataFrame({"shingle": np.concatenate(firsts).view(np.int64), "code": codes})
+            yield _near_keys(np.concatenate(firsts), np.repeat(np.array(list(codes), np.int64), np.array(list(codes.values()), np.int64)))
 
     return docs.select("text").mapInPandas(run, "shingle long, code long")
 
@@ -173,8 +187,8 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def _links(docs: DataFrame, classes: DataFrame, prefixes: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): links between classes, found by comparing each family within tasks."""
     spark = docs.sparkSession
-    hubs = prefixes.groupBy("shingle").agg(F.min("code").alias("hub"), F.max("code").alias("_last")).where("hub < _last").drop("_last")
-    families = connected_components(prefixes.join(hubs, "shingle").select("hub", "code"), "hub", "code")
+    hub = F.min("code").over(Window.partitionBy("shingle"))
+    families = connected_components(prefixes.select("code", hub.alias("hub")).where("hub < code"), "hub", "code")
     first = classes.where("class IS NOT NULL AND doc_id IS NOT NULL").groupBy("class", "code").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
     members = first.join(families.select(F.col("node").alias("code"), F.col("component").alias("family")), "code")
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("all"))
@@ -218,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     classes = stored(_document_classes(docs, words), "document_classes")
     counts = _estimated_counts(classes.where("counts IS NOT NULL").select("task", "counts"))
-    prefixes = stored(_prefixes(docs, words, percent, counts), "rare_shingles")
+    prefixes = _prefixes(docs, words, percent, counts)
     links = stored(_links(docs, classes, prefixes, words, percent), "document_links")
     groups = connected_components(links, "a", "b").select(F.col("node").alias("class"), F.col("component").alias("root"))
 
