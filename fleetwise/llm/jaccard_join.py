@@ -8,7 +8,7 @@ estimated to hold them, rare ones first; the estimates are counters of a fixed
 number that all documents add to. In any fixed order two linked documents must
 share a shingle among the first few of each, so a document whose first few occur
 nowhere else is done. The others fall into families that can hold links. A
-family is compared within tasks, split into blocks when large, with prefixes
+family is compared within tasks, split by size when large, with prefixes
 that adapt: where a document's first shingles are common, its prefix is
 lengthened by some places, and a partner must then share as many more shingles
 of it before the full sets are compared.
@@ -19,6 +19,7 @@ Equal sets are one class from the start, so exact copies cost one document.
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -95,23 +96,27 @@ def _estimated_counts(tables: DataFrame) -> np.ndarray:
     return np.frombuffer(zlib.decompress(found["counts"]), np.uint32) if found else np.zeros(1 << COUNTER_BITS, np.uint32)
 
 
-def _near_keys(shingles: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
-    """(shingle, code) rows that tie the same classes together as the given ones, with each shingle once.
+def _matches(size, percent: int):
+    """Shingles that two linked sets share at least within their prefixes, which are lengthened for that."""
+    return 1 + (size - _needed(size, percent)) // 4
 
-    Classes that share a shingle are tied to the first of them by a key that the two have
-    for themselves, so a shingle held by very many documents isn't gathered with all of them.
+
+def _dealt(shingles: np.ndarray, codes: np.ndarray) -> pd.DataFrame:
+    """(shingle, code, place, shared) rows; a shingle's rows meet at its place to find out whether several classes hold it.
+
+    Where some documents share a shingle, two of them are enough for that. The others'
+    rows are marked and dealt anywhere, so a very common shingle doesn't fill one place.
     """
     order = np.lexsort((codes, shingles))
     shingles, codes = shingles[order], codes[order]
-    first = np.concatenate(([True], shingles[1:] != shingles[:-1]))[: len(shingles)]
-    hubs = codes[first][np.cumsum(first) - 1]
-    pairs = np.unique(np.stack([hubs, codes])[:, hubs != codes], axis=1)
-    keys = mix(pairs[0].view(np.uint64) * np.uint64(3) + mix(pairs[1].view(np.uint64)))
-    return pd.DataFrame({"shingle": np.concatenate([shingles[first], keys, keys]).view(np.int64), "code": np.concatenate([codes[first], *pairs])})
+    more = np.zeros(len(shingles), bool)
+    more[2:] = shingles[2:] == shingles[:-2]
+    place = np.where(more, mix(shingles ^ mix(codes.view(np.uint64))), shingles)
+    return pd.DataFrame({"shingle": shingles.view(np.int64), "code": codes, "place": place.view(np.int64), "shared": more})
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """(shingle, code) for the shingles of each class's shortest prefix, tied together by blocks of documents."""
+    """(shingle, code) for the shingles of each class's prefix that other classes have in theirs; rows may repeat."""
     known = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,16 +127,36 @@ def _prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) ->
                 shingles = shingle_set(text, words)
                 if not len(shingles) or (code := _code(_class_key(shingles))) in codes:
                     continue
-                codes[code] = len(shingles) - _needed(len(shingles), percent) + 1
+                codes[code] = len(shingles) - _needed(len(shingles), percent) + _matches(len(shingles), percent)
                 firsts.append(shingles[np.argsort(counts[_counters(shingles)], kind="stable")[: codes[code]]])
-            yield _near_keys(np.concatenate(firsts), np.repeat(np.array(list(codes), np.int64), np.array(list(codes.values()), np.int64)))
+            yield _dealt(np.concatenate(firsts), np.repeat(np.array(list(codes), np.int64), np.array(list(codes.values()), np.int64)))
+
+    dealt = docs.select("text").mapInPandas(run, "shingle long, code long, place long, shared boolean")
+    here = Window.partitionBy("place")
+    several = F.min("code").over(here) < F.max("code").over(here)
+    return dealt.select("shingle", "code", (F.col("shared") | several).alias("shared")).where("shared").drop("shared")
 
-    return docs.select("text").mapInPandas(run, "shingle long, code long")
+
+def _candidates(prefixes: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The rows of prefixes whose class shares enough shingles with others to link with one of them.
+
+    The sets that a set links with have at least as many shingles as it shares with them,
+    which bounds how many matches they need. As classes go, others lose matches too.
+    """
+    smallest = sizes.select("code", F.expr(f"({percent} * n + 99) DIV 100").alias("n"))
+    needs = smallest.groupBy("code").agg(F.min(F.expr(f"1 + (n - ({percent} * n + 99) DIV 100) DIV 4")).alias("least"))
+    for _ in range(3):
+        enough = prefixes.groupBy("code").agg(F.count("*").alias("held")).join(needs, "code").where("held >= least")
+        kept = stored(prefixes.join(enough.select("code"), "code", "left_semi"), "shared_shingles")
+        several = kept.groupBy("shingle").agg(F.min("code").alias("_min"), F.max("code").alias("_max")).where("_min < _max")
+        prefixes = kept.join(several.select("shingle"), "shingle", "left_semi")
+    return prefixes
 
 
-def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked_pairs(sets: list[np.ndarray], percent: int, sought: list[bool] | None = None) -> list[tuple[int, int]]:
     """Links between the given sets, enough of them to connect all that are connected.
 
+    With `sought`, links of a marked set with sets of at most its own size are enough.
     Each set is compared with those of at most its own size. A set's prefix is
     lengthened by the number of places that makes the estimated cost least: the
     sets listed under its shingles, plus comparing those that can hold as many of
@@ -165,7 +190,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     links, group, mark = [], np.arange(len(full)), np.zeros(len(times), bool)
     for i, shingles in enumerate(full):
         own = prefixes[i][times[prefixes[i]] > 1]
-        if not len(own):
+        if not len(own) or sought and not sought[order[i]]:
             continue
         count = np.bincount(np.concatenate([holders[begins[s] : begins[s + 1]] for s in own]), minlength=i)[:i]
         near = np.flatnonzero((count >= np.minimum(required[:i], required[i])) & (100 * size[:i] >= percent * size[i]))
@@ -173,13 +198,14 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         if not len(near):
             continue
         mark[shingles] = True
-        for at in range(0, len(near), 1000):
-            some = near[at : at + 1000]
+        while len(near):
+            some, near = near[:100], near[100:]
             both = np.add.reduceat(mark[np.concatenate([full[j] for j in some])].astype(np.int64), np.cumsum([0, *size[some[:-1]]]))
             for j in some[100 * both >= percent * (size[i] + size[some] - both)]:
                 if group[j] != group[i]:
                     links.append((order[i], order[j]))
                     group[group == group[j]] = group[i]
+            near = near[group[near] != group[i]]
         mark[shingles] = False
     return links
 
@@ -187,36 +213,43 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def _links(docs: DataFrame, classes: DataFrame, prefixes: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b): links between classes, found by comparing each family within tasks."""
     spark = docs.sparkSession
-    hub = F.min("code").over(Window.partitionBy("shingle"))
-    families = connected_components(prefixes.select("code", hub.alias("hub")).where("hub < code"), "hub", "code")
     first = classes.where("class IS NOT NULL AND doc_id IS NOT NULL").groupBy("class", "code").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    near = _candidates(stored(prefixes.distinct(), "shared_shingles"), first, percent)
+    hubs = near.groupBy("shingle").agg(F.min("code").alias("hub"))
+    families = connected_components(near.join(hubs, "shingle").select("hub", "code"), "hub", "code")
     members = first.join(families.select(F.col("node").alias("code"), F.col("component").alias("family")), "code")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("all"))
-    total = blocks.agg(F.sum("all")).first()[0] or 0
+    # in a large family, a set meets only those of its band of sizes and of the next, which hold all that it can link with
+    band = F.floor(F.log("n") / math.log(100 / (percent - 0.01))).cast("int")
+    large = members.groupBy("family").agg((F.sum("n") > TASK_SHINGLES).alias("large"))
+    members = members.join(large, "family").withColumn("band", F.explode(F.when(F.col("large"), F.array(band, band + 1)).otherwise(F.array(F.lit(-1)))))
+    members = members.withColumn("sought", ~F.col("large") | (F.col("band") == band)).drop("large")
+    groups = members.groupBy("family", "band").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("all"))
+    total = groups.agg(F.sum("all")).first()[0] or 0
     buckets = max(spark.sparkContext.defaultParallelism, -(-total // TASK_SHINGLES))
     block = F.pmod(F.xxhash64("class"), "blocks")
     placed = (
-        members.join(blocks, "family")
+        members.join(groups, ["family", "band"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "doc_id",
             F.col("class").alias("expected"),
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(buckets)))
-            .otherwise(F.xxhash64("family", F.least(block, "other"), F.greatest(block, "other")))
+            "sought",
+            F.when((F.col("blocks") == 1) & (F.col("band") == -1), F.pmod(F.xxhash64("family"), F.lit(buckets)))
+            .otherwise(F.xxhash64("family", "band", F.least(block, "other"), F.greatest(block, "other")))
             .alias("place"),
         )
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = {}
-        for text, expected in zip(group["text"], group["expected"]):
+        sets, sought = {}, {}
+        for text, expected, is_sought in zip(group["text"], group["expected"], group["sought"]):
             shingles = shingle_set(text, words)
             if _class_key(shingles) == expected:  # rows may repeat a doc_id with another text
-                sets[expected] = shingles
+                sets[expected], sought[expected] = shingles, is_sought
         keys = list(sets)
-        return pd.DataFrame([(keys[i], keys[j]) for i, j in linked_pairs(list(sets.values()), percent)], columns=["a", "b"])
+        return pd.DataFrame([(keys[i], keys[j]) for i, j in linked_pairs(list(sets.values()), percent, list(sought.values()))], columns=["a", "b"])
 
-    texts = docs.select("doc_id", "text").join(placed, "doc_id").select("place", "expected", "text")
+    texts = docs.select("doc_id", "text").join(placed, "doc_id").select("place", "expected", "sought", "text")
     return texts.groupBy("place").applyInPandas(compare, "a binary, b binary")
 
 
