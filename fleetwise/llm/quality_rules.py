@@ -20,6 +20,8 @@ from fleetwise.llm.store import stored
 SPACES = "[\\x20\\x09-\\x0D]+"
 #: Rates that are judged, each with the least distance from the median that counts as far.
 RATES = {"sign_rate": 0.1, "dup_line_rate": 0.3, "repeat_rate": 0.1, "word_length": 2.0}
+#: Times the limit of the group around it that a group's limit can reach.
+HIGHEST = 1.5
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -77,8 +79,13 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ).withColumns({n: F.col("_words")[n] for n in ("n_words", "word_chars", "n_repeat_words")}).drop("_words")
 
 
-def _thresholds(measured: DataFrame, least_documents: int) -> DataFrame:
-    """For each language and source the highest value of each rate that is still usual there."""
+def _thresholds(measured: DataFrame, weight: int) -> DataFrame:
+    """For each language and source the highest value of each rate that is still usual there.
+
+    A group's own limit counts with its number of documents, and that of the larger group
+    around it as `weight` documents more. It can't rise above HIGHEST times that one, so a
+    group in which most documents are junk doesn't make junk usual.
+    """
     sketches = [F.kll_sketch_agg_double(rate).alias(rate) for rate in RATES]
     by_source = stored(measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches), "rate_sketches")
     merged = [F.kll_merge_agg_double(rate).alias(rate) for rate in RATES]
@@ -90,29 +97,33 @@ def _thresholds(measured: DataFrame, least_documents: int) -> DataFrame:
         spread = quantile(0.5) - quantile(0.1)
         return (quantile(0.5) + F.greatest(4 * spread, F.lit(far))).alias(rate)
 
+    def blended(own: str, n: str, around: str) -> Column:
+        mean = lambda r: (F.col(own)[r] * F.col(n) + F.col(around)[r] * weight) / (F.col(n) + weight)
+        return F.struct(*[F.least(mean(r), HIGHEST * F.col(around)[r]).alias(r) for r in RATES])
+
     limits = lambda df, *keys: df.where("n > 0").select(*keys, "n", F.struct(*[usual(*r) for r in RATES.items()]).alias("limits"))
     source = limits(by_source, F.col("lang").alias("l"), F.col("source").alias("s"))
     language = limits(by_language, F.col("lang").alias("l2")).select("l2", F.col("n").alias("n2"), F.col("limits").alias("limits2"))
     whole = limits(overall).select(F.col("limits").alias("limits3"))
-    chosen = F.when(F.col("n") >= least_documents, F.col("limits")).when(F.col("n2") >= least_documents, F.col("limits2"))
     # the last side is one row
     return (
         source.join(language, F.col("l").eqNullSafe(F.col("l2")))
         .join(F.broadcast(whole))
-        .select("l", "s", F.coalesce(chosen, "limits3").alias("limits"))
+        .withColumn("limits2", blended("limits2", "n2", "limits3"))
+        .select("l", "s", blended("limits", "n", "limits2").alias("limits"))
     )
 
 
-def judge_documents(docs: DataFrame, least_documents: int = 200) -> DataFrame:
+def judge_documents(docs: DataFrame, weight: int = 200) -> DataFrame:
     """Judge each document by fixed base rules and by thresholds of its language and source.
 
     docs needs doc_id, text, lang and source; other columns are ignored. Returns
     one row per input row: doc_id, the measures of text_measures, base_failed
     (fewer than 50 words, or over half of them in repeated runs), failed_rates
     (names of the rates that are unusual for the group) and kept (neither). Null
-    languages and sources form groups of their own. A group of fewer than
-    least_documents documents uses the thresholds of its language, or of the
-    corpus. A text without words fails the base rules.
+    languages and sources form groups of their own. A source's thresholds lean on
+    those of its language, and these on the corpus, as if that had `weight` documents
+    among its own. A text without words fails the base rules.
     """
     words = F.greatest("n_words", F.lit(1))
     measured = stored(
@@ -128,7 +139,7 @@ def judge_documents(docs: DataFrame, least_documents: int = 200) -> DataFrame:
         .drop("text", "_lines"),
         "text_measures",
     )
-    limits = _thresholds(measured, least_documents)
+    limits = _thresholds(measured, weight)
     failed = F.array_compact(F.array(*[F.when(F.col(r) > F.col("limits")[r], F.lit(r)) for r in RATES]))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
