@@ -127,6 +127,33 @@ def test_private_spans_and_their_checks(spark):
     assert secrets >= 55
 
 
+def test_secrets_of_many_forms_and_harmless_numbers(spark):
+    # names, numbers and keys are made up for the test
+    digit = lambda i, n: f"{i * 7919 + 10 ** (n - 1) + 12345:0{n}d}"[-n:]
+    private = {
+        "phone": lambda i: f"(415) 555-{digit(i, 4)}",
+        "number": lambda i: f"{digit(i, 3)}-45-{digit(i, 4)}",
+        "word": lambda i: f"password: correct{'abcdefghij'[i % 10]}horse",
+        "pair": lambda i: f"password=hunter{i}",
+        "token": lambda i: f"ghp_{'aB3dE5fG7h' * 3}{digit(i, 6)}",
+        "hex": lambda i: f"{i * 7919 + 16 ** 39:040X}",
+        "iban": lambda i: f"DE89 3704 0044 0532 {digit(i, 4)} 00",
+    }
+    harmless = {
+        "date": lambda i: f"20{i % 30:02d}-0{i % 9 + 1}-1{i % 10}",
+        "version": lambda i: f"{i % 9}.{i % 20}.{1000 + i}",
+        "price": lambda i: f"${1000 + i}.{i % 100:02d}",
+    }
+    forms = list((private | harmless).items())
+    rows = [(1000 * k + i, f"we saw that {make(i)} was there") for k, (_, make) in enumerate(forms) for i in range(40)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    hits = {name: 0 for name, _ in forms}
+    for row in found.where("exists(spans, s -> s.kind = 'secret')").collect():
+        hits[forms[row["doc_id"] // 1000][0]] += 1
+    assert all(hits[name] >= 30 for name in private), hits
+    assert all(hits[name] <= 4 for name in harmless), hits
+
+
 def test_ordinal_grades_of_held_out_texts():
     rng = random.Random(3)
     make = {0: lambda: sentence(rng, 30) + " vile", 1: lambda: sentence(rng, 30).replace(" ", "&& "), 2: lambda: sentence(rng, 30)}
