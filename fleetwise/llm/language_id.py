@@ -34,19 +34,29 @@ def language_dictionaries(labelled: DataFrame, documents: int = 200, size: int =
 
     Fitted on a bounded sample: about `documents` texts of each language, chosen
     by a hash of the text, which share `size` bytes evenly. Rows with a null or
-    empty text or a null lang are ignored; so are copies of a text.
+    empty text or a null lang are ignored; so are copies of a text, also when counting
+    how many texts a language has. Texts are chosen while the table is scanned, so only
+    those chosen are moved.
     """
     rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text <> ''")
-    counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
-    part = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = rows.join(counts, "lang").where(part * F.col("n") < documents)
+    key = F.xxhash64("text", F.lit(1))
+    part = F.pmod(key, F.lit(1 << 30)) / F.lit(float(1 << 30))
+    counted = rows.groupBy("lang").agg(
+        F.count("*").alias("n"), F.approx_count_distinct(key, 0.02).alias("texts"), F.min(part).alias("least")
+    )
+    counts = {r["lang"]: r for r in counted.collect()}
+    if not counts:
+        return {}
+    # at least the text with the least hash, so that no language goes without a dictionary
+    limits = F.create_map(*[F.lit(v) for lang, r in counts.items() for v in (lang, max(r["least"], documents / r["texts"]))])
+    chosen = rows.where(part <= limits[F.col("lang")])
     share = size // documents
     # each text gives a run from its middle, where headers and footers are rare
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - share) / 2)).cast("int")
     pieces = chosen.select("lang", F.substring("text", middle, F.lit(share)).alias("piece")).distinct()
     gathered = pieces.groupBy("lang").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-    ordered = gathered.join(counts, "lang").orderBy(F.desc("n"), "lang")
-    return {r["lang"]: _words(" ".join(r["pieces"])) for r in ordered.collect()}
+    ordered = sorted(gathered.collect(), key=lambda r: (-counts[r["lang"]]["n"], r["lang"]))
+    return {r["lang"]: _words(" ".join(r["pieces"])) for r in ordered}
 
 
 def predict_language(docs: DataFrame, dictionaries: dict[str, bytes], level: int = 6, margin: float = 0.02) -> DataFrame:
