@@ -9,6 +9,8 @@ key with many versions never gathers its rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,20 @@ def current_bookings(bookings: DataFrame, columns: list[str] | None = None) -> D
     return latest_version(bookings.where(F.col("bid").isNotNull()), ["bid"])
 
 
+def current_bookings_where(
+    bookings: DataFrame, keep: Callable[[DataFrame], DataFrame], columns: list[str] | None = None
+) -> DataFrame:
+    """Current bookings that the filter ``keep`` lets through.
+
+    A booking can only pass in its current version if some version passes, so
+    versions are compared for those bids alone: for a report window, most
+    bookings of the table leave before the shuffle that picks versions.
+    ``keep`` must only filter rows, by columns among ``columns``.
+    """
+    some = keep(bookings).select("bid")
+    return keep(current_bookings(bookings.join(some, "bid", "left_semi"), columns))
+
+
 def current_of(tables: dict[str, DataFrame], columns: list[str] | None = None) -> DataFrame:
     """Current bookings for the rules: the precomputed ``current_bookings`` entry when the
     caller supplies one (a stream reuses it for every micro-batch), else picked from bookings."""

@@ -20,6 +20,7 @@ from fleetwise.functions.versions import (
     car_pools,
     car_zips,
     current_bookings,
+    current_bookings_where,
     employee_zips,
     model_prices,
 )
@@ -34,14 +35,14 @@ def _zero(c: Column) -> Column:
 
 def active_rentals_on_day(tables: dict[str, DataFrame], day) -> DataFrame:
     """Assigned current bookings whose period contains the day, with their car."""
-    cb = active_on(current_bookings(tables["bookings"]), day)
+    cb = current_bookings_where(tables["bookings"], lambda b: active_on(b, day), ["zip", "sdate", "days"])
     a = tables["assigns"].select("bid", "plate").distinct()
     return cb.join(a, "bid").select("bid", "plate", "zip", "sdate", "days")
 
 
 def idle_cars(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
     """Cars that no assigned booking used during lo .. hi."""
-    win = overlapping(current_bookings(tables["bookings"]), lo, hi).select("bid")
+    win = current_bookings_where(tables["bookings"], lambda b: overlapping(b, lo, hi), ["sdate", "days"]).select("bid")
     used = tables["assigns"].select("bid", "plate").join(win, "bid", "left_semi").select("plate")
     return car_pools(tables["car_details"]).join(used, "plate", "left_anti").select("plate", "brand", "model", "zip")
 
@@ -100,7 +101,7 @@ def daily_fleet_utilisation(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
     lo_d, hi_d = as_date(lo), as_date(hi)
     cars = car_zips(tables["car_details"])
     fleet = cars.groupBy("zip").agg(F.countDistinct("plate").alias("cars"))
-    cb = overlapping(current_bookings(tables["bookings"]), lo, hi).where(F.col("days") > 0)
+    cb = current_bookings_where(tables["bookings"], lambda b: overlapping(b, lo, hi), ["sdate", "days"]).where(F.col("days") > 0)
     clipped = cb.select("bid", F.greatest("sdate", lo_d).alias("s"), F.least(booking_end(), hi_d).alias("e"))
     assigned = tables["assigns"].select("bid", "plate").distinct().join(clipped, "bid")
     out_days = day_coverage(assigned, "s", "e", ["plate"])
@@ -250,7 +251,7 @@ def repeated_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 def approx_fleet_cost_by_location(tables: dict[str, DataFrame], lo, hi, per_car: int = 100, rsd: float = 0.01) -> DataFrame:
     """100 x approximate distinct cars used per office in the window (HyperLogLog++)."""
-    win = overlapping(current_bookings(tables["bookings"]), lo, hi).select("bid")
+    win = current_bookings_where(tables["bookings"], lambda b: overlapping(b, lo, hi), ["sdate", "days"]).select("bid")
     used = tables["assigns"].select("bid", "plate").join(win, "bid", "left_semi").select("plate")
     at = used.join(car_zips(tables["car_details"]), "plate")
     per = at.groupBy("zip").agg(F.approx_count_distinct("plate", rsd).alias("n"))
@@ -261,7 +262,8 @@ def approx_fleet_cost_by_location(tables: dict[str, DataFrame], lo, hi, per_car:
 def approx_distinct_renters(tables: dict[str, DataFrame], year: int = 2025, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct renter emails per office among bookings starting in the year."""
     lo, hi = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    cb = current_bookings(tables["bookings"]).where(F.col("sdate").between(F.lit(lo), F.lit(hi)))
+    started = F.col("sdate").between(F.lit(lo), F.lit(hi))
+    cb = current_bookings_where(tables["bookings"], lambda b: b.where(started), ["sdate", "zip", "email"])
     return cb.groupBy("zip").agg(F.approx_count_distinct("email", rsd).cast("double").alias("approx_renters"))
 
 

@@ -5,8 +5,8 @@ overlaps the window counts in full; nothing is prorated and nothing is
 validated, so reports reflect the tables as stored. Exact repeats count once
 and a booking counts in its current version.
 
-The plans are one lazy DataFrame each: the current bookings are filtered to
-the window first, semi-joined to the assignments (no duplicates can arise),
+The plans are one lazy DataFrame each: bookings without any version in the
+window leave first, the current versions of the rest are filtered to the window, semi-joined to the assignments (no duplicates can arise),
 then priced against the broadcast model catalogue. Only per-office or
 per-model totals reach any single-partition step.
 """
@@ -15,14 +15,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwise.functions.periods import as_date, booking_end, hire_days, overlapping
+from fleetwise.functions.periods import as_date, booking_end, hire_days, overlapping, utc_date
 from fleetwise.functions.versions import (
     assigned_bids,
     car_zips,
     current_bookings,
+    current_bookings_where,
     employee_zips,
     model_prices,
 )
@@ -40,7 +41,7 @@ def _total(c: Column) -> Column:
 
 def window_bookings(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
     """Current bookings overlapping lo .. hi."""
-    return overlapping(current_bookings(tables["bookings"], BOOKING_COLUMNS), lo, hi)
+    return current_bookings_where(tables["bookings"], lambda b: overlapping(b, lo, hi), BOOKING_COLUMNS)
 
 
 def priced_bookings(bookings: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -149,7 +150,8 @@ def model_income_by_location(tables: dict[str, DataFrame], lo, hi) -> DataFrame:
 def revenue_rollup(tables: dict[str, DataFrame], year: int = 2025) -> DataFrame:
     """Rental income by office and start month, with office subtotals and a grand total."""
     lo, hi = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    cb = current_bookings(tables["bookings"], BOOKING_COLUMNS).where(F.col("sdate").between(F.lit(lo), F.lit(hi)))
+    started = F.col("sdate").between(F.lit(lo), F.lit(hi))
+    cb = current_bookings_where(tables["bookings"], lambda b: b.where(started), BOOKING_COLUMNS)
     items = priced_bookings(cb, tables).withColumn("month", F.trunc("sdate", "month"))
     return items.rollup("zip", "month").agg(
         F.count("*").alias("n_bookings"), _total(F.col("rent")).alias("rental_income")
@@ -196,3 +198,57 @@ def monthly_revenue_by_location(
     grid = offices(tables).select("zip", "lname", F.explode(all_months).alias("month"))
     out = grid.join(per, ["month", "zip"], "left")
     return out.select("month", "zip", "lname", F.coalesce("revenue", F.lit(0).cast(TOTAL)).cast(TOTAL).alias("revenue"))
+
+
+def _by_month(df: DataFrame, start: Column, end: Column, year: int) -> DataFrame:
+    """Rows repeated for each month of the year that their period overlaps."""
+    months = df.withColumn("_months", _months_overlapped(start, end, year)).where(F.size("_months") > 0)
+    return months.select("*", F.explode("_months").alias("month")).drop("_months")
+
+
+def revenue_restatements(
+    tables: dict[str, DataFrame], year: int = 2025, rate: int = HIRE_RATE, per_car: int = PER_CAR
+) -> DataFrame:
+    """Office revenue of each month as known when the month closed, and as known now.
+
+    Only rows logged before the next month began (UTC) count as first reported, with each
+    booking in its latest version by then. All other tables count as they are stored.
+    Every version carries the time that replaced it, so both figures of all months come
+    from one pass: a version is the one first reported where the close lies between its
+    own time and that one.
+    """
+    closed = lambda at: F.coalesce(utc_date(at) <= F.last_day("month"), F.lit(False))
+    versions = tables["bookings"].where("bid IS NOT NULL").select("bid", *BOOKING_COLUMNS, "logged_at").distinct()
+    replaced = F.lead("logged_at").over(Window.partitionBy("bid").orderBy("logged_at"))
+    versions = _by_month(versions.withColumn("replaced_at", replaced), F.col("sdate"), booking_end(), year)
+    versions = versions.withColumns({
+        "then": closed("logged_at") & ~closed("replaced_at"), "now": F.col("replaced_at").isNull(),
+    }).where("then OR now")
+
+    def amounts(df: DataFrame, then: Column, now: Column, amount: Column) -> DataFrame:
+        value = amount.cast(TOTAL)
+        return df.select("month", "zip", F.when(then, value).alias("then"), F.when(now, value).alias("now"))
+
+    assigned = tables["assigns"].groupBy("bid").agg(F.min("logged_at").alias("assigned_at"))
+    rented = versions.join(assigned, "bid").join(model_prices(tables["car_models"]), ["brand", "model"])
+    rent = amounts(rented, F.col("then") & closed("assigned_at"), F.col("now"), F.col("daily") * F.col("days"))
+
+    hires = _by_month(tables["hires"].distinct(), F.col("fromdate"), F.col("todate"), year)
+    hires = hires.join(employee_zips(tables["employees"]), "eid")
+    hire = amounts(hires, closed("logged_at"), F.lit(True), hire_days() * F.lit(rate))
+
+    plates = tables["assigns"].groupBy("bid", "plate").agg(F.min("logged_at").alias("assigned_at"))
+    used = versions.select("bid", "month", "then", "now").join(plates, "bid").groupBy("month", "plate").agg(
+        F.max(F.col("then") & closed("assigned_at")).alias("then"), F.max("now").alias("now")
+    )
+    cost = amounts(used.join(car_zips(tables["car_details"]), "plate"), F.col("then"), F.col("now"), F.lit(-per_car))
+
+    per = rent.unionByName(hire).unionByName(cost).groupBy("month", "zip").agg(
+        _total(F.col("then")).alias("then"), _total(F.col("now")).alias("now")
+    )
+    all_months = F.sequence(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 1)), F.expr("INTERVAL 1 MONTH"))
+    grid = offices(tables).select("zip").distinct().select("zip", F.explode(all_months).alias("month"))
+    first, last = (F.coalesce(c, F.lit(0)).cast(TOTAL) for c in ["then", "now"])
+    return grid.join(per, ["month", "zip"], "left").select(
+        "month", "zip", first.alias("first_reported"), last.alias("restated"), (last - first).cast(TOTAL).alias("change")
+    )

@@ -62,6 +62,11 @@ def monthly_revenue_by_location(spark: SparkSession, root: str) -> DataFrame:
     return revenue.monthly_revenue_by_location(_tables(spark, root), 2025)
 
 
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How far late rows and amended bookings have changed each month's revenue since it closed."""
+    return revenue.revenue_restatements(_tables(spark, root), 2025)
+
+
 def revenue_by_model(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_by_model(_tables(spark, root, ["bookings", "assigns", "car_models"]), LO, HI)
 
@@ -242,6 +247,45 @@ GROUP BY m.lo, l.zip, l.lname
 """
 
 
+def _monthly(known: str) -> str:
+    """Revenue by month and zip from the bookings, assigns and hires rows that are known for a month m."""
+    return f"""
+  SELECT lo, zip, sum(amount) AS revenue FROM (
+    WITH cb AS (
+      SELECT m.lo, m.hi, x.* FROM months m JOIN (SELECT DISTINCT * FROM bookings) x ON {known} WHERE x.bid IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY m.lo, x.bid ORDER BY x.logged_at DESC) = 1
+    ),
+    win AS (SELECT * FROM cb WHERE sdate <= hi AND sdate + (days - 1) >= lo),
+    used AS (SELECT DISTINCT m.lo, x.bid, x.plate FROM months m JOIN assigns x ON {known})
+    SELECT w.lo, w.zip, p.daily * w.days AS amount
+    FROM win w JOIN (SELECT DISTINCT brand, model, daily FROM car_models) p ON w.brand = p.brand AND w.model = p.model
+    WHERE (w.lo, w.bid) IN (SELECT (lo, bid) FROM used WHERE bid IS NOT NULL)
+    UNION ALL
+    SELECT m.lo, e.zip, (x.todate - x.fromdate + 1) * 10
+    FROM (SELECT DISTINCT * FROM hires) x JOIN months m ON x.fromdate <= m.hi AND x.todate >= m.lo AND {known}
+    JOIN (SELECT DISTINCT eid, zip FROM employees) e ON x.eid = e.eid
+    UNION ALL
+    SELECT p.lo, c.zip, -100
+    FROM (SELECT DISTINCT w.lo, u.plate FROM used u JOIN win w ON u.bid = w.bid AND u.lo = w.lo) p
+    JOIN (SELECT DISTINCT plate, zip FROM car_details) c ON p.plate = c.plate
+  ) GROUP BY lo, zip"""
+
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH months AS (
+  SELECT CAST(m AS DATE) AS lo, CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS hi
+  FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 MONTH) t(m)
+),
+before AS ({_monthly("CAST(x.logged_at AS DATE) <= m.hi")}),
+since AS ({_monthly("true")})
+SELECT m.lo AS month, l.zip, CAST(coalesce(b.revenue, 0) AS DECIMAL(38,4)) AS first_reported,
+  CAST(coalesce(s.revenue, 0) AS DECIMAL(38,4)) AS restated,
+  CAST(coalesce(s.revenue, 0) - coalesce(b.revenue, 0) AS DECIMAL(38,4)) AS change
+FROM months m CROSS JOIN (SELECT DISTINCT zip FROM locations WHERE zip IS NOT NULL) l
+LEFT JOIN before b ON b.lo = m.lo AND b.zip = l.zip LEFT JOIN since s ON s.lo = m.lo AND s.zip = l.zip
+"""
+
+
 def _board(lo: dt.date, hi: dt.date) -> str:
     return f"""(
   SELECT zip, revenue, row_number() OVER (ORDER BY revenue DESC, lname COLLATE "C" ASC, zip ASC) AS position

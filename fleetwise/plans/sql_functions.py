@@ -1,8 +1,8 @@
 """Revenue and office ranking as SQL functions for SQL callers.
 
-``register_rental_sql`` registers the rental tables' derived views (current
-booking versions, assigned bids, model prices, distinct hires, office links)
-and two temporary SQL functions over them:
+``register_rental_sql`` registers the rental tables' derived views (latest booking
+versions, assigned bids, model prices, distinct hires, office links) and two
+temporary SQL functions over them:
 
 - ``compute_revenue(lo DATE, hi DATE)`` returns DECIMAL(38,4);
 - ``top_n_location(n INT, lo DATE, hi DATE)`` returns TABLE(lname, revenue, rank).
@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.functions.versions import assigned_bids, car_zips, current_bookings, employee_zips
-from fleetwise.operators.revenue import BOOKING_COLUMNS, HIRE_RATE, PER_CAR
+from fleetwise.functions.versions import assigned_bids, car_zips, employee_zips
+from fleetwise.operators.revenue import HIRE_RATE, PER_CAR
 from fleetwise.plans import revenue as revenue_jobs
 from fleetwise.sources.tables import load_tables, register_views
 
@@ -27,18 +27,24 @@ TABLES = ["locations", "bookings", "assigns", "car_models", "hires", "employees"
 
 _WINDOW = "sdate <= hi AND date_add(sdate, days - 1) >= lo"
 
+# Bookings in the window whose row is the latest of their bid; only these rows are moved whole.
+_CURRENT = f"""(
+  SELECT DISTINCT v.bid, v.sdate, v.days, v.brand, v.model, v.zip
+  FROM bookings v JOIN fw_latest_bookings l ON v.bid = l.bid AND v.logged_at = l.logged_at
+  WHERE {_WINDOW}
+)"""
+
 _RENT = f"""
   SELECT b.bid, b.zip, CAST(p.daily * b.days AS DECIMAL(38,4)) AS amount
-  FROM fw_current_bookings b JOIN fw_model_prices p ON b.brand = p.brand AND b.model = p.model
-  WHERE b.bid IN (SELECT bid FROM fw_assigned_bids) AND {_WINDOW.replace('sdate', 'b.sdate').replace('days', 'b.days')}
+  FROM {_CURRENT} b JOIN fw_model_prices p ON b.brand = p.brand AND b.model = p.model
+  WHERE b.bid IN (SELECT bid FROM fw_assigned_bids)
 """
 _HIRE = f"""
   SELECT eid, CAST((datediff(todate, fromdate) + 1) * {HIRE_RATE} AS DECIMAL(38,4)) AS amount
   FROM fw_hires WHERE fromdate <= hi AND todate >= lo
 """
 _PLATES = f"""
-  SELECT DISTINCT a.plate FROM fw_assign_plates a JOIN fw_current_bookings b ON a.bid = b.bid
-  WHERE {_WINDOW.replace('sdate', 'b.sdate').replace('days', 'b.days')}
+  SELECT DISTINCT a.plate FROM fw_assign_plates a JOIN {_CURRENT} b ON a.bid = b.bid
 """
 
 COMPUTE_REVENUE_FUNCTION = f"""
@@ -80,7 +86,7 @@ def register_rental_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> No
     """Register the tables under their own names, the derived views and the two SQL functions."""
     register_views(tables)
     views = {
-        "fw_current_bookings": current_bookings(tables["bookings"], BOOKING_COLUMNS),
+        "fw_latest_bookings": tables["bookings"].groupBy("bid").agg(F.max("logged_at").alias("logged_at")),
         "fw_assigned_bids": assigned_bids(tables["assigns"]),
         "fw_model_prices": tables["car_models"].select("brand", "model", "deposit", "daily").distinct(),
         "fw_hires": tables["hires"].distinct(),
