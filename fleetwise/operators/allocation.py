@@ -151,9 +151,11 @@ def segments(live: DataFrame) -> DataFrame:
     return out.select("bid", "sdate", "edate", "pool", F.coalesce("_seg_here", "_prev_start").alias("seg"))
 
 
-def auto_assign(tables: dict[str, DataFrame]) -> DataFrame:
-    """(bid, plate) new assignments made by first-fit in ascending bid."""
+def auto_assign(tables: dict[str, DataFrame], bids: DataFrame | None = None) -> DataFrame:
+    """(bid, plate) new assignments made by first-fit in ascending bid, for all pending bookings or those in ``bids``."""
     pending = pending_bookings(tables)
+    if bids is not None:
+        pending = pending.join(bids.select("bid"), "bid", "left_semi")
     cars = pool_cars(tables)
     pool_key = F.struct(*POOL)
     # empty or unknown periods block nothing and are blocked by nothing
@@ -188,6 +190,30 @@ def auto_assign(tables: dict[str, DataFrame]) -> DataFrame:
     return direct.unionByName(fitted)
 
 
+def displaced_bookings(tables: dict[str, DataFrame], decisions: DataFrame) -> DataFrame:
+    """Bookings whose stored assignments were all rejected and whose keys were not handed over.
+
+    ``decisions`` are those of the assignment replay. Returns bid, old_plate and reason; of
+    several rejected rows the first to arrive counts.
+    """
+    first = F.min_by(F.struct("plate", "reason"), "seq")
+    judged = decisions.where("bid IS NOT NULL").groupBy("bid").agg(F.max("accepted").alias("kept"), first.alias("_first"))
+    known = current_bookings(tables["bookings"], ["sdate"]).where("sdate IS NOT NULL")
+    out = judged.where("NOT kept").join(known, "bid", "left_semi").join(tables["handover"], "bid", "left_anti")
+    return out.select("bid", F.col("_first.plate").alias("old_plate"), F.col("_first.reason").alias("reason"))
+
+
+def reassign_cars(tables: dict[str, DataFrame], displaced: DataFrame) -> DataFrame:
+    """Displaced bookings with the car each gets instead, null where none is free.
+
+    All of them give up their cars before the first gets another; every other stored
+    assignment keeps its car, even if it was rejected.
+    """
+    kept = tables["assigns"].join(displaced.select("bid"), "bid", "left_anti")
+    new = auto_assign(dict(tables, assigns=kept), displaced).withColumnRenamed("plate", "new_plate")
+    return displaced.join(new, "bid", "left").select("bid", "old_plate", "reason", "new_plate")
+
+
 def allocation_shortfall(tables: dict[str, DataFrame], assigned: DataFrame) -> DataFrame:
     """Pending bookings left without a car by ``assigned``, with the reason."""
     pending = pending_bookings(tables)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.operators import allocation
+from fleetwise.operators import admission, allocation
 from fleetwise.session import new_output_dir
 from fleetwise.sources.tables import load_tables
 
@@ -31,6 +31,23 @@ def auto_assign(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return new
 
 
+def reassign_rejected_cars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Another car for each booking whose assignment breaks a rule and whose keys are still at the office.
+
+    Writes the assignments table with the new cars in place of the old ones to
+    ``out/assigns``; bookings left without a car are not in it.
+    """
+    tables = load_tables(spark, root, [*TABLES, "handover"])
+    out = out or new_output_dir(spark, "reassign_rejected_cars")
+    displaced = allocation.displaced_bookings(tables, admission.admit_assignments(tables)).checkpoint()
+    allocation.reassign_cars(tables, displaced).write.mode("overwrite").parquet(f"{out}/reassigned")
+    moved = spark.read.parquet(f"{out}/reassigned")
+    kept = tables["assigns"].join(moved, "bid", "left_anti")
+    new = moved.where("new_plate IS NOT NULL").select("bid", F.col("new_plate").alias("plate"), F.current_timestamp().alias("logged_at"))
+    kept.unionByName(new).write.mode("overwrite").parquet(f"{out}/assigns")
+    return moved
+
+
 def allocation_shortfall(spark: SparkSession, root: str) -> DataFrame:
     tables = load_tables(spark, root, TABLES)
     return allocation.allocation_shortfall(tables, allocation.auto_assign(tables))

@@ -189,6 +189,38 @@ def auto_assign(root: str) -> list[tuple]:
     return out
 
 
+def reassign_rejected_cars(root: str) -> list[tuple]:
+    """Rejected bookings whose keys are at the office give up their cars, then take the first free one by bid."""
+    cb = current_bookings(root)
+    handed = {int(x) for x in read(root, "handover")["bid"].dropna()}
+    judged: dict[int, list] = {}
+    for _, bid, plate, accepted, reason in admit_assignments(root):
+        if bid is not None:
+            judged.setdefault(int(bid), []).append((plate, accepted, reason))
+    displaced = {
+        b: rows[0] for b, rows in judged.items()
+        if not any(r[1] for r in rows) and b not in handed and b in cb and cb[b]["sdate"] is not None
+    }
+    shares_day = lambda p, q: p is not None and q is not None and p[0] <= p[1] and q[0] <= q[1] and p[0] <= q[1] and q[0] <= p[1]
+    held = [
+        (r["plate"], _period(cb.get(int(r["bid"])))) for r in _records(read(root, "assigns"))
+        if r["bid"] is not None and int(r["bid"]) not in displaced
+    ]
+    cars = sorted(
+        (c for c in _records(read(root, "car_details")) if None not in (c["plate"], c["brand"], c["model"], c["zip"])),
+        key=lambda c: c["plate"],
+    )
+    out = []
+    for bid in sorted(displaced):
+        booked, old = cb[bid], displaced[bid]
+        pool = [c["plate"] for c in cars if all(c[k] == booked[k] for k in ("brand", "model", "zip"))]
+        new = next((p for p in pool if not any(q == p and shares_day(days, _period(booked)) for q, days in held)), None)
+        if new is not None:
+            held.append((new, _period(booked)))
+        out.append((bid, old[0], old[2], new))
+    return out
+
+
 def _calls(root: str, proc: str) -> list[dict]:
     c = read(root, "admin_calls")
     c = c[c["proc"] == proc].drop_duplicates(subset=["call_id"])

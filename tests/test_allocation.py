@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwise.operators import allocation
+from fleetwise.plans import allocation as jobs
 from fleetwise.schema import SCHEMAS
 from fleetwise.sources.tables import load_tables
 from tests import models
@@ -22,6 +23,16 @@ def test_first_fit_matches_sequential_model(spark, data_dir, folder):
     assert got == sorted(models.auto_assign(root))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rejected_cars_are_replaced_as_in_sequential_model(spark, data_dir, folder, tmp_path):
+    root = os.path.join(data_dir, folder)
+    got = sorted(tuple(r) for r in jobs.reassign_rejected_cars(spark, root, out=str(tmp_path)).collect())
+    assert got == models.reassign_rejected_cars(root)
+    assert all(new is None or new != old for _, old, _, new in got)
+    stored = {r["bid"]: r["plate"] for r in spark.read.parquet(str(tmp_path / "assigns")).collect()}
+    assert all(stored.get(bid) == new for bid, _, _, new in got)
+
+
 def test_shortfall_and_assignments_cover_pending_once(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     t = load_tables(spark, root, TABLES)
