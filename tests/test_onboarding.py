@@ -79,3 +79,27 @@ def test_accepted_rows_are_appended_to_the_named_tables(spark, data_dir, tmp_pat
         assert now.count() == old.count() + new and new > 0
         assert old.exceptAll(now).isEmpty()
     assert read_table(spark, into, "car_returns").where("logged_at IS NULL").isEmpty()
+
+
+def test_run_stopped_between_two_tables_is_finished_by_the_next(spark, data_dir, tmp_path, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    into, whole, out = (str(tmp_path / name) for name in ["tables", "whole", "out"])
+    for name in ["employees", "drivers"]:
+        read_table(spark, root, name).write.parquet(table_path(into, name))
+    append = jobs.append_table
+
+    def stop_at_drivers(rows, path):
+        if path == table_path(into, "drivers"):
+            raise OSError("stopped")
+        append(rows, path)
+
+    monkeypatch.setattr(jobs, "append_table", stop_at_drivers)
+    with pytest.raises(OSError):
+        jobs.onboard_staff(spark, root, out=out, into=into)
+    monkeypatch.setattr(jobs, "append_table", append)
+    for _ in range(2):
+        jobs.onboard_staff(spark, root, out=out, into=into)
+    jobs.onboard_staff(spark, root, out=whole)
+    for name in ["employees", "drivers"]:
+        rows, expected = (sorted(map(str, read_table(spark, f, name).collect())) for f in [into, f"{whole}/tables"])
+        assert rows == expected
