@@ -68,39 +68,25 @@ def idle_car_days_by_pool(tables: dict[str, DataFrame]) -> DataFrame:
 def renter_repeat_rate(tables: dict[str, DataFrame], within: int = 90) -> DataFrame:
     """Per office its renters, and how many booked again within some days of a booking's last day.
 
-    Each booking is compared with the renter's next one made on or after its last
-    day, so a renter with very many bookings costs a sort, not pairs.
+    A booking's days of grace run from its last day. The bookings that its renter made by
+    their start and by their end are counted in one running count over the renter's days,
+    so a renter with very many bookings costs a sort, not pairs.
     """
     made = current_bookings(tables["bookings"], ["email", "zip", "sdate", "days", "bdate"]).where("email IS NOT NULL AND zip IS NOT NULL")
-    made = made.select("email", "zip", "bid", "bdate", booking_end().alias("last"))
-    # both kinds of event in one order: a last day comes before bookings made that day
-    events = made.select("email", "zip", "bid", F.col("last").alias("day"), F.lit(0).alias("kind")).where("day IS NOT NULL").unionByName(
-        made.select("email", "zip", "bid", F.col("bdate").alias("day"), F.lit(1).alias("kind"))
-    )
-    later = Window.partitionBy("email").orderBy("day", "kind").rowsBetween(1, Window.unboundedFollowing)
-    soonest = F.first(F.when(F.col("kind") == 1, F.col("day")), ignorenulls=True).over(later)
-    seen = events.withColumn("soonest", soonest)
-    # a booking made on or after its own last day could be that next one; these few are compared with the others
-    own = made.where("bdate >= last").select("bid").distinct()
-    late = made.join(own, "bid", "left_semi").select("email", F.col("bid").alias("b"), F.col("last").alias("l"), "zip")
-    others = made.select("email", F.col("bid").alias("ob"), F.col("bdate").alias("ob_date"))
-    again_late = (
-        late.join(others, "email")
-        .where((F.col("ob") != F.col("b")) & F.datediff("ob_date", "l").between(0, within))
-        .select("zip", "email")
-    )
-    again = (
-        seen.where((F.col("kind") == 0) & (F.datediff("soonest", "day") <= within))
-        .join(own, "bid", "left_anti")
-        .select("zip", "email")
-        .unionByName(again_late)
-        .distinct()
-        .withColumn("again", F.lit(1))
-    )
+    made = made.withColumn("last", booking_end())
+    # on the same day the start comes before bookings made, and the end after them
+    days = [F.col("last"), F.col("bdate"), F.date_add("last", within)]
+    events = F.array(*[F.struct(day.alias("day"), F.lit(kind).alias("kind")) for kind, day in enumerate(days)])
+    by_day = Window.partitionBy("email").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    is_made = (F.col("kind") == 1) & F.col("day").isNotNull()
+    counted = made.select("email", "zip", "bid", "bdate", "last", F.inline(events)).withColumn("made", F.count(F.when(is_made, 1)).over(by_day))
+    by = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("made")))
+    itself = F.max(F.coalesce(F.datediff("bdate", "last").between(0, within), F.lit(False)).cast("int"))
+    again = counted.groupBy("zip", "email", "bid").agg((by(2) - by(0) > itself).alias("again"))
     return (
-        made.select("zip", "email").distinct().join(again, ["zip", "email"], "left")
+        again.groupBy("zip", "email").agg(F.max("again").alias("again"))
         .groupBy("zip")
-        .agg(F.count("*").alias("renters"), F.count("again").alias("repeat_renters"))
+        .agg(F.count("*").alias("renters"), F.count_if("again").alias("repeat_renters"))
         .withColumn("repeat_rate", F.col("repeat_renters") / F.col("renters"))
     )
 
