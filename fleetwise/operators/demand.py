@@ -5,11 +5,13 @@ A pool is a model at an office. Bookings count in their current version.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwise.functions.components import connected_components
-from fleetwise.functions.periods import booking_end
+from fleetwise.functions.periods import booking_end, utc_date
 from fleetwise.functions.versions import car_pools, current_bookings
 
 POOL = ["brand", "model", "zip"]
@@ -91,6 +93,32 @@ def renter_repeat_rate(tables: dict[str, DataFrame], within: int = 90) -> DataFr
     )
 
 
+def forecast_pickups(tables: dict[str, DataFrame], start: dt.date, days: int = 28, history: int = 364) -> DataFrame:
+    """Rentals that will start at each office on each of the next days, as known when ``start`` begins (UTC).
+
+    Returns zip, day, booked (made so far) and expected. Some bookings for a day are made
+    only after ``start``: of the rentals begun in the days of ``history``, the share that
+    was made no more days ahead than the day is away. That share of the office's mean
+    starts a day is added to what is booked. Offices without bookings get 0.
+    """
+    known = tables["bookings"].where(F.col("bid").isNotNull() & (utc_date("logged_at") < F.lit(start)))
+    current = known.groupBy("bid").agg(
+        F.max_by(F.struct("zip", "sdate"), "logged_at").alias("now"), F.min("logged_at").alias("made_at")
+    ).select("now.*", F.datediff("now.sdate", utc_date("made_at")).alias("ahead"))
+    past = current.where(F.col("sdate").between(F.lit(start - dt.timedelta(history)), F.lit(start - dt.timedelta(1))))
+    usual = past.groupBy("zip").agg((F.count("*") / F.lit(history)).alias("usual"))
+    shares = F.array(*[F.count_if(F.col("ahead") <= away) / F.nullif(F.count("*"), F.lit(0)) for away in range(days)])
+    still_to_come = past.agg(shares.alias("shares")).select(F.posexplode("shares").alias("away", "share"))
+    booked = current.groupBy("zip", F.col("sdate").alias("day")).agg(F.count("*").alias("booked"))
+
+    coming = F.sequence(F.lit(0), F.lit(days - 1))
+    grid = tables["locations"].select("zip").where("zip IS NOT NULL").distinct().select("zip", F.explode(coming).alias("away"))
+    grid = grid.join(still_to_come, "away").withColumn("day", F.date_add(F.lit(start), F.col("away")))
+    out = grid.join(usual, "zip", "left").join(booked, ["zip", "day"], "left")
+    made = F.coalesce("booked", F.lit(0))
+    return out.select("zip", "day", made.alias("booked"), (made + F.coalesce(F.col("usual") * F.col("share"), F.lit(0.0))).alias("expected"))
+
+
 def renter_account_groups(tables: dict[str, DataFrame]) -> DataFrame:
     """Emails that share payment cards, directly or through others, with the first email of their group."""
     cards = (

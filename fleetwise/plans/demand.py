@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwise.operators import demand
@@ -16,6 +18,10 @@ def idle_car_days_by_pool(spark: SparkSession, root: str) -> DataFrame:
     return demand.idle_car_days_by_pool(load_tables(spark, root, ["car_details", "assigns", "bookings"]))
 
 
+def forecast_pickups(spark: SparkSession, root: str, start: dt.date = dt.date(2026, 4, 1)) -> DataFrame:
+    return demand.forecast_pickups(load_tables(spark, root, ["bookings", "locations"]), start)
+
+
 def renter_repeat_rate(spark: SparkSession, root: str) -> DataFrame:
     return demand.renter_repeat_rate(load_tables(spark, root, ["bookings"]))
 
