@@ -67,6 +67,8 @@ FORMS = [
     (0, "the ~~~~~~~~~-## engine"),
 ]
 FILLED = 100
+#: From this many spans of texts on, filled-in forms weigh more, so that their share in what the trees learn stays.
+OUTWEIGHED = 20_000
 TELLING = r"(?i)(?:pass|secret|token|key|mail|phone|call|card|account|login)\W{0,5}$"
 FEATURES = [
     "chars", "digits", "upper", "lower", "switches", "dots", "dashes", "slashes", "spaces", "at",
@@ -182,21 +184,21 @@ def _chance(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("chance", vector_to_array("probability")[1])
 
 
-def _fitted(candidates: DataFrame, sample: int, precision: float) -> tuple[GBTClassificationModel, float]:
+def _fitted(candidates: DataFrame, precision: float) -> tuple[GBTClassificationModel, float]:
     """Boosted trees and the least chance from which held-out spans are private in `precision` of cases."""
-    share = F.pmod(F.xxhash64("row", "span.start"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     known = candidates.where("plain IS NOT NULL").drop("checked")
-    forms = _filled_forms(candidates.sparkSession)
-    chosen = stored(known.where(share * known.count() < sample).unionByName(forms), "labelled_spans")
+    weight = max(1.0, known.count() / OUTWEIGHED)
+    forms = _filled_forms(candidates.sparkSession).withColumn("weight", F.lit(weight))
+    labelled = stored(known.withColumn("weight", F.lit(1.0)).unionByName(forms), "labelled_spans")
     held_out = F.pmod(F.xxhash64("span.value", F.lit(3)), F.lit(5)) == 0
-    model = GBTClassifier(featuresCol="features", labelCol="plain", maxIter=12, maxDepth=4, seed=3).fit(
-        _assembler().transform(chosen.where(~held_out))
+    model = GBTClassifier(featuresCol="features", labelCol="plain", weightCol="weight", maxIter=12, maxDepth=4, seed=3).fit(
+        _assembler().transform(labelled.where(~held_out))
     )
     # checked formats are taken anyway, so they say nothing about the other spans
     steps = (
-        _chance(model, chosen.where(held_out & ~F.col("in_checked")))
+        _chance(model, labelled.where(held_out & ~F.col("in_checked")))
         .groupBy(F.floor(F.col("chance") * 50).alias("step"))
-        .agg(F.sum("plain").alias("private"), F.count("*").alias("all"))
+        .agg(F.sum(F.col("plain") * F.col("weight")).alias("private"), F.sum("weight").alias("all"))
         .orderBy(F.desc("step"))
         .collect()
     )
@@ -208,7 +210,7 @@ def _fitted(candidates: DataFrame, sample: int, precision: float) -> tuple[GBTCl
     return model, least
 
 
-def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
     """Find personal data in each text.
 
     docs needs doc_id and text; other columns are ignored. Returns one row per
@@ -218,8 +220,7 @@ def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float =
     right check digit; 8 to 15 digits). Secrets are what the classifier adds and
     never overlap the others. A null text is empty.
 
-    The classifier is fitted on FORMS and a bounded sample of about `sample` of the
-    proposed spans whose nature is plain.
+    The classifier is fitted on FORMS and on all proposed spans whose nature is plain.
     """
     text = F.coalesce("text", F.lit(""))
     checked = F.concat(*[found_spans(text, kind, pattern) for kind, pattern in PATTERNS.items()])
@@ -233,7 +234,7 @@ def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float =
         "found_spans",
     )
     candidates = _candidates(found)
-    model, least = _fitted(candidates, sample, precision)
+    model, least = _fitted(candidates, precision)
     kept = F.transform("checked", lambda s: s.dropFields("value", "before"))
     secret = F.struct(F.lit("secret").alias("kind"), F.col("span.start").alias("start"), F.col("span.end").alias("end"))
     chosen = (

@@ -154,6 +154,21 @@ def test_secrets_of_many_forms_and_harmless_numbers(spark):
     assert all(hits[name] <= 4 for name in harmless), hits
 
 
+def test_all_spans_of_known_nature_are_learned_from(spark, monkeypatch):
+    # made-up dates, more of them than the filled-in forms are meant to outweigh
+    text = F.array_join(F.transform(F.sequence(F.lit(10), F.lit(99)), lambda i: F.concat(F.lit("on 20"), i, F.lit("-01-02"))), " ")
+    learned, store = {}, personal_data.stored
+
+    def recorded(df, name):
+        learned[name] = store(df, name)
+        return learned[name]
+
+    monkeypatch.setattr(personal_data, "stored", recorded)
+    found = personal_data.find_personal_data(spark.range(300).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert found.where("size(spans) > 0").count() == 0
+    assert learned["labelled_spans"].where("span.value LIKE '20__-01-02'").count() >= 300 * 90
+
+
 def test_ordinal_grades_of_held_out_texts():
     rng = random.Random(3)
     make = {0: lambda: sentence(rng, 30) + " vile", 1: lambda: sentence(rng, 30).replace(" ", "&& "), 2: lambda: sentence(rng, 30)}
