@@ -23,6 +23,8 @@ from fleetwise.functions.periods import as_date
 from fleetwise.schema import FOREIGN_KEYS, KEYS, PHONE_MAX, PHONE_MIN, RENTAL_TABLES, UNIQUE, required_columns
 
 AS_OF = dt.date(2027, 1, 1)
+# Tables that stay small however many cars are rented; many rows link to one of theirs.
+SMALL_TABLES = {"locations", "car_models"}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -79,6 +81,15 @@ def audit_row_checks(tables: dict[str, DataFrame], as_of=AS_OF) -> DataFrame:
     return _union(frames).distinct()
 
 
+def _dealt(df: DataFrame, keys: list[str]) -> DataFrame:
+    """df dealt by its keys to as many tasks as the session shuffles into.
+
+    Keys compress to a small part of their size in memory. Left to itself, Spark merges
+    tasks by compressed size, which can give one task most keys of a table to sort.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def audit_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by two or more rows, or with a null part, as 'primary_key'."""
     frames = []
@@ -102,17 +113,23 @@ def audit_unique_names(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames).distinct()
 
 
-def orphans(child: DataFrame, child_cols: list[str], parent: DataFrame, parent_cols: list[str]) -> DataFrame:
-    """Child rows whose link columns are all non-null and match no parent row."""
-    parent_keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]).distinct()
-    return child.dropna(subset=child_cols).join(parent_keys, child_cols, "left_anti")
+def orphans(child: DataFrame, child_cols: list[str], parent: DataFrame, parent_cols: list[str], few_parents: bool = False) -> DataFrame:
+    """Child rows whose link columns are all non-null and match no parent row.
+
+    With ``few_parents``, many child rows may share a parent, so they aren't dealt by it.
+    """
+    rows, keys = child.dropna(subset=child_cols), parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)])
+    if few_parents:
+        return rows.join(keys.distinct(), child_cols, "left_anti")
+    return _dealt(rows, child_cols).join(_dealt(keys, child_cols), child_cols, "left_anti")
 
 
 def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose link finds no parent row, as 'foreign_key:<columns>'."""
     frames = []
     for child, cols, parent, pcols in FOREIGN_KEYS:
-        bad = orphans(tables[child], cols, tables[parent], pcols)
+        rows = tables[child].select(*dict.fromkeys([*KEYS[child], *cols]))
+        bad = orphans(rows, cols, tables[parent], pcols, few_parents=parent in SMALL_TABLES)
         rule = "foreign_key:" + ",".join(cols)
         frames.append(bad.select(F.lit(child).alias("table_name"), F.lit(rule).alias("rule"), row_key(child).alias("row_key")))
     return _union(frames).distinct()
