@@ -95,7 +95,8 @@ def audit_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for name in RENTAL_TABLES:
         keys = KEYS[name]
-        counted = tables[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        rows = tables[name] if name in SMALL_TABLES else _dealt(tables[name].select(*keys), keys)
+        counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
         bad = counted.where((F.col("_n") > 1) | any_null)
         frames.append(bad.select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), row_key(name).alias("row_key")))
