@@ -8,12 +8,13 @@ computed here in rounds (Blelloch, Fineman and Shun, SPAA 2012) rather than
 row by row:
 
 - stateless rules (links, model, office, row checks) decide most rows at once;
+- rows that share neither their key nor a day on their car or driver with another
+  are admitted directly; a pass over the periods in order of their start finds them;
 - every row that is left holds places: its key, and blocks of days on its car or
   driver (see :func:`fleetwise.operators.intervals.day_blocks`). Rows clash
   when they share a place, so the earliest row that a row clashes with is a
   minimum over its places, and clashing rows are never paired;
-- rows that clash with no other are admitted directly, and the rest go through
-  rounds: a row is admitted once no undecided or admitted row before it shares
+- these rows go through rounds: a row is admitted once no undecided or admitted row before it shares
   a place with it, and rejected once an admitted one does. The state is
   checkpointed every round.
 
@@ -23,18 +24,20 @@ are tested on insert.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwise.functions.links import flag_linked
 from fleetwise.functions.periods import booking_end
 from fleetwise.functions.sequence import arrival_sequence
 from fleetwise.functions.versions import current_of
-from fleetwise.operators.intervals import day_blocks, overlap_pairs, top_level
+from fleetwise.operators.intervals import bucketed, day_blocks, overlap_pairs, top_level
 from fleetwise.session import work_dir
 
 # A hire may end this many days after the booking's last day.
 END_SLACK_DAYS = 1
+# Periods of one car or driver are compared within stretches of this many days.
+STRETCH_DAYS = 28
 
 
 def _period_places(rows: DataFrame, resource: str, start: str, end: str) -> DataFrame:
@@ -45,8 +48,20 @@ def _period_places(rows: DataFrame, resource: str, start: str, end: str) -> Data
     return keys.unionByName(blocks.withColumnRenamed("level", "kind"))
 
 
+def _contested(first: DataFrame, resource: str, start: str, end: str) -> DataFrame:
+    """The rows that share their bid, or a day on their car or driver, with another row."""
+    spans = bucketed(first.where(F.col(start) <= F.col(end)), start, end, STRETCH_DAYS)
+    in_order = Window.partitionBy(resource, "_bucket").orderBy(start, "seq")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.lead(start).over(in_order)
+    meeting = spans.withColumns({"_reached": reached, "_following": following}).where(
+        (F.col("_reached") >= F.col(start)) | (F.col("_following") <= F.col(end))
+    )
+    return meeting.select(*first.columns).unionByName(first.where("shared")).distinct()
+
+
 def admitted_on_resource(rows: DataFrame, resource: str, start: str, end: str, rule: str) -> tuple[DataFrame, DataFrame]:
-    """(seqs admitted, seqs that clash with a row admitted before them) when rows share a car or driver.
+    """(rows admitted, seqs that clash with a row admitted before them) when rows share a car or driver.
 
     Copies of a row share its bid and its clashes, so they never get in once the
     first was judged: only the first eligible one of each is compared with others.
@@ -54,10 +69,18 @@ def admitted_on_resource(rows: DataFrame, resource: str, start: str, end: str, r
     """
     work_dir(rows.sparkSession)
     periods = rows.select("seq", resource, start, end)
-    first = rows.where("eligible").groupBy("bid", resource, start, end).agg(F.min("seq").alias("seq")).checkpoint()
-    admitted = admit_by_places(_period_places(first, resource, start, end), ["kind", "name", "at"]).checkpoint()
-    kept = periods.join(admitted, "seq", "left_semi")
-    late = overlap_pairs(periods, resource, "seq", start, end, rule=rule, other=kept).where("r_seq < l_seq")
+    first = (
+        rows.where("eligible").select("seq", "bid", resource, start, end).repartition("bid")
+        .groupBy("bid", resource, start, end).agg(F.min("seq").alias("seq"))
+        .withColumn("shared", F.count("*").over(Window.partitionBy("bid")) > 1)
+        .checkpoint()
+    )
+    contested = _contested(first, resource, start, end).checkpoint()
+    settled = admit_by_places(_period_places(contested, resource, start, end), ["kind", "name", "at"])
+    refused = contested.select("seq").join(settled, "seq", "left_anti")
+    admitted = first.drop("shared").join(refused, "seq", "left_anti").checkpoint()
+    kept = admitted.select(*periods.columns)
+    late = overlap_pairs(periods, resource, "seq", start, end, rule=rule, other=kept, width=STRETCH_DAYS).where("r_seq < l_seq")
     return admitted, late.select(F.col("l_seq").alias("seq")).distinct()
 
 
@@ -122,26 +145,27 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def _label(rows: DataFrame, admitted: DataFrame, clashed: DataFrame, key: str, before: list[tuple[str, Column]],
+def _label(rows: DataFrame, admitted: DataFrame, clashed: DataFrame | None, key: str, before: list[tuple[str, Column]],
            clash: str | None, after: list[tuple[str, Column]], key_rule: str, last: list[tuple[str, Column]]) -> DataFrame:
     """Adds accepted and reason to every row.
 
+    ``admitted`` holds the seq and key of the rows that got in, one for each key.
     Reason order: ``before`` stateless rules, then the resource clash (seqs in
     ``clashed``), then ``after``
     stateless rules, then the key rule (an admitted row with a smaller seq and
     the same key), then ``last`` stateless rules.
     """
-    adm = admitted.select("seq", F.lit(True).alias("accepted_"))
-    clashed = clashed.select("seq", F.lit(True).alias("_clash"))
-    first_key = rows.join(admitted, "seq", "left_semi").groupBy(key).agg(F.min("seq").alias("_key_first"))
-    r = rows.join(adm, "seq", "left").join(clashed, "seq", "left").join(first_key, key, "left")
+    first_key = admitted.select(key, F.col("seq").alias("_key_first"))
+    r = rows.join(first_key, key, "left")
+    if clash is not None:
+        r = r.join(clashed.select("seq", F.lit(True).alias("_clash")), "seq", "left")
     checks = list(before)
     if clash is not None:
         checks.append((clash, F.col("_clash")))
     checks += after
     checks.append((key_rule, F.col("seq") > F.col("_key_first")))
     checks += last
-    accepted = F.coalesce(F.col("accepted_"), F.lit(False))
+    accepted = F.coalesce(F.col("seq") == F.col("_key_first"), F.lit(False))
     return r.withColumn("accepted", accepted).withColumn(
         "reason", F.when(accepted, F.lit(None).cast("string")).otherwise(_first_reason(checks))
     )
@@ -158,26 +182,22 @@ def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = No
         tables["assigns"].select("bid", "plate", "logged_at"), ["logged_at", "bid", "plate"], prior, offset, ["plate", "bid"]
     )
     cb = current_of(tables, ["bid", "sdate", "days", "zip", "brand", "model"]).select(
-        "bid", "sdate", "days", F.col("zip").alias("b_zip"), F.col("brand").alias("b_brand"), F.col("model").alias("b_model")
+        "bid", "sdate", "days", F.col("zip").alias("b_zip"), F.col("brand").alias("b_brand"), F.col("model").alias("b_model"),
+        F.lit(True).alias("bid_known"),
     )
-    cars = tables["car_details"].select("plate", "brand", "model", "zip").distinct()
-    rows = a.join(cb, "bid", "left").withColumn("edate", booking_end())
-    wrong_zip = (
-        rows.select("seq", "plate", "b_zip")
-        .join(cars.select("plate", F.col("zip").alias("c_zip")), "plate")
-        .where(F.col("b_zip") != F.col("c_zip"))
-        .select("seq", F.lit(True).alias("bad_zip"))
-        .distinct()
+    cars = tables["car_details"].groupBy("plate").agg(
+        F.collect_set(F.struct("brand", "model")).alias("_models"), F.collect_set("zip").alias("_zips"), F.lit(True).alias("plate_known")
     )
-    right_model = (
-        rows.select("seq", "plate", "b_brand", "b_model")
-        .join(cars.select("plate", F.col("brand").alias("b_brand"), F.col("model").alias("b_model")), ["plate", "b_brand", "b_model"], "left_semi")
-        .select("seq", F.lit(True).alias("model_ok"))
-        .distinct()
+    rows = a.join(cb, "bid", "left").join(cars, "plate", "left").withColumns(
+        {
+            "edate": booking_end(),
+            "bad_zip": F.exists("_zips", lambda z: z != F.col("b_zip")),
+            "model_ok": F.exists("_models", lambda m: (m["brand"] == F.col("b_brand")) & (m["model"] == F.col("b_model"))),
+            "bid_known": F.coalesce("bid_known", F.lit(False)),
+            "plate_known": F.coalesce("plate_known", F.lit(False)),
+        }
     )
-    rows = rows.join(wrong_zip, "seq", "left").join(right_model, "seq", "left")
-    rows = flag_linked(rows, ["bid"], tables["bookings"], ["bid"], "bid_known")
-    rows = flag_linked(rows, ["plate"], tables["car_details"], ["plate"], "plate_known")
+    rows = rows.drop("_models", "_zips", "days", "b_zip", "b_brand", "b_model")
     rows = rows.checkpoint()
     stateless = [
         ("assigned_location", F.col("bad_zip")),
@@ -203,15 +223,10 @@ def admit_handovers(tables: dict[str, DataFrame], prior: DataFrame | None = None
     """
     h = _arrivals(tables["handover"].select("bid", "eid", "logged_at"), ["logged_at", "bid", "eid"], prior, offset, ["bid"])
     cb = current_of(tables, ["bid", "zip"]).select("bid", F.col("zip").alias("b_zip"))
-    emp = tables["employees"].select("eid", F.col("zip").alias("e_zip")).distinct()
-    rows = h.join(cb, "bid", "left")
-    wrong_zip = (
-        rows.select("seq", "eid", "b_zip").join(emp, "eid").where(F.col("b_zip") != F.col("e_zip"))
-        .select("seq", F.lit(True).alias("bad_zip")).distinct()
-    )
-    rows = rows.join(wrong_zip, "seq", "left")
-    rows = flag_linked(rows, ["bid"], tables["assigns"], ["bid"], "bid_known")
-    rows = flag_linked(rows, ["eid"], tables["employees"], ["eid"], "eid_known")
+    staff = tables["employees"].groupBy("eid").agg(F.collect_set("zip").alias("_zips"), F.lit(True).alias("eid_known"))
+    rows = h.join(staff, "eid", "left").join(cb, "bid", "left")
+    rows = rows.withColumn("bad_zip", F.exists("_zips", lambda z: z != F.col("b_zip"))).withColumn("eid_known", F.coalesce("eid_known", F.lit(False)))
+    rows = flag_linked(rows.drop("_zips", "b_zip"), ["bid"], tables["assigns"], ["bid"], "bid_known")
     before = [
         ("handover_location", F.col("bad_zip")),
         ("not_null", F.col("bid").isNull() | F.col("eid").isNull()),
@@ -222,9 +237,8 @@ def admit_handovers(tables: dict[str, DataFrame], prior: DataFrame | None = None
         & F.col("bid_known") & F.col("eid_known")
     )
     rows = rows.withColumn("eligible", eligible).checkpoint()
-    admitted = rows.where("eligible").groupBy("bid").agg(F.min("seq").alias("seq")).select("seq")
-    no_clashes = rows.sparkSession.createDataFrame([], "seq bigint")
-    out = _label(rows, admitted, no_clashes, "bid", before, None, [], "primary_key", fk)
+    admitted = rows.where("eligible").groupBy("bid").agg(F.min("seq").alias("seq"))
+    out = _label(rows, admitted, None, "bid", before, None, [], "primary_key", fk)
     return out.where("_new").select("seq", "bid", "eid", "logged_at", "accepted", "reason")
 
 

@@ -99,6 +99,22 @@ def _admitted(spark, rows):
     return sorted(r["seq"] for r in ops.admitted_on_resource(df, "plate", "sdate", "edate", "share_day")[0].collect())
 
 
+def test_only_rows_that_clash_are_compared_by_places(spark, monkeypatch):
+    # made-up bookings: 200 of one car one after another, two that overlap, and one bid on two cars
+    day = lambda n: dt.date(2025, 1, 1) + dt.timedelta(n)
+    rows = [(i, i, "P", day(3 * i), day(3 * i + 2)) for i in range(200)]
+    rows += [(300, 300, "Q", day(0), day(40)), (301, 301, "Q", day(40), day(41)), (302, 302, "R", day(0), day(1)), (303, 302, "S", day(0), day(1))]
+    compared, replay = set(), ops.admit_by_places
+
+    def recorded(places, place):
+        compared.update(r["seq"] for r in places.select("seq").distinct().collect())
+        return replay(places, place)
+
+    monkeypatch.setattr(ops, "admit_by_places", recorded)
+    assert _admitted(spark, rows) == _replayed(rows)
+    assert compared == {300, 301, 302, 303}
+
+
 def test_ten_thousand_bookings_of_one_car_in_one_week(spark):
     # made-up bookings, all different, that nearly all clash with each other
     rng = random.Random(1)
