@@ -1,4 +1,4 @@
-"""Violation rows: (table_name, rule, row_key), all strings."""
+"""Keys of rows: violation rows (table_name, rule, row_key), all strings, and ranges of ids."""
 
 from __future__ import annotations
 
@@ -14,3 +14,21 @@ def row_key(name: str) -> Column:
     """The row's key columns as text joined by '|', a null part as empty text."""
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in KEYS[name]]
     return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
+
+
+def within_ranges(rows: DataFrame, column: str, ranges: int = 200) -> Column:
+    """Whether ``column`` lies near an id of ``rows``: a test that every id of ``rows`` passes.
+
+    Ids are cut into ranges that widen with the distance from the median of ``rows``, so there are
+    few of them however far off a single id lies; those that hold an id of ``rows`` pass. Where ids
+    grow with time, this keeps most of a table's history out of a join with a few days' rows
+    before anything is shuffled.
+    """
+    ids = rows.select(column).dropna()
+    found = ids.agg(F.percentile_approx(column, [0.05, 0.5, 0.95])).first()[0]
+    if found is None:
+        return F.lit(False)
+    low, middle, high = map(float, found)
+    away = (F.col(column).cast("double") - F.lit(middle)) / F.lit(high - low + 1)
+    at = (F.signum(away) * F.floor(F.log2(F.abs(away) + 1) * ranges)).cast("int")
+    return F.coalesce(at.isin([r[0] for r in ids.select(at).distinct().collect()]), F.lit(False))

@@ -9,7 +9,8 @@ row by row:
 
 - stateless rules (links, model, office, row checks) decide most rows at once;
 - rows that share neither their key nor a day on their car or driver with another
-  are admitted directly; a pass over the periods in order of their start finds them;
+  are decided by those rules alone; a pass over the periods in order of their start
+  finds the others, and only they take part in what follows;
 - every row that is left holds places: its key, and blocks of days on its car or
   driver (see :func:`fleetwise.operators.intervals.day_blocks`). Rows clash
   when they share a place, so the earliest row that a row clashes with is a
@@ -27,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwise.functions.keys import within_ranges
 from fleetwise.functions.links import flag_linked
 from fleetwise.functions.periods import booking_end
 from fleetwise.functions.sequence import arrival_sequence
@@ -48,16 +50,17 @@ def _period_places(rows: DataFrame, resource: str, start: str, end: str) -> Data
     return keys.unionByName(blocks.withColumnRenamed("level", "kind"))
 
 
-def _contested(first: DataFrame, resource: str, start: str, end: str) -> DataFrame:
-    """The rows that share their bid, or a day on their car or driver, with another row."""
-    spans = bucketed(first.where(F.col(start) <= F.col(end)), start, end, STRETCH_DAYS)
-    in_order = Window.partitionBy(resource, "_bucket").orderBy(start, "seq")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    following = F.lead(start).over(in_order)
-    meeting = spans.withColumns({"_reached": reached, "_following": following}).where(
-        (F.col("_reached") >= F.col(start)) | (F.col("_following") <= F.col(end))
-    )
-    return meeting.select(*first.columns).unionByName(first.where("shared")).distinct()
+def _contested(rows: DataFrame, resource: str, start: str, end: str) -> DataFrame:
+    """The rows that share their bid, or a day on their car or driver, with another row.
+
+    A period that ends before it starts counts from the earlier to the later of its days.
+    """
+    spans = bucketed(rows.where(F.col(resource).isNotNull()), start, end, STRETCH_DAYS).withColumn("_hi", F.greatest(start, end))
+    in_order = Window.partitionBy(resource, "_bucket").orderBy("_lo", "seq")
+    reached = F.max("_hi").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.lead("_lo").over(in_order)
+    meeting = spans.withColumns({"_reached": reached, "_following": following}).where("_reached >= _lo OR _following <= _hi")
+    return meeting.select(*rows.columns).unionByName(rows.where("shared")).distinct()
 
 
 def admitted_on_resource(rows: DataFrame, resource: str, start: str, end: str, rule: str) -> tuple[DataFrame, DataFrame]:
@@ -117,24 +120,19 @@ def admit_by_places(places: DataFrame, place: list[str]) -> DataFrame:
     return free.unionByName(live.select("seq").distinct())
 
 
-def _arrivals(new: DataFrame, order: list[str], prior: DataFrame | None, offset: int, links: list[str]) -> DataFrame:
-    """New rows numbered offset + 1.. in arrival order, plus the earlier admitted rows near them.
+def _arrivals(new: DataFrame, order: list[str], prior: DataFrame | None, offset: int) -> tuple[DataFrame, DataFrame | None]:
+    """(new rows numbered offset + 1.. in arrival order and earlier admitted rows with bids near theirs, the other earlier ones).
 
     ``prior`` holds rows admitted earlier, with their seq (all below offset).
-    Admitted rows never clash with each other, so they stay admitted; only
-    those sharing a ``links`` value with a new row can affect the new rows,
-    and only those are kept. ``_new`` marks the rows to report.
+    Admitted rows never clash with each other, so they stay admitted.
+    ``_new`` marks the rows to report.
     """
     a = arrival_sequence(new, order)
     a = a.withColumn("seq", F.col("seq") + F.lit(offset)).withColumn("_new", F.lit(True))
     if prior is None:
-        return a
-    near = None
-    for c in links:
-        part = prior.join(a.select(c).where(F.col(c).isNotNull()).distinct(), c, "left_semi")
-        near = part if near is None else near.unionByName(part)
-    near = near.distinct().withColumn("_new", F.lit(False))
-    return a.unionByName(near.select(*a.columns))
+        return a, None
+    near = within_ranges(a, "bid")
+    return a.unionByName(prior.where(near).withColumn("_new", F.lit(False)), allowMissingColumns=True), prior.where(~near)
 
 
 def _first_reason(checks: list[tuple[str, Column]]) -> Column:
@@ -145,42 +143,56 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def _label(rows: DataFrame, admitted: DataFrame, clashed: DataFrame | None, key: str, before: list[tuple[str, Column]],
-           clash: str | None, after: list[tuple[str, Column]], key_rule: str, last: list[tuple[str, Column]]) -> DataFrame:
-    """Adds accepted and reason to every row.
+def _shared() -> Column:
+    """Whether another row has the row's bid."""
+    return F.count("*").over(Window.partitionBy("bid")) > 1
+
+
+def _decide(rows: DataFrame, earlier: DataFrame | None, resource: str, start: str, end: str, rule: str,
+            before: list[tuple[str, str]], clash: str, after: list[tuple[str, str]], last: list[tuple[str, str]]) -> DataFrame:
+    """Adds accepted and reason to every new row.
 
-    ``admitted`` holds the seq and key of the rows that got in, one for each key.
-    Reason order: ``before`` stateless rules, then the resource clash (seqs in
-    ``clashed``), then ``after``
-    stateless rules, then the key rule (an admitted row with a smaller seq and
-    the same key), then ``last`` stateless rules.
+    ``rows`` are stored rows with seq, bid, eligible, shared and _new; ``earlier`` are rows admitted
+    earlier whose bids no new row has. Reason order: ``before`` stateless rules, then the clash on
+    the car or driver, then ``after`` stateless rules, then primary_key (an admitted row with a
+    smaller seq and the same bid), then ``last`` stateless rules. Rules are (name, column that is
+    true if the row breaks it).
     """
-    first_key = admitted.select(key, F.col("seq").alias("_key_first"))
-    r = rows.join(first_key, key, "left")
-    if clash is not None:
-        r = r.join(clashed.select("seq", F.lit(True).alias("_clash")), "seq", "left")
-    checks = list(before)
-    if clash is not None:
-        checks.append((clash, F.col("_clash")))
-    checks += after
-    checks.append((key_rule, F.col("seq") > F.col("_key_first")))
-    checks += last
-    accepted = F.coalesce(F.col("seq") == F.col("_key_first"), F.lit(False))
-    return r.withColumn("accepted", accepted).withColumn(
-        "reason", F.when(accepted, F.lit(None).cast("string")).otherwise(_first_reason(checks))
+    periods = rows.select("seq", "bid", resource, start, end, "eligible", "shared")
+    if earlier is not None:
+        since, until = rows.where("_new").agg(F.min(F.least(start, end)), F.max(F.greatest(start, end))).first()
+        reaching = earlier.where((F.col(end) >= F.lit(since)) & (F.col(start) <= F.lit(until)))
+        periods = periods.unionByName(reaching.select("seq", "bid", resource, start, end, F.lit(True).alias("eligible"), F.lit(False).alias("shared")))
+    contested = _contested(periods, resource, start, end).checkpoint()
+    admitted, clashed = admitted_on_resource(contested, resource, start, end, rule)
+    verdicts = (
+        contested.select("seq", "bid", F.lit(True).alias("_contested"))
+        .join(admitted.select("bid", F.col("seq").alias("_key_first")), "bid", "left").drop("bid")
+        .join(clashed.withColumn("_clash", F.lit(True)), "seq", "left")
+        .checkpoint()
     )
+    named = lambda rules: [(name, F.col(broken)) for name, broken in rules]
+    checks = [*named(before), (clash, F.col("_clash")), *named(after), ("primary_key", F.col("seq") > F.col("_key_first")), *named(last)]
+    accepted = F.when(F.col("_contested"), F.coalesce(F.col("seq") == F.col("_key_first"), F.lit(False))).otherwise(F.col("eligible"))
+    out = rows.where("_new").join(verdicts, "seq", "left").withColumn("accepted", accepted)
+    return out.withColumn("reason", F.when(~F.col("accepted"), _first_reason(checks)))
 
 
 def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = None, offset: int = 0) -> DataFrame:
     """Assignments replayed in arrival order (logged_at, bid, plate).
 
     Reason order: car_double_booking, assigned_location, assigned_model,
-    not_null, primary_key, foreign_key.
-    Columns: seq, bid, plate, logged_at, accepted, reason.
+    not_null, primary_key, foreign_key. ``prior`` needs seq, bid, plate, sdate and edate.
+    Columns: seq, bid, plate, logged_at, sdate, edate (the days the car is taken), accepted, reason.
     """
-    a = _arrivals(
-        tables["assigns"].select("bid", "plate", "logged_at"), ["logged_at", "bid", "plate"], prior, offset, ["plate", "bid"]
-    )
+    if prior is not None:
+        prior = prior.select("seq", "bid", "plate", "sdate", "edate")
+    earlier_days = None if prior is None else prior.withColumnsRenamed({"sdate": "_sdate", "edate": "_edate"})
+    a, earlier = _arrivals(tables["assigns"].select("bid", "plate", "logged_at"), ["logged_at", "bid", "plate"], earlier_days, offset)
+    if prior is None:
+        a = a.withColumns({"_sdate": F.lit(None).cast("date"), "_edate": F.lit(None).cast("date")})
+    else:
+        earlier = earlier.withColumnsRenamed({"_sdate": "sdate", "_edate": "edate"})
     cb = current_of(tables, ["bid", "sdate", "days", "zip", "brand", "model"]).select(
         "bid", "sdate", "days", F.col("zip").alias("b_zip"), F.col("brand").alias("b_brand"), F.col("model").alias("b_model"),
         F.lit(True).alias("bid_known"),
@@ -188,29 +200,20 @@ def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = No
     cars = tables["car_details"].groupBy("plate").agg(
         F.collect_set(F.struct("brand", "model")).alias("_models"), F.collect_set("zip").alias("_zips"), F.lit(True).alias("plate_known")
     )
-    rows = a.join(cb, "bid", "left").join(cars, "plate", "left").withColumns(
-        {
-            "edate": booking_end(),
-            "bad_zip": F.exists("_zips", lambda z: z != F.col("b_zip")),
-            "model_ok": F.exists("_models", lambda m: (m["brand"] == F.col("b_brand")) & (m["model"] == F.col("b_model"))),
-            "bid_known": F.coalesce("bid_known", F.lit(False)),
-            "plate_known": F.coalesce("plate_known", F.lit(False)),
-        }
+    model_ok = F.exists("_models", lambda m: (m["brand"] == F.col("b_brand")) & (m["model"] == F.col("b_model")))
+    rows = a.join(cb, "bid", "left").withColumn("shared", _shared()).join(cars, "plate", "left").select(
+        "seq", "bid", "plate", "logged_at", "_new", "shared",
+        F.when(F.col("_new"), F.col("sdate")).otherwise(F.col("_sdate")).alias("sdate"),
+        F.when(F.col("_new"), booking_end()).otherwise(F.col("_edate")).alias("edate"),
+        F.coalesce(F.exists("_zips", lambda z: z != F.col("b_zip")), F.lit(False)).alias("bad_zip"),
+        (~F.coalesce(model_ok, F.lit(False))).alias("bad_model"),
+        (F.col("bid").isNull() | F.col("plate").isNull()).alias("nulls"),
+        (F.col("bid_known").isNull() | F.col("plate_known").isNull()).alias("unknown"),
     )
-    rows = rows.drop("_models", "_zips", "days", "b_zip", "b_brand", "b_model")
-    rows = rows.checkpoint()
-    stateless = [
-        ("assigned_location", F.col("bad_zip")),
-        ("assigned_model", ~F.coalesce(F.col("model_ok"), F.lit(False))),
-        ("not_null", F.col("bid").isNull() | F.col("plate").isNull()),
-    ]
-    fk = [("foreign_key", ~F.col("bid_known") | ~F.col("plate_known"))]
-    eligible = ~F.coalesce(F.col("bad_zip"), F.lit(False)) & F.coalesce(F.col("model_ok"), F.lit(False))
-    eligible = eligible & F.col("bid").isNotNull() & F.col("plate").isNotNull() & F.col("bid_known") & F.col("plate_known")
-    rows = rows.withColumn("eligible", eligible)
-    admitted, clashed = admitted_on_resource(rows, "plate", "sdate", "edate", "share_day")
-    out = _label(rows, admitted, clashed, "bid", [], "car_double_booking", stateless, "primary_key", fk)
-    return out.where("_new").select("seq", "bid", "plate", "logged_at", "accepted", "reason")
+    rows = rows.withColumn("eligible", F.expr("NOT _new OR NOT (bad_zip OR bad_model OR nulls OR unknown)")).checkpoint()
+    stateless = [("assigned_location", "bad_zip"), ("assigned_model", "bad_model"), ("not_null", "nulls")]
+    out = _decide(rows, earlier, "plate", "sdate", "edate", "share_day", [], "car_double_booking", stateless, [("foreign_key", "unknown")])
+    return out.select("seq", "bid", "plate", "logged_at", "sdate", "edate", "accepted", "reason")
 
 
 def admit_handovers(tables: dict[str, DataFrame], prior: DataFrame | None = None, offset: int = 0) -> DataFrame:
@@ -221,25 +224,18 @@ def admit_handovers(tables: dict[str, DataFrame], prior: DataFrame | None = None
     row of a bid is its first row passing the other rules.
     Columns: seq, bid, eid, logged_at, accepted, reason.
     """
-    h = _arrivals(tables["handover"].select("bid", "eid", "logged_at"), ["logged_at", "bid", "eid"], prior, offset, ["bid"])
+    prior = None if prior is None else prior.select("seq", "bid")
+    h, _ = _arrivals(tables["handover"].select("bid", "eid", "logged_at"), ["logged_at", "bid", "eid"], prior, offset)
     cb = current_of(tables, ["bid", "zip"]).select("bid", F.col("zip").alias("b_zip"))
     staff = tables["employees"].groupBy("eid").agg(F.collect_set("zip").alias("_zips"), F.lit(True).alias("eid_known"))
-    rows = h.join(staff, "eid", "left").join(cb, "bid", "left")
-    rows = rows.withColumn("bad_zip", F.exists("_zips", lambda z: z != F.col("b_zip"))).withColumn("eid_known", F.coalesce("eid_known", F.lit(False)))
-    rows = flag_linked(rows.drop("_zips", "b_zip"), ["bid"], tables["assigns"], ["bid"], "bid_known")
-    before = [
-        ("handover_location", F.col("bad_zip")),
-        ("not_null", F.col("bid").isNull() | F.col("eid").isNull()),
-    ]
-    fk = [("foreign_key", ~F.col("bid_known") | ~F.col("eid_known"))]
-    eligible = (
-        ~F.coalesce(F.col("bad_zip"), F.lit(False)) & F.col("bid").isNotNull() & F.col("eid").isNotNull()
-        & F.col("bid_known") & F.col("eid_known")
-    )
-    rows = rows.withColumn("eligible", eligible).checkpoint()
-    admitted = rows.where("eligible").groupBy("bid").agg(F.min("seq").alias("seq"))
-    out = _label(rows, admitted, None, "bid", before, None, [], "primary_key", fk)
-    return out.where("_new").select("seq", "bid", "eid", "logged_at", "accepted", "reason")
+    rows = flag_linked(h.join(staff, "eid", "left").join(cb, "bid", "left"), ["bid"], tables["assigns"], ["bid"], "bid_known")
+    bad_zip = F.coalesce(F.exists("_zips", lambda z: z != F.col("b_zip")), F.lit(False))
+    nulls, unknown = F.col("bid").isNull() | F.col("eid").isNull(), ~F.col("bid_known") | F.col("eid_known").isNull()
+    rows = rows.withColumn("eligible", ~F.col("_new") | ~(bad_zip | nulls | unknown))
+    rows = rows.withColumn("_key_first", F.min(F.when(F.col("eligible"), F.col("seq"))).over(Window.partitionBy("bid")))
+    checks = [("handover_location", bad_zip), ("not_null", nulls), ("primary_key", F.col("seq") > F.col("_key_first")), ("foreign_key", unknown)]
+    rows = rows.where("_new").withColumn("accepted", F.coalesce(F.col("seq") == F.col("_key_first"), F.lit(False)))
+    return rows.select("seq", "bid", "eid", "logged_at", "accepted", F.when(~F.col("accepted"), _first_reason(checks)).alias("reason"))
 
 
 def admit_hires(
@@ -248,30 +244,28 @@ def admit_hires(
     """Driver hires replayed in arrival order (logged_at, bid, eid, fromdate).
 
     Reason order: hire_within_booking, driver_double_booking, not_null,
-    check, primary_key, foreign_key.
+    check, primary_key, foreign_key. ``prior`` needs seq, bid, eid, fromdate and todate.
     Columns: seq, bid, eid, fromdate, todate, ccnum, logged_at, accepted, reason.
     """
-    h = _arrivals(
+    prior = None if prior is None else prior.select("seq", "bid", "eid", "fromdate", "todate")
+    h, earlier = _arrivals(
         tables["hires"].select("bid", "eid", "fromdate", "todate", "ccnum", "logged_at"),
-        ["logged_at", "bid", "eid", "fromdate"], prior, offset, ["eid", "bid"],
+        ["logged_at", "bid", "eid", "fromdate"], prior, offset,
     )
     cb = current_of(tables, ["bid", "sdate", "days"]).select("bid", "sdate", "days")
-    rows = h.join(cb, "bid", "left")
-    rows = flag_linked(rows, ["bid"], tables["assigns"], ["bid"], "bid_known")
+    rows = flag_linked(h.join(cb, "bid", "left"), ["bid"], tables["assigns"], ["bid"], "bid_known").withColumn("shared", _shared())
     rows = flag_linked(rows, ["eid"], tables["drivers"], ["eid"], "eid_known")
     outside = (F.col("fromdate") < F.col("sdate")) | (F.col("todate") > F.date_add("sdate", F.col("days") - 1 + F.lit(slack)))
     nulls = (
         F.col("bid").isNull() | F.col("eid").isNull() | F.col("fromdate").isNull() | F.col("todate").isNull()
         | F.col("ccnum").isNull()
     )
-    before = [("hire_within_booking", outside)]
-    after = [("not_null", nulls), ("check", F.col("todate") < F.col("fromdate"))]
-    fk = [("foreign_key", ~F.col("bid_known") | ~F.col("eid_known"))]
-    eligible = (
-        ~F.coalesce(outside, F.lit(False)) & ~nulls & (F.col("todate") >= F.col("fromdate"))
-        & F.col("bid_known") & F.col("eid_known")
+    rows = rows.select(
+        *h.columns, "shared", F.coalesce(outside, F.lit(False)).alias("outside"), nulls.alias("nulls"),
+        F.coalesce(F.col("todate") < F.col("fromdate"), F.lit(False)).alias("reversed"), (~F.col("bid_known") | ~F.col("eid_known")).alias("unknown"),
     )
-    rows = rows.withColumn("eligible", eligible).checkpoint()
-    admitted, clashed = admitted_on_resource(rows, "eid", "fromdate", "todate", "touch")
-    out = _label(rows, admitted, clashed, "bid", before, "driver_double_booking", after, "primary_key", fk)
-    return out.where("_new").select("seq", "bid", "eid", "fromdate", "todate", "ccnum", "logged_at", "accepted", "reason")
+    rows = rows.withColumn("eligible", F.expr("NOT _new OR NOT (outside OR nulls OR reversed OR unknown)")).checkpoint()
+    after = [("not_null", "nulls"), ("check", "reversed")]
+    before, last = [("hire_within_booking", "outside")], [("foreign_key", "unknown")]
+    out = _decide(rows, earlier, "eid", "fromdate", "todate", "touch", before, "driver_double_booking", after, last)
+    return out.select("seq", "bid", "eid", "fromdate", "todate", "ccnum", "logged_at", "accepted", "reason")

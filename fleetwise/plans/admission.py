@@ -32,7 +32,8 @@ def write_decisions(decisions: DataFrame, columns: list[str], out: str) -> DataF
 def admit_assignments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     tables = load_tables(spark, root, ["assigns", "bookings", "car_details"])
     out = out or new_output_dir(spark, "admit_assignments")
-    return write_decisions(admission.admit_assignments(tables), ["bid", "plate", "logged_at"], out)
+    decided = admission.admit_assignments(tables).drop("sdate", "edate")
+    return write_decisions(decided, ["bid", "plate", "logged_at"], out)
 
 
 def admit_handovers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetwise.functions.keys import within_ranges
 from fleetwise.functions.versions import current_bookings
 from fleetwise.operators import admission
 from fleetwise.schema import SCHEMAS
@@ -72,11 +73,12 @@ def admit_stream(
 ) -> StreamingQuery:
     """Start admitting the rows of ``table`` arriving as Parquet files under ``source``.
 
-    ``tables`` holds the static tables the rules read. Runs until the files
-    present are processed (availableNow); start it again to pick up new files.
+    ``tables`` holds the static tables the rules read. An admitted row keeps the days for
+    which it was admitted. Runs until the files present are processed (availableNow);
+    start it again to pick up new files.
     """
     replay, columns = REPLAYS[table]
-    tables = static_tables(tables)
+    work_dir(spark)
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -84,8 +86,9 @@ def admit_stream(
         offset, prior = 0, None
         if done is not None:
             offset = done.count()
-            prior = done.where(F.col("accepted")).select(*columns, "seq")
-        current = dict(tables)
+            prior = done.where(F.col("accepted"))
+        near = within_ranges(batch, "bid")
+        current = {name: df.where(near) if name in ("bookings", "assigns") else df for name, df in tables.items()}
         current[table] = batch
         decided = replay(current, prior=prior, offset=offset)
         folder = f"batch_id={batch_id}"
@@ -107,4 +110,4 @@ def decisions(spark: SparkSession, out: str) -> DataFrame:
     df = read_batches(spark, f"{out}/decisions")
     if df is None:
         raise FileNotFoundError(f"no decisions under {out}")
-    return df.drop("batch_id")
+    return df.drop("batch_id", "sdate", "edate")

@@ -1,10 +1,13 @@
 """Stream jobs equal their batch versions, also when stopped and restarted."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from fleetwise.functions.keys import within_ranges
 from fleetwise.operators import admission
+from fleetwise.schema import SCHEMAS
 from fleetwise.sources.tables import load_tables
 from fleetwise.streaming import admission as stream_admission
 
@@ -31,9 +34,6 @@ def test_assignments_stream_with_restart_equals_batch(spark, data_dir, tmp_path)
 
 
 def test_booking_stream_keeps_latest_version_and_drops_invalidated(spark, tmp_path):
-    import datetime as dt
-
-    from fleetwise.schema import SCHEMAS
     from fleetwise.streaming import bookings as stream_bookings
 
     # made-up bookings, renter and office for the test
@@ -52,3 +52,34 @@ def test_booking_stream_keeps_latest_version_and_drops_invalidated(spark, tmp_pa
     valid = {r["bid"]: r["days"] for r in stream_bookings.valid_bookings(spark, out).collect()}
     assert valid == {2: 9}
     assert [r["bid"] for r in stream_bookings.quarantined_bookings(spark, out).collect()] == [1]
+
+
+def test_a_batch_reads_only_the_history_near_its_ids(spark):
+    # made-up ids for the test: a week's bookings, one mistyped id and a missing one
+    week = spark.createDataFrame([(i,) for i in [*range(90_000, 91_000), 7, None]], "bid long")
+    history = spark.range(100_000).select(F.col("id").alias("bid"))
+    near = history.where(within_ranges(week, "bid"))
+    assert near.join(week, "bid", "left_semi").count() == 1001
+    assert near.count() < 10_000
+    assert history.where(within_ranges(week.where("bid IS NULL"), "bid")).count() == 0
+
+
+def test_later_batches_clash_with_admitted_rows(spark, tmp_path):
+    # made-up bookings and cars for the test: the second file books a taken car, repeats a bid and names a far one
+    d, t0 = dt.date, dt.datetime(2025, 1, 1)
+    booking = lambda bid, month, day: (bid, d(2025, month, day), 5, "r@x", "c", d(2025, 1, 1), "B", "M", 10, t0)
+    bookings = [booking(1, 2, 1), booking(2, 2, 20), booking(900, 2, 4), booking(901, 2, 9), booking(902, 9, 1)]
+    static = {
+        "bookings": spark.createDataFrame(bookings, SCHEMAS["bookings"]),
+        "car_details": spark.createDataFrame([(p, "red", 2020, "B", "M", 10) for p in ("P", "Q")], SCHEMAS["car_details"]),
+    }
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    waves = [[(1, "P"), (2, "P")], [(900, "P"), (901, "P"), (902, "P"), (2, "Q"), (555, "Q")]]
+    for n, wave in enumerate(waves):
+        rows = [(bid, plate, t0 + dt.timedelta(days=n, minutes=i)) for i, (bid, plate) in enumerate(wave)]
+        spark.createDataFrame(rows, SCHEMAS["assigns"]).coalesce(1).write.parquet(source, mode="append")
+        stream_admission.admit_stream(spark, "assigns", source, static, out, ckpt).awaitTermination()
+    got = {(r["seq"], r["bid"]): r["reason"] for r in stream_admission.decisions(spark, out).collect()}
+    assert got == {
+        (1, 1): None, (2, 2): None, (3, 900): "car_double_booking", (4, 901): None, (5, 902): None, (6, 2): "primary_key", (7, 555): "assigned_model"
+    }
