@@ -39,7 +39,11 @@ def _repeated_key(df: DataFrame, key: list[str], flag: str) -> DataFrame:
 
 def judge_bookings(tables: dict[str, DataFrame]) -> DataFrame:
     """Current bookings, each with ``rules``: the rules it breaks (empty when valid)."""
-    current = latest_version(tables["bookings"], ["bid"])
+    return judge_current_bookings(latest_version(tables["bookings"], ["bid"]), tables)
+
+
+def judge_current_bookings(current: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Bookings that are already one row per bid, each with ``rules``."""
     df = flag_linked(current, ["email"], tables["renters"], ["email"], "_email_ok")
     df = flag_linked(df, ["zip"], tables["locations"], ["zip"], "_zip_ok")
     df = flag_linked(df, ["brand", "model"], tables["car_models"], ["brand", "model"], "_model_ok")

@@ -23,12 +23,12 @@ def overwrite_partitions(df: DataFrame, path: str, bids_per_partition: int = BID
     parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
 
 
-def merge_bookings(updates: DataFrame, path: str, staging: str, bids_per_partition: int = BIDS_PER_PARTITION) -> DataFrame:
-    """Merge booking versions into the table at path; returns all rows of the partitions it touched.
+def stage_merged(updates: DataFrame, path: str, staging: str, bids_per_partition: int = BIDS_PER_PARTITION) -> DataFrame:
+    """Booking versions merged with the rows of the partitions they touch in the table at path.
 
     Per bid, the row with the latest logged_at wins, so an older version never
-    replaces a newer one and a repeat changes nothing. The merged rows are first
-    written to the folder ``staging``, as a table can't be overwritten while it is read.
+    replaces a newer one and a repeat changes nothing. The merged rows are written
+    to the folder ``staging``, as a table can't be overwritten while it is read.
     """
     spark = updates.sparkSession
     columns = SCHEMAS["bookings"].fieldNames()
@@ -38,6 +38,11 @@ def merge_bookings(updates: DataFrame, path: str, staging: str, bids_per_partiti
         touched = updates.select(F.floor(F.col("bid") / F.lit(bids_per_partition)).alias("part")).distinct()
         rows = rows.unionByName(stored.join(touched, stored["part"].eqNullSafe(touched["part"]), "left_semi").select(*columns))
     latest_version(rows, ["bid"]).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(SCHEMAS["bookings"]).parquet(staging)
+    return spark.read.schema(SCHEMAS["bookings"]).parquet(staging)
+
+
+def merge_bookings(updates: DataFrame, path: str, staging: str, bids_per_partition: int = BIDS_PER_PARTITION) -> DataFrame:
+    """Merge booking versions into the table at path; returns all rows of the partitions it touched."""
+    staged = stage_merged(updates, path, staging, bids_per_partition)
     overwrite_partitions(staged, path, bids_per_partition)
     return staged

@@ -1,17 +1,17 @@
 """Booking ingest from a file stream.
 
-The current-version table is partitioned by bid range. Each micro-batch:
+The table of current bookings, each with the rules it breaks, is partitioned by bid
+range. Each micro-batch:
 
 1. reads the current rows of the partitions its bids fall in, merges the
    batch into them (per bid, the row with the latest logged_at wins, so a
    late older version never replaces a newer one and a repeat changes
    nothing) and writes the result to a staging folder of its batch id;
-2. overwrites just those partitions of the current table and of the judged
-   table derived from them with the same rules as the batch ingest (Spark's
-   dynamic partition overwrite). The judged table holds every current booking
-   with the rules it breaks; valid bookings are those with none, the
-   quarantine the others. Keeping both in one table means every touched
-   partition is rewritten, even one whose valid bookings all became invalid.
+2. judges those rows by the same rules as the batch ingest and overwrites just
+   those partitions (Spark's dynamic partition overwrite). Valid bookings are
+   those that break no rule, the quarantine the others. Keeping both in one table
+   means every touched partition is rewritten, even one whose valid bookings all
+   became invalid.
 
 A batch thus rewrites only the partitions it touches; bids grow with booking
 time, so new bookings land in the newest partitions and only amendments
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetwise.operators import ingest
 from fleetwise.schema import SCHEMAS
-from fleetwise.sources.bookings import BIDS_PER_PARTITION, merge_bookings, overwrite_partitions
+from fleetwise.sources.bookings import BIDS_PER_PARTITION, overwrite_partitions, stage_merged
 from fleetwise.sources.tables import read_if_written
 
 
@@ -45,8 +45,8 @@ def ingest_bookings_stream(
     stream = spark.readStream.schema(SCHEMAS["bookings"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_bookings(batch, f"{out}/current", f"{out}/staging/batch_id={batch_id}", bids_per_partition)
-        overwrite_partitions(ingest.judge_bookings(dict(tables, bookings=merged)), f"{out}/judged", bids_per_partition)
+        merged = stage_merged(batch, f"{out}/judged", f"{out}/staging/batch_id={batch_id}", bids_per_partition)
+        overwrite_partitions(ingest.judge_current_bookings(merged, tables), f"{out}/judged", bids_per_partition)
 
     return (
         stream.writeStream.foreachBatch(handle)

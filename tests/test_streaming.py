@@ -52,6 +52,8 @@ def test_booking_stream_keeps_latest_version_and_drops_invalidated(spark, tmp_pa
     valid = {r["bid"]: r["days"] for r in stream_bookings.valid_bookings(spark, out).collect()}
     assert valid == {2: 9}
     assert [r["bid"] for r in stream_bookings.quarantined_bookings(spark, out).collect()] == [1]
+    # bookings are stored once, with the rules they break
+    assert sorted(os.listdir(out)) == ["judged", "staging"]
 
 
 def test_a_batch_reads_only_the_history_near_its_ids(spark):
