@@ -178,6 +178,22 @@ def _decide(rows: DataFrame, earlier: DataFrame | None, resource: str, start: st
     return out.withColumn("reason", F.when(~F.col("accepted"), _first_reason(checks)))
 
 
+def judge_cars(rows: DataFrame, car_details: DataFrame) -> DataFrame:
+    """Adds bad_zip, bad_model and plate_known to rows with a plate and the booking's b_zip, b_brand and b_model.
+
+    bad_zip: the car is parked at another office; bad_model: no car with this plate is of the booked model.
+    """
+    cars = car_details.groupBy("plate").agg(
+        F.collect_set(F.struct("brand", "model")).alias("_models"), F.collect_set("zip").alias("_zips"), F.lit(True).alias("plate_known")
+    )
+    model_ok = F.exists("_models", lambda m: (m["brand"] == F.col("b_brand")) & (m["model"] == F.col("b_model")))
+    return rows.join(cars, "plate", "left").withColumns({
+        "bad_zip": F.coalesce(F.exists("_zips", lambda z: z != F.col("b_zip")), F.lit(False)),
+        "bad_model": ~F.coalesce(model_ok, F.lit(False)),
+        "plate_known": F.coalesce("plate_known", F.lit(False)),
+    }).drop("_models", "_zips")
+
+
 def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = None, offset: int = 0) -> DataFrame:
     """Assignments replayed in arrival order (logged_at, bid, plate).
 
@@ -197,18 +213,13 @@ def admit_assignments(tables: dict[str, DataFrame], prior: DataFrame | None = No
         "bid", "sdate", "days", F.col("zip").alias("b_zip"), F.col("brand").alias("b_brand"), F.col("model").alias("b_model"),
         F.lit(True).alias("bid_known"),
     )
-    cars = tables["car_details"].groupBy("plate").agg(
-        F.collect_set(F.struct("brand", "model")).alias("_models"), F.collect_set("zip").alias("_zips"), F.lit(True).alias("plate_known")
-    )
-    model_ok = F.exists("_models", lambda m: (m["brand"] == F.col("b_brand")) & (m["model"] == F.col("b_model")))
-    rows = a.join(cb, "bid", "left").withColumn("shared", _shared()).join(cars, "plate", "left").select(
+    rows = judge_cars(a.join(cb, "bid", "left").withColumn("shared", _shared()), tables["car_details"]).select(
         "seq", "bid", "plate", "logged_at", "_new", "shared",
         F.when(F.col("_new"), F.col("sdate")).otherwise(F.col("_sdate")).alias("sdate"),
         F.when(F.col("_new"), booking_end()).otherwise(F.col("_edate")).alias("edate"),
-        F.coalesce(F.exists("_zips", lambda z: z != F.col("b_zip")), F.lit(False)).alias("bad_zip"),
-        (~F.coalesce(model_ok, F.lit(False))).alias("bad_model"),
+        "bad_zip", "bad_model",
         (F.col("bid").isNull() | F.col("plate").isNull()).alias("nulls"),
-        (F.col("bid_known").isNull() | F.col("plate_known").isNull()).alias("unknown"),
+        (F.col("bid_known").isNull() | ~F.col("plate_known")).alias("unknown"),
     )
     rows = rows.withColumn("eligible", F.expr("NOT _new OR NOT (bad_zip OR bad_model OR nulls OR unknown)")).checkpoint()
     stateless = [("assigned_location", "bad_zip"), ("assigned_model", "bad_model"), ("not_null", "nulls")]

@@ -30,9 +30,8 @@ from pyspark.sql import functions as F
 
 from fleetwise.functions.links import flag_linked
 from fleetwise.functions.periods import booking_end, utc_date
-from fleetwise.functions.sequence import arrival_sequence
 from fleetwise.functions.versions import current_bookings
-from fleetwise.operators.admission import END_SLACK_DAYS
+from fleetwise.operators.admission import END_SLACK_DAYS, judge_cars
 from fleetwise.operators.intervals import overlap_pairs
 from fleetwise.session import work_dir
 
@@ -42,9 +41,8 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(F.coalesce(bad, F.lit(False)), F.lit(name)) for name, bad in checks]))
 
 
-def _batch_rows(tables: dict[str, DataFrame], name: str, order: list[str]) -> DataFrame:
-    rows = tables[name].where(F.col("logged_at").isNotNull()).distinct()
-    return arrival_sequence(rows, order).withColumn("day", utc_date("logged_at"))
+def _batch_rows(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    return tables[name].where(F.col("logged_at").isNotNull()).distinct().withColumn("day", utc_date("logged_at"))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -55,44 +53,33 @@ def admit_batch(tables: dict[str, DataFrame], slack: int = END_SLACK_DAYS) -> Da
     """(day, n_rows, accepted, first_rule) for every day with lifecycle rows."""
     spark = tables["assigns"].sparkSession
     work_dir(spark)
-    cb = current_bookings(tables["bookings"])
+    bookings = tables["bookings"]
 
     # assignments: stateless rules and their booking periods
-    a = _batch_rows(tables, "assigns", ["logged_at", "bid", "plate"])
-    a = a.join(cb.select("bid", "sdate", "days", F.col("zip").alias("b_zip"), F.col("brand").alias("b_brand"),
-                         F.col("model").alias("b_model")), "bid", "left").withColumn("edate", booking_end())
-    cars = tables["car_details"].select("plate", "brand", "model", "zip").distinct()
-    wrong_zip = a.select("seq", "plate", "b_zip").join(cars.select("plate", F.col("zip").alias("c_zip")), "plate").where(
-        F.col("b_zip") != F.col("c_zip")).select("seq").distinct().withColumn("_bad_zip", F.lit(True))
-    model_ok = a.select("seq", "plate", "b_brand", "b_model").join(
-        cars.select("plate", F.col("brand").alias("b_brand"), F.col("model").alias("b_model")),
-        ["plate", "b_brand", "b_model"], "left_semi").select("seq").distinct().withColumn("_model_ok", F.lit(True))
-    a = a.join(wrong_zip, "seq", "left").join(model_ok, "seq", "left")
-    a = flag_linked(a, ["bid"], tables["bookings"], ["bid"], "_bid_known")
-    a = flag_linked(a, ["plate"], tables["car_details"], ["plate"], "_plate_known")
-    a = a.withColumn("reasons", _reasons([
-        ("assigned_location", F.col("_bad_zip")),
-        ("assigned_model", F.col("_model_ok").isNull()),
+    a = _batch_rows(tables, "assigns")
+    booked = current_bookings(bookings, ["sdate", "days", "zip", "brand", "model"]).select(
+        "bid", "sdate", "days", F.col("zip").alias("b_zip"), F.col("brand").alias("b_brand"), F.col("model").alias("b_model"), F.lit(True).alias("_bid_known")
+    )
+    a = judge_cars(a.join(booked, "bid", "left"), tables["car_details"]).select("bid", "plate", "day", "sdate", booking_end().alias("edate"), _reasons([
+        ("assigned_location", F.col("bad_zip")),
+        ("assigned_model", F.col("bad_model")),
         ("not_null", F.col("bid").isNull() | F.col("plate").isNull()),
-        ("foreign_key", ~F.col("_bid_known") | ~F.col("_plate_known")),
-    ])).checkpoint()
+        ("foreign_key", F.col("_bid_known").isNull() | ~F.col("plate_known")),
+    ]).alias("reasons")).checkpoint()
 
     # handovers
-    h = _batch_rows(tables, "handover", ["logged_at", "bid", "eid"])
-    h = h.join(cb.select("bid", F.col("zip").alias("b_zip")), "bid", "left")
-    emp = tables["employees"].select("eid", F.col("zip").alias("e_zip")).distinct()
-    h_zip = h.select("seq", "eid", "b_zip").join(emp, "eid").where(F.col("b_zip") != F.col("e_zip")).select("seq").distinct()
-    h = h.join(h_zip.withColumn("_bad_zip", F.lit(True)), "seq", "left")
-    h = flag_linked(h, ["eid"], tables["employees"], ["eid"], "_eid_known")
-    h = h.withColumn("reasons", _reasons([
-        ("handover_location", F.col("_bad_zip")),
+    h = _batch_rows(tables, "handover")
+    staff = tables["employees"].groupBy("eid").agg(F.collect_set("zip").alias("_zips"), F.lit(True).alias("_eid_known"))
+    h = h.join(current_bookings(bookings, ["zip"]).select("bid", F.col("zip").alias("b_zip")), "bid", "left").join(staff, "eid", "left")
+    h = h.select("bid", "eid", "day", _reasons([
+        ("handover_location", F.exists("_zips", lambda z: z != F.col("b_zip"))),
         ("not_null", F.col("bid").isNull() | F.col("eid").isNull()),
-        ("foreign_key", ~F.col("_eid_known")),
-    ])).checkpoint()
+        ("foreign_key", F.col("_eid_known").isNull()),
+    ]).alias("reasons")).checkpoint()
 
     # hires
-    r = _batch_rows(tables, "hires", ["logged_at", "bid", "eid", "fromdate"])
-    r = r.join(cb.select("bid", "sdate", "days"), "bid", "left")
+    r = _batch_rows(tables, "hires")
+    r = r.join(current_bookings(bookings, ["sdate", "days"]).select("bid", "sdate", "days"), "bid", "left")
     r = flag_linked(r, ["eid"], tables["drivers"], ["eid"], "_eid_known")
     outside = (F.col("fromdate") < F.col("sdate")) | (F.col("todate") > F.date_add("sdate", F.col("days") - 1 + F.lit(slack)))
     nulls = (F.col("bid").isNull() | F.col("eid").isNull() | F.col("fromdate").isNull() | F.col("todate").isNull()
