@@ -21,14 +21,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwise.llm.store import blocks
+from fleetwise.llm.store import blocks, kept_by_worker
 
 #: Words, and stretches of letters, whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS, REMEMBERED_PARTS = 750_000, 600_000
 #: Documents whose tokens a task holds at a time, and stretches of letters that it encodes as one string.
 BLOCK_DOCUMENTS, JOINED_PARTS = 500, 200
 _PUNCTUATION = string.punctuation.encode()
-_encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
@@ -94,12 +93,6 @@ class WordEncoder:
             yield b"".join(map(self.words.__getitem__, words))
 
 
-def _encoder(path: str) -> WordEncoder:
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenise each document, end it with end_id and cut it into pieces of at most `length` tokens.
 
@@ -113,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     end = array("I", [end_id]).tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer)
+        encoder = kept_by_worker(f"tokens of {tokenizer}", lambda: WordEncoder(tokenizer))
         for batch in blocks(batches, BLOCK_DOCUMENTS):
             out = []
             for doc_id, ids in zip(batch["doc_id"].astype("Int64"), encoder.encode(batch["text"].fillna("").tolist())):

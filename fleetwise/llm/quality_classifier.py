@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.llm.store import kept_by_worker
 from fleetwise.llm.words import LOWER
 
 FEATURES = 1 << 18
@@ -39,9 +40,6 @@ class _Numbers(dict):
         return number
 
 
-_numbers = _Numbers()
-
-
 def features(text: str | None) -> np.ndarray:
     """Feature numbers of a text: its distinct words, their beginnings, and its shape.
 
@@ -59,7 +57,8 @@ def features(text: str | None) -> np.ndarray:
     }
     shape = [b"%b=%d %d" % (name, round(8 * share), i) for name, share in shares.items() for i in range(SHAPE_WEIGHT)]
     begins = {w[:6] + b"-" for w in set(words) if len(w) > 6}
-    return np.array([_numbers[w] for w in [*set(words), *begins, *shape]], np.int32)
+    numbers = kept_by_worker("feature numbers", _Numbers)
+    return np.array([numbers[w] for w in [*set(words), *begins, *shape]], np.int32)
 
 
 @dataclass

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwise.session import new_output_dir
 from fleetwise.sources.tables import table_path
 
+_kept: dict[str, object] = {}
+
+
+def kept_by_worker[T](name: str, make: Callable[[], T]) -> T:
+    """The object of this name that a Python worker keeps from task to task.
+
+    Spark reuses its workers for later steps. Only the object asked for last is kept, so
+    that a step does not hold the memory of an earlier one besides its own.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
