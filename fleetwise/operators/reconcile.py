@@ -1,9 +1,8 @@
 """Multiset comparison of two tables with the same columns.
 
-Each side is counted per distinct row with a grouped aggregate (combined
-map-side), and the two counts meet in one null-safe full outer join, so a row
-held many times is never expanded and order never matters: a, a, b differs
-from a, b, b.
+Rows of the left side count 1 and rows of the right side -1, and one grouped
+aggregate adds them up, so each side is moved once, a row held many times is
+never expanded and order never matters: a, a, b differs from a, b, b.
 """
 
 from __future__ import annotations
@@ -14,18 +13,8 @@ from pyspark.sql import functions as F
 
 def compare_unordered(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
     """(side, *columns, copies): rows held more often on one side, by how many copies."""
-    lc = left.groupBy(*columns).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(*columns).agg(F.count(F.lit(1)).alias("_r"))
-    rc = rc.select(*[F.col(c).alias(f"_r_{c}") for c in columns], "_r")
-    cond = None
-    for c in columns:
-        eq = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
-        cond = eq if cond is None else cond & eq
-    both = lc.join(rc, cond, "full_outer")
-    keyed = both.select(
-        *[F.when(F.col("_l").isNotNull(), F.col(c)).otherwise(F.col(f"_r_{c}")).alias(c) for c in columns],
-        (F.coalesce(F.col("_l"), F.lit(0)) - F.coalesce(F.col("_r"), F.lit(0))).alias("_d"),
-    )
+    signed = left.select(*columns, F.lit(1).alias("_d")).union(right.select(*columns, F.lit(-1)))
+    keyed = signed.groupBy(*columns).agg(F.sum("_d").alias("_d"))
     return keyed.where(F.col("_d") != 0).select(
         F.when(F.col("_d") > 0, F.lit("left_only")).otherwise(F.lit("right_only")).alias("side"),
         *columns,

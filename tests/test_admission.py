@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwise.operators import admission as ops
+from fleetwise.operators import reconcile
 from fleetwise.operators.intervals import day_blocks, top_level
 from fleetwise.plans import admission
 from fleetwise.schema import SCHEMAS
@@ -73,6 +74,13 @@ def test_reconcile_counts_copies(spark, data_dir):
     assert not [r for r in rows if r["side"] == "right_only"]
 
 
+def test_each_side_of_a_comparison_is_shuffled_once(spark):
+    left, right = (spark.createDataFrame(rows, "a long, b string") for rows in ([(1, "x")] * 3 + [(2, None)], [(1, "x"), (2, None), (3, "y"), (3, "y")]))
+    out = reconcile.compare_unordered(left, right, ["a", "b"])
+    assert sorted(map(tuple, out.collect())) == [("left_only", 1, "x", 2), ("right_only", 3, "y", 2)]
+    assert out._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
 def test_copies_of_a_row_are_not_compared_with_each_other(spark):
     # made-up assignments for the test: one delivered 2,000 times, and a later clash with it
     rows = [(i, 1 if i else 2, "P", dt.date(2025, 2, 1), dt.date(2025, 2, 3), i != 0) for i in range(2001)]
