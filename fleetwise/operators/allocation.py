@@ -151,25 +151,28 @@ def segments(live: DataFrame) -> DataFrame:
     return out.select("bid", "sdate", "edate", "pool", F.coalesce("_seg_here", "_prev_start").alias("seg"))
 
 
-def auto_assign(tables: dict[str, DataFrame], bids: DataFrame | None = None) -> DataFrame:
-    """(bid, plate) new assignments made by first-fit in ascending bid, for all pending bookings or those in ``bids``."""
-    pending = pending_bookings(tables)
-    if bids is not None:
-        pending = pending.join(bids.select("bid"), "bid", "left_semi")
+def auto_assign(tables: dict[str, DataFrame], pending: DataFrame | None = None, occupied: DataFrame | None = None) -> DataFrame:
+    """(bid, plate) new assignments made by first-fit in ascending bid.
+
+    Serves all pending bookings around all stored assignments, unless the caller gives the
+    bookings to serve (as :func:`pending_bookings`) or the periods in which cars are taken.
+    """
+    pending = pending_bookings(tables) if pending is None else pending
+    occupied = occupied_periods(tables) if occupied is None else occupied
     cars = pool_cars(tables)
-    pool_key = F.struct(*POOL)
     # empty or unknown periods block nothing and are blocked by nothing
     empty = pending.where(F.col("edate").isNull() | (F.col("edate") < F.col("sdate")))
     first_car = cars.groupBy(*POOL).agg(F.min("plate").alias("plate"))
     direct = empty.join(first_car, POOL).select("bid", "plate")
 
-    live = pending.where(F.col("edate") >= F.col("sdate")).join(cars.select(*POOL).distinct(), POOL, "left_semi")
-    live = live.select("bid", "sdate", "edate", pool_key.alias("pool"))
+    # rows carry their pool's number instead of its names
+    pools = cars.select(*POOL).distinct().withColumn("pool", F.monotonically_increasing_id()).checkpoint()
+    live = pending.where(F.col("edate") >= F.col("sdate")).join(pools, POOL).select("bid", "sdate", "edate", "pool")
     seg = segments(live).checkpoint()
     bounds = seg.groupBy("pool", "seg").agg(F.min("sdate").alias("sdate"), F.max("edate").alias("edate")).checkpoint()
 
-    car_rows = cars.select("plate", pool_key.alias("pool"))
-    occ = occupied_periods(tables).join(car_rows, "plate")
+    car_rows = cars.join(pools, POOL).select("plate", "pool")
+    occ = occupied.join(car_rows, "plate")
     hit = overlap_pairs(bounds, "pool", "seg", "sdate", "edate", rule="share_day", other=occ)
     busy = hit.select(
         F.col("l_pool").alias("pool"), F.col("l_seg").alias("seg"), F.col("r_plate").alias("plate"),
@@ -193,24 +196,26 @@ def auto_assign(tables: dict[str, DataFrame], bids: DataFrame | None = None) ->
 def displaced_bookings(tables: dict[str, DataFrame], decisions: DataFrame) -> DataFrame:
     """Bookings whose stored assignments were all rejected and whose keys were not handed over.
 
-    ``decisions`` are those of the assignment replay. Returns bid, old_plate and reason; of
+    ``decisions`` are those of the assignment replay, with each booking's days. Returns bid, old_plate and reason; of
     several rejected rows the first to arrive counts.
     """
     first = F.min_by(F.struct("plate", "reason"), "seq")
-    judged = decisions.where("bid IS NOT NULL").groupBy("bid").agg(F.max("accepted").alias("kept"), first.alias("_first"))
-    known = current_bookings(tables["bookings"], ["sdate"]).where("sdate IS NOT NULL")
-    out = judged.where("NOT kept").join(known, "bid", "left_semi").join(tables["handover"], "bid", "left_anti")
+    rejected = decisions.where("NOT accepted AND bid IS NOT NULL AND sdate IS NOT NULL").groupBy("bid").agg(first.alias("_first"))
+    out = rejected.join(decisions.where("accepted"), "bid", "left_anti").join(tables["handover"], "bid", "left_anti")
     return out.select("bid", F.col("_first.plate").alias("old_plate"), F.col("_first.reason").alias("reason"))
 
 
-def reassign_cars(tables: dict[str, DataFrame], displaced: DataFrame) -> DataFrame:
+def reassign_cars(tables: dict[str, DataFrame], displaced: DataFrame, decisions: DataFrame) -> DataFrame:
     """Displaced bookings with the car each gets instead, null where none is free.
 
     All of them give up their cars before the first gets another; every other stored
-    assignment keeps its car, even if it was rejected.
+    assignment keeps its car, even if it was rejected. ``decisions`` tell the days for which
+    stored assignments take their cars.
     """
-    kept = tables["assigns"].join(displaced.select("bid"), "bid", "left_anti")
-    new = auto_assign(dict(tables, assigns=kept), displaced).withColumnRenamed("plate", "new_plate")
+    bids = displaced.select("bid")
+    pending = current_bookings(tables["bookings"].join(bids, "bid", "left_semi"), ["sdate", "days", *POOL]).withColumn("edate", booking_end())
+    kept = decisions.where("plate IS NOT NULL AND edate >= sdate").join(bids, "bid", "left_anti").select("plate", "sdate", "edate")
+    new = auto_assign(tables, pending, kept).withColumnRenamed("plate", "new_plate")
     return displaced.join(new, "bid", "left").select("bid", "old_plate", "reason", "new_plate")
 
 

@@ -39,8 +39,11 @@ def reassign_rejected_cars(spark: SparkSession, root: str, out: str | None = Non
     """
     tables = load_tables(spark, root, [*TABLES, "handover"])
     out = out or new_output_dir(spark, "reassign_rejected_cars")
-    displaced = allocation.displaced_bookings(tables, admission.admit_assignments(tables)).checkpoint()
-    allocation.reassign_cars(tables, displaced).write.mode("overwrite").parquet(f"{out}/reassigned")
+    decisions = admission.admit_assignments(tables)
+    allocation.displaced_bookings(tables, decisions).write.mode("overwrite").parquet(f"{out}/displaced")
+    # read back, their size is known, so that Spark need not move the large tables to join them
+    displaced = spark.read.parquet(f"{out}/displaced")
+    allocation.reassign_cars(tables, displaced, decisions).write.mode("overwrite").parquet(f"{out}/reassigned")
     moved = spark.read.parquet(f"{out}/reassigned")
     kept = tables["assigns"].join(moved, "bid", "left_anti")
     new = moved.where("new_plate IS NOT NULL").select("bid", F.col("new_plate").alias("plate"), F.current_timestamp().alias("logged_at"))

@@ -69,3 +69,15 @@ def test_earlier_pick_blocks_later_and_binary_plate_order(spark):
     t = _tables(spark, bookings=bookings, car_details=cars)
     got = dict(tuple(r) for r in allocation.auto_assign(t).collect())
     assert got == {1: "Plate3", 2: "plate10", 3: "Plate3", 4: "plate2", 5: "Plate3"}
+
+
+def test_displaced_bookings_are_told_by_the_decisions_alone(spark):
+    # made-up decisions: one booking with two refused rows, one kept after all, one handed over, one without a start day
+    day = dt.date(2025, 1, 1)
+    rows = [
+        (1, 1, "P", day, False, "assigned_model"), (2, 1, "Q", day, False, "assigned_location"), (3, 2, "P", day, True, None),
+        (4, 2, "P", day, False, "primary_key"), (5, 3, "P", day, False, "assigned_model"), (6, 4, "P", None, False, "assigned_model"),
+    ]
+    decisions = spark.createDataFrame(rows, "seq long, bid long, plate string, sdate date, accepted boolean, reason string")
+    handover = spark.createDataFrame([(3,)], "bid long")
+    assert [tuple(r) for r in allocation.displaced_bookings({"handover": handover}, decisions).collect()] == [(1, "P", "assigned_model")]
