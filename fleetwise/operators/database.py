@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwise.functions.links import flag_linked
@@ -44,13 +44,13 @@ def judge_rows(name: str, rows: DataFrame, loaded: dict[str, DataFrame], as_of=A
     share an office name or a licence, the one with the smallest key does.
     """
     columns, key = SCHEMAS[name].fieldNames(), KEYS[name]
-    df = rows.select(*columns).distinct() if name != "bookings" else latest_version(rows, key)
+    # dealt out by key once: repeats, the rows of a key and links through the key meet in the same task
+    df = rows.select(*columns).repartition(*key).distinct() if name != "bookings" else latest_version(rows, key)
     broken = [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns(name)]
     broken += [(f"check:{rule}", ~passes) for rule, passes in row_checks(as_of).get(name, [])]
     if name != "bookings":
-        held = df.groupBy(*key).agg(F.count("*").alias("_held")).where("_held > 1")
-        df = df.join(held, key, "left")
-        broken.append(("primary_key", F.col("_held").isNotNull()))
+        df = df.withColumn("_held", F.count("*").over(Window.partitionBy(*key)))
+        broken.append(("primary_key", reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]) & (F.col("_held") > 1)))
     for child, cols, parent, parent_cols in FOREIGN_KEYS:
         if child == name:
             flag = "_has_" + "_".join(cols)
@@ -66,11 +66,13 @@ def judge_rows(name: str, rows: DataFrame, loaded: dict[str, DataFrame], as_of=A
     return df.select(*columns, "reasons")
 
 
-def load_database(tables: dict[str, DataFrame], save: Callable[[str, DataFrame], DataFrame], as_of=AS_OF) -> DataFrame:
+def load_database(
+    tables: dict[str, DataFrame], save: Callable[[str, DataFrame], tuple[DataFrame, DataFrame]], as_of=AS_OF
+) -> DataFrame:
     """Load all tables in order; one row per table and key: table_name, row_key, model, loaded.
 
-    ``save(name, judged)`` writes a table's judged rows and returns them read back, so that
-    later tables are judged against stored rows.
+    ``save(name, judged)`` writes a table's judged rows and returns the loaded ones and those
+    left out, read back, so that later tables are judged against stored rows.
     """
     loaded, keys = {}, []
     for name in LOAD_ORDER:
@@ -79,10 +81,14 @@ def load_database(tables: dict[str, DataFrame], save: Callable[[str, DataFrame],
             judged = judged.select(*SCHEMAS[name].fieldNames(), F.array_compact(F.array("reason")).alias("reasons"))
         else:
             judged = judge_rows(name, tables[name], loaded, as_of)
-        judged = save(name, judged)
-        loaded[name] = judged.where(F.size("reasons") == 0).drop("reasons")
+        loaded[name], left_out = save(name, judged)
+        if name == "bookings":
+            loaded["current_bookings"] = loaded[name]  # only current versions load
+        missing = left_out.select(*KEYS[name]).distinct()
+        if name in REPLAYED:  # elsewhere, no row of a key loads if another stays out
+            missing = missing.join(loaded[name], KEYS[name], "left_anti")
         model = F.col("model") if name == "car_models" else F.lit(None).cast("string")
-        row_key = F.col(SCHEMAS[name].fieldNames()[0]).cast("string")
-        fits = (F.size("reasons") == 0).alias("fits")
-        keys.append(judged.select(F.lit(name).alias("table_name"), row_key.alias("row_key"), model.alias("model"), fits))
-    return reduce(DataFrame.unionByName, keys).groupBy("table_name", "row_key", "model").agg(F.max("fits").alias("loaded"))
+        row_key = F.col(KEYS[name][0]).cast("string")
+        for rows, fits in ((loaded[name], True), (missing, False)):
+            keys.append(rows.select(F.lit(name).alias("table_name"), row_key.alias("row_key"), model.alias("model"), F.lit(fits).alias("loaded")))
+    return reduce(DataFrame.unionByName, keys)

@@ -19,12 +19,14 @@ def build_rental_database(spark: SparkSession, root: str, out: str | None = None
     """
     out = out or new_output_dir(spark, "rental_database")
 
-    def save(name: str, judged: DataFrame) -> DataFrame:
-        judged.write.mode("overwrite").parquet(table_path(f"{out}/judged", name))
-        saved = spark.read.schema(judged.schema).parquet(table_path(f"{out}/judged", name))
-        saved.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(table_path(f"{out}/database", name))
-        saved.where(F.size("reasons") > 0).write.mode("overwrite").parquet(table_path(f"{out}/left_out", name))
-        return saved
+    def save(name: str, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        judged = judged.persist()
+        fits = F.size("reasons") == 0
+        parts = {"database": judged.where(fits).drop("reasons"), "left_out": judged.where(~fits)}
+        for part, rows in parts.items():
+            rows.write.mode("overwrite").parquet(table_path(f"{out}/{part}", name))
+        judged.unpersist()
+        return tuple(spark.read.schema(rows.schema).parquet(table_path(f"{out}/{part}", name)) for part, rows in parts.items())
 
     return database.load_database(load_tables(spark, root, database.LOAD_ORDER), save)
 

@@ -1,12 +1,14 @@
 """The built database keeps every rule, and holds all rows that it should."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwise.operators.database import LOAD_ORDER
+from fleetwise.operators.database import LOAD_ORDER, judge_rows
 from fleetwise.plans import audits, database
+from fleetwise.schema import SCHEMAS
 from fleetwise.sources.tables import read_table
 from tests import models
 from tests.oracle import assert_same
@@ -63,3 +65,13 @@ def test_a_rerun_gives_the_same_tables(spark, built, tmp_path):
     for name in LOAD_ORDER:
         first, second = (read_table(spark, f"{o}/database", name) for o in (out, tmp_path))
         assert first.exceptAll(second).count() == 0 == second.exceptAll(first).count()
+
+
+def test_rows_are_judged_with_one_shuffle(spark):
+    # made-up renters: one delivered twice, one email with two addresses
+    born = dt.date(1990, 1, 1)
+    rows = [("a", born, "Road 1", 80000000, "A", "B")] * 2 + [("b", born, f"Road {i}", 80000000, "A", "B") for i in (1, 2)]
+    judged = judge_rows("renters", spark.createDataFrame(rows, SCHEMAS["renters"]), {})
+    assert sorted((r["email"], r["reasons"]) for r in judged.collect()) == [("a", []), ("b", ["primary_key"]), ("b", ["primary_key"])]
+    plan = judged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
