@@ -1,4 +1,4 @@
-"""Keys of rows: violation rows (table_name, rule, row_key), all strings, and ranges of ids."""
+"""Keys of rows: violation rows (table_name, rule, row_key), all strings, and ranges and sets of ids."""
 
 from __future__ import annotations
 
@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwise.schema import KEYS
+from fleetwise.session import work_dir
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
+# So many blocks of ids, about 100 MB, are sent to every task at most.
+MAX_SENT_BLOCKS = 2_000_000
 
 
 def row_key(name: str) -> Column:
@@ -32,3 +35,26 @@ def within_ranges(rows: DataFrame, column: str, ranges: int = 200) -> Column:
     away = (F.col(column).cast("double") - F.lit(middle)) / F.lit(high - low + 1)
     at = (F.signum(away) * F.floor(F.log2(F.abs(away) + 1) * ranges)).cast("int")
     return F.coalesce(at.isin([r[0] for r in ids.select(at).distinct().collect()]), F.lit(False))
+
+
+def _block(column: str) -> tuple[Column, Column]:
+    """The block of 64 ids that an id lies in, and its bit there."""
+    return F.expr(f"shiftright({column}, 6)"), F.expr(f"shiftleft(1L, cast({column} & 63 AS int))")
+
+
+def id_blocks(rows: DataFrame, column: str) -> DataFrame:
+    """The ids in ``column`` as a compact set: a row for every block of 64 ids, with a bit for each id."""
+    work_dir(rows.sparkSession)
+    block, bit = _block(column)
+    return rows.dropna(subset=[column]).groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_ids")).checkpoint()
+
+
+def with_ids(df: DataFrame, column: str, blocks: DataFrame, max_sent: int = MAX_SENT_BLOCKS) -> DataFrame:
+    """Rows of df whose ``column`` is among the ids of ``blocks``, see :func:`id_blocks`.
+
+    The blocks are sent to where df is read, so df is not shuffled; only if there are more than
+    ``max_sent`` may Spark shuffle both.
+    """
+    block, bit = _block(column)
+    held = blocks if blocks.count() > max_sent else F.broadcast(blocks)
+    return df.withColumn("_block", block).join(held, "_block").where(F.col("_ids").bitwiseAND(bit) != 0).select(*df.columns)

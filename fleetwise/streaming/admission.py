@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwise.functions.keys import within_ranges
+from fleetwise.functions.keys import id_blocks, with_ids
 from fleetwise.functions.versions import current_bookings
 from fleetwise.operators import admission
 from fleetwise.schema import SCHEMAS
@@ -87,8 +87,9 @@ def admit_stream(
         if done is not None:
             offset = done.count()
             prior = done.where(F.col("accepted"))
-        near = within_ranges(batch, "bid")
-        current = {name: df.where(near) if name in ("bookings", "assigns") else df for name, df in tables.items()}
+        blocks = id_blocks(batch, "bid")
+        # the rules look up a batch's own bids only, so other rows leave before they are moved or sorted
+        current = {name: with_ids(df, "bid", blocks) if name in ("bookings", "assigns") else df for name, df in tables.items()}
         current[table] = batch
         decided = replay(current, prior=prior, offset=offset)
         folder = f"batch_id={batch_id}"

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from fleetwise.functions.keys import within_ranges
+from fleetwise.functions.keys import id_blocks, with_ids, within_ranges
 from fleetwise.operators import admission
 from fleetwise.schema import SCHEMAS
 from fleetwise.sources.tables import load_tables
@@ -85,3 +85,41 @@ def test_later_batches_clash_with_admitted_rows(spark, tmp_path):
     assert got == {
         (1, 1): None, (2, 2): None, (3, 900): "car_double_booking", (4, 901): None, (5, 902): None, (6, 2): "primary_key", (7, 555): "assigned_model"
     }
+
+
+def test_a_batch_takes_only_its_own_bids_from_the_static_tables(spark, tmp_path, monkeypatch):
+    # made-up hires for the test: their bids are spread over all bookings, so ranges of ids would keep every row
+    d, t0 = dt.date, dt.datetime(2025, 1, 1)
+    bids = [3, 500, 999]
+    bookings = [(i, d(2025, 2, 1), 5, "r@x", "c", d(2025, 1, 1), "B", "M", 10, t0) for i in range(1, 1000)]
+    static = {
+        "bookings": spark.createDataFrame(bookings, SCHEMAS["bookings"]),
+        "assigns": spark.createDataFrame([(i, "P", t0) for i in range(1, 1000)], SCHEMAS["assigns"]),
+        "drivers": spark.createDataFrame([(i, str(i)) for i in bids], SCHEMAS["drivers"]),
+    }
+    replay, columns = stream_admission.REPLAYS["hires"]
+    taken = {}
+
+    def watched(tables, **earlier):
+        taken.update({name: sorted(r["bid"] for r in tables[name].collect()) for name in ("bookings", "assigns")})
+        return replay(tables, **earlier)
+
+    monkeypatch.setitem(stream_admission.REPLAYS, "hires", (watched, columns))
+    source, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    hires = [(i, i, d(2025, 2, 1), d(2025, 2, 2), "c", t0) for i in [*bids, 5000]]
+    spark.createDataFrame(hires, SCHEMAS["hires"]).coalesce(1).write.parquet(source)
+    stream_admission.admit_stream(spark, "hires", source, static, out, ckpt).awaitTermination()
+    assert taken == {"bookings": bids, "assigns": bids}
+    assert {r["bid"]: r["reason"] for r in stream_admission.decisions(spark, out).collect()} == {3: None, 500: None, 999: None, 5000: "foreign_key"}
+
+
+def test_rows_are_found_by_sets_of_ids(spark):
+    # made-up ids for the test: ends of blocks, negative and extreme ones, repeats and a missing one
+    ids = [-(2**63), -65, -64, -1, 0, 63, 64, 127, 128, 128, 2**63 - 1, None]
+    others = [-(2**63) + 1, -66, -2, 1, 62, 65, 129, 2**63 - 2]
+    blocks = id_blocks(spark.createDataFrame([(i,) for i in ids], "bid long"), "bid")
+    df = spark.createDataFrame([(i, "x") for i in [*ids, *others]], "bid long, note string")
+    for max_sent in (1000, 0):
+        found = with_ids(df, "bid", blocks, max_sent)
+        assert found.columns == df.columns
+        assert sorted(r["bid"] for r in found.collect()) == sorted(i for i in ids if i is not None)
